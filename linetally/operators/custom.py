@@ -54,55 +54,42 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict, Any], Iterable[tuple]], sch
     return df.select(*cols).mapInPandas(run, out_schema)
 
 
-def _combine_in_tasks(df: DataFrame, keys: list[str],
-                      combiner: Callable[[pd.DataFrame], pd.DataFrame],
-                      max_keys: int) -> DataFrame:
-    """Run ``combiner`` per key inside each task, before any shuffle.
-
-    Batches are combined one by one and folded into a buffer that is flushed
-    whenever it holds more than ``max_keys`` keys, so memory stays bounded.
-    The combiner must return rows of the input's own schema.
+def _combine_in_tasks(df: DataFrame, combiner: Callable[[pd.DataFrame], pd.DataFrame],
+                      max_rows: int) -> DataFrame:
+    """Run ``combiner`` over each task's rows before any shuffle.
+
+    ``combiner`` takes a frame holding many keys and returns a frame of the
+    same schema with every key folded (as a reducer reused as a combiner
+    does).  Batches are folded into a buffer that is flushed whenever it holds
+    more than ``max_rows`` rows, so memory stays bounded.
     """
-    schema = df.schema
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buffer = None
         for batch in batches:
-            part = _apply_per_key(batch, keys, combiner)
-            buffer = part if buffer is None else _apply_per_key(
-                pd.concat([buffer, part], ignore_index=True), keys, combiner)
-            if len(buffer) > max_keys:
+            buffer = combiner(batch if buffer is None else pd.concat([buffer, batch], ignore_index=True))
+            if len(buffer) > max_rows:
                 yield buffer
                 buffer = None
         if buffer is not None and len(buffer):
             yield buffer
 
-    return df.mapInPandas(run, schema)
-
-
-def _apply_per_key(pdf: pd.DataFrame, keys: list[str],
-                   fn: Callable[[pd.DataFrame], pd.DataFrame]) -> pd.DataFrame:
-    if pdf.empty:
-        return pdf
-    parts = [fn(group) for _, group in pdf.groupby(keys, sort=False, dropna=False)]
-    return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
+    return df.mapInPandas(run, df.schema)
 
 
 def reduce_groups(df: DataFrame, keys: list[str],
                   fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],
                   schema: str | StructType,
                   combiner: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-                  combine_max_keys: int = 100_000) -> DataFrame:
+                  combine_max_rows: int = 200_000) -> DataFrame:
     """Call ``fn(key, batches)`` once per group; it yields output frames.
 
     ``batches`` is an iterator over the group's rows in pandas batches, so a
-    group far larger than memory streams through.  With ``combiner`` (a
-    function from a one-key frame to a smaller frame of the same schema, as
-    a reducer reused as a combiner is) every task first folds its own rows
-    per key, so a key that holds a large share of all rows sends only a few
-    partial rows through the shuffle.
+    group far larger than memory streams through.  With ``combiner`` (see
+    :func:`_combine_in_tasks`) every task first folds its own rows per key,
+    so a key that holds a large share of all rows sends only a few partial
+    rows through the shuffle.
     """
-    source = _combine_in_tasks(df, keys, combiner, combine_max_keys) if combiner else df
+    source = _combine_in_tasks(df, combiner, combine_max_rows) if combiner else df
 
     def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from fn(key, batches)
@@ -113,23 +100,27 @@ def reduce_groups(df: DataFrame, keys: list[str],
 def combine_groups(df: DataFrame, keys: list[str],
                    combine: Callable[[pd.DataFrame], pd.DataFrame],
                    finish: Callable[[pd.DataFrame], pd.DataFrame],
-                   schema: str | StructType, combine_max_keys: int = 100_000) -> DataFrame:
+                   schema: str | StructType, combine_max_rows: int = 200_000) -> DataFrame:
     """A user aggregate with a partial step ``combine`` and a final ``finish``.
 
-    ``combine`` maps a frame of one key's rows to a smaller frame of the same
-    schema and must be associative and commutative; it runs inside each task
-    before the shuffle and again over the partials after it, batch by batch.
-    ``finish`` turns one key's fully combined frame into output rows.
+    ``combine`` folds a frame of many keys into one row per key (same
+    schema); it must be associative and commutative.  It runs inside each
+    task before the shuffle, then again after the rows are hash-partitioned
+    on ``keys``, over every batch a task receives.  ``finish`` turns the fully
+    combined frame into output rows.  Both steps see whole batches, so Python
+    runs once per batch, not once per key.
     """
-    def reduce(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    partial = _combine_in_tasks(df, combine, combine_max_rows)
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = None
         for batch in batches:
             acc = combine(batch if acc is None else pd.concat([acc, batch], ignore_index=True))
-        if acc is not None:
+        if acc is not None and len(acc):
             yield finish(acc)
 
-    return reduce_groups(df, keys, reduce, schema, combiner=combine,
-                         combine_max_keys=combine_max_keys)
+    return partial.repartition(*keys).mapInPandas(final, out_schema)
 
 
 def route_by_expression(df: DataFrame, rule: Column, n: int, name: str = "partition_id") -> DataFrame:

@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import orders, traffic
+from linetally.plans.sql_fragments import (
+    COMMA,
+    DECIMAL_RE,
+    FLOWS,
+    INTEGER_RE,
+    LOOKUP,
+    ORDERS,
+    PHONE_TOTALS_SELECT,
+    PRODUCTS,
+    TOTALS,
+    float32,
+    int32,
+    split,
+)
 from linetally.sinks import check_output_path, write_lines
 from linetally.sinks.versioned import VersionedTable
 from linetally.session import new_work_dir
@@ -241,3 +255,85 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def skewed_join_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     return traffic.heavy_keys(_orders(spark, folder), "p_id", share, "order_lines")
+
+
+# Reference SQL (DuckDB, over the line tables as views) ---------------------------------
+
+LOOKUP_JOIN_SQL = f"""WITH {LOOKUP}
+SELECT o.src_file, o.line_no, o.line || chr(9) || coalesce(l.pname, 'null') AS out_line
+FROM tsv_orders o LEFT JOIN lookup l ON o.p_id = l.p_id"""
+
+ORDER_ROWS_SQL = f"""WITH {ORDERS}
+SELECT src_file, line_no, order_id, date_string, p_id, amount FROM orders"""
+
+CURRENT_PRODUCTS_SQL = f"""WITH {PRODUCTS}
+SELECT p_id, pname, category_id, price, CAST(versions AS BIGINT) AS version_count FROM current_products"""
+
+UPSERTED_TOTALS_SQL = f"""WITH {FLOWS}, {TOTALS},
+both_sides AS (SELECT phone, up_flow, down_flow FROM totals
+               UNION ALL SELECT phone, up_flow, down_flow FROM flows)
+{PHONE_TOTALS_SELECT} FROM both_sides GROUP BY phone"""
+
+_TAGGED_PRODUCTS = f"""
+tagged_split AS (SELECT *, {split('line', COMMA)} AS f FROM (
+                   SELECT src_file, line_no, line FROM order_csv
+                   UNION ALL SELECT src_file, line_no, line FROM product_csv)
+                 WHERE NOT starts_with(string_split(src_file, '/')[-1], 'order')),
+tagged_products AS (
+  SELECT src_file, line_no, f[1] AS p_id, f[2] AS pname, {int32('f[3]')} AS category_id,
+         {float32('f[4]')} AS price
+  FROM tagged_split
+  WHERE len(f) >= 4 AND {int32('f[3]')} IS NOT NULL AND {float32('f[4]')} IS NOT NULL)"""
+
+TAGGED_UNION_SQL = f"""WITH {ORDERS}, {_TAGGED_PRODUCTS}
+SELECT src_file, line_no, order_id, date_string, p_id, amount, '' AS pname, 0 AS category_id,
+       CAST(0 AS FLOAT) AS price, '0' AS flag FROM orders
+UNION ALL
+SELECT src_file, line_no, 0, '', p_id, 0, pname, category_id, price, '1' FROM tagged_products"""
+
+SPLIT_BY_TAG_SQL = f"""WITH {ORDERS}, {_TAGGED_PRODUCTS}
+SELECT src_file, line_no, 'order' AS side FROM orders
+UNION ALL SELECT src_file, line_no, 'product' FROM tagged_products"""
+
+UNMATCHED_ORDER_PRODUCTS_SQL = f"""WITH {ORDERS},
+product_split AS (SELECT {split('line', COMMA)} AS f FROM product_csv),
+ids AS (SELECT DISTINCT f[1] AS p_id FROM product_split
+        WHERE len(f) >= 4 AND regexp_full_match(f[3], {INTEGER_RE}) AND regexp_full_match(f[4], {DECIMAL_RE}))
+SELECT p_id, CAST(count(*) AS BIGINT) AS order_lines, CAST(sum(amount) AS BIGINT) AS amount
+FROM orders WHERE p_id NOT IN (SELECT p_id FROM ids) GROUP BY p_id"""
+
+UNMATCHED_LOOKUP_ORDERS_SQL = f"""WITH {LOOKUP}
+SELECT p_id, CAST(count(*) AS BIGINT) AS order_lines FROM tsv_orders
+WHERE p_id NOT IN (SELECT p_id FROM lookup) GROUP BY p_id"""
+
+DUPLICATE_PRODUCT_IDS_SQL = f"""WITH {PRODUCTS}
+SELECT p_id, CAST(versions AS BIGINT) AS versions, src_file AS current_src_file, line_no AS current_line_no,
+       pname, price
+FROM current_products WHERE versions >= 2"""
+
+ORDERS_PER_PRODUCT_SQL = f"""WITH {ORDERS}, {PRODUCTS}
+SELECT o.p_id, CAST(count(*) AS BIGINT) AS order_lines, CAST(sum(o.amount) AS BIGINT) AS amount,
+       any_value(c.pname) AS pname
+FROM orders o LEFT JOIN current_products c ON o.p_id = c.p_id GROUP BY o.p_id"""
+
+CATEGORY_ORDER_AMOUNTS_SQL = f"""WITH {ORDERS}, {PRODUCTS}
+SELECT CAST(coalesce(c.category_id, 0) AS INTEGER) AS category_id, CAST(count(*) AS BIGINT) AS order_lines,
+       CAST(sum(o.amount) AS BIGINT) AS amount,
+       sum(o.amount * CAST(coalesce(c.price, 0) AS DOUBLE)) AS value
+FROM orders o LEFT JOIN current_products c ON o.p_id = c.p_id GROUP BY 1"""
+
+DAILY_ORDER_AMOUNTS_SQL = f"""WITH {ORDERS}
+SELECT date_string, CAST(count(*) AS BIGINT) AS order_lines, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(sum(amount) AS BIGINT) AS amount
+FROM orders GROUP BY date_string"""
+
+ORDER_TOTALS_SQL = f"""WITH {ORDERS}, {PRODUCTS}
+SELECT o.order_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(o.amount) AS BIGINT) AS amount,
+       sum(o.amount * CAST(coalesce(c.price, 0) AS DOUBLE)) AS value,
+       CAST(count(*) FILTER (WHERE c.p_id IS NULL) AS BIGINT) AS unmatched
+FROM orders o LEFT JOIN current_products c ON o.p_id = c.p_id GROUP BY o.order_id"""
+
+SKEWED_JOIN_KEYS_SQL = f"""WITH {ORDERS},
+c AS (SELECT p_id, count(*) AS order_lines FROM orders GROUP BY p_id)
+SELECT p_id, CAST(order_lines AS BIGINT) AS order_lines, order_lines / (SELECT count(*) FROM orders) AS share
+FROM c WHERE order_lines / (SELECT count(*) FROM orders) > 0.01"""

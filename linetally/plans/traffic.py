@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions import split_fields, strict_long
 from linetally.operators import ordering, sketches, traffic
+from linetally.plans.sql_fragments import FLOWS, PHONE_TOTALS_SELECT, PROVINCE_FLOWS, TOTALS, long
 from linetally.sinks import check_output_path, tsv_line, write_by_bucket, write_tsv
 from linetally.session import new_work_dir
 from linetally.sources import read_table
@@ -281,3 +282,94 @@ def sample_traffic_lines(spark: SparkSession, folder: str, fraction: float = 0.0
     lines = _log(spark, folder).select("src_file", "line_no", "arrived", "line")
     u = F.pmod(F.xxhash64(F.lit(seed), "src_file", "line_no"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return lines.where(u < fraction)
+
+
+# Reference SQL (DuckDB, over the line tables as views) ---------------------------------
+
+PHONE_TOTALS_SQL = f"""WITH {FLOWS}
+{PHONE_TOTALS_SELECT} FROM flows GROUP BY phone"""
+
+PROVINCE_PHONE_TOTALS_SQL = f"""WITH {PROVINCE_FLOWS}
+SELECT CAST(province_id AS INTEGER) AS province_id, phone, CAST(sum(up_flow) AS BIGINT) AS up_flow,
+       CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+FROM pflows GROUP BY province_id, phone"""
+
+TOTALS_RANKING_SQL = f"""WITH {TOTALS}
+SELECT CAST(row_number() OVER (ORDER BY up_flow + down_flow DESC, phone, up_flow, down_flow) AS BIGINT) AS position,
+       phone, up_flow, down_flow, CAST(up_flow + down_flow AS BIGINT) AS sum_flow
+FROM totals"""
+
+PHONE_TOTALS_RANKING_SQL = f"""WITH {FLOWS},
+t AS ({PHONE_TOTALS_SELECT} FROM flows GROUP BY phone)
+SELECT CAST(row_number() OVER (ORDER BY sum_flow DESC, phone, up_flow, down_flow) AS BIGINT) AS position,
+       phone, up_flow, down_flow, sum_flow
+FROM t"""
+
+FLOW_RECORDS_SQL = f"""WITH {FLOWS}
+SELECT src_file, line_no, arrived, event_ms, phone, up_flow, down_flow FROM flows"""
+
+QUARANTINE_REPORT_SQL = f"""WITH {FLOWS.split(',flows AS')[0]}
+SELECT src_file, CASE WHEN n < 3 THEN 'too_few_fields' ELSE 'bad_measure' END AS reason,
+       CAST(count(*) AS BIGINT) AS lines
+FROM flow_parsed WHERE n < 3 OR up_flow IS NULL OR down_flow IS NULL
+GROUP BY 1, 2"""
+
+PROVINCE_SUMMARY_SQL = f"""WITH {PROVINCE_FLOWS}
+SELECT CAST(province_id AS INTEGER) AS province_id, CAST(count(DISTINCT phone) AS BIGINT) AS phones,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(up_flow) AS BIGINT) AS up_flow,
+       CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+FROM pflows GROUP BY province_id"""
+
+TOP_PHONES_PER_PROVINCE_SQL = f"""WITH {PROVINCE_FLOWS},
+t AS (SELECT province_id, phone, sum(up_flow) AS up_flow, sum(down_flow) AS down_flow,
+             sum(up_flow) + sum(down_flow) AS sum_flow FROM pflows GROUP BY province_id, phone),
+r AS (SELECT *, row_number() OVER (PARTITION BY province_id ORDER BY sum_flow DESC, phone) AS rank FROM t)
+SELECT CAST(province_id AS INTEGER) AS province_id, CAST(rank AS INTEGER) AS rank, phone,
+       CAST(up_flow AS BIGINT) AS up_flow, CAST(down_flow AS BIGINT) AS down_flow,
+       CAST(sum_flow AS BIGINT) AS sum_flow
+FROM r WHERE rank <= 10"""
+
+TOP_PHONES_SQL = f"""WITH {FLOWS},
+t AS ({PHONE_TOTALS_SELECT} FROM flows GROUP BY phone),
+r AS (SELECT *, row_number() OVER (ORDER BY sum_flow DESC, phone) AS rank FROM t)
+SELECT CAST(rank AS INTEGER) AS rank, phone, up_flow, down_flow, sum_flow FROM r WHERE rank <= 100"""
+
+_HOUR = "make_timestamp((event_ms - (((event_ms % 3600000) + 3600000) % 3600000)) * 1000)"
+HOURLY_TOTALS_SQL = f"""WITH {FLOWS}
+SELECT {_HOUR} AS hour_start, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT phone) AS BIGINT) AS phones, CAST(sum(up_flow) AS BIGINT) AS up_flow,
+       CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+FROM flows WHERE event_ms IS NOT NULL GROUP BY 1"""
+
+_DAY = "CAST(make_timestamp((event_ms - (((event_ms % 86400000) + 86400000) % 86400000)) * 1000) AS DATE)"
+DAILY_PHONE_TRAFFIC_SQL = f"""WITH {FLOWS}
+SELECT phone, {_DAY} AS day, CAST(count(*) AS BIGINT) AS lines, CAST(sum(up_flow) AS BIGINT) AS up_flow,
+       CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+FROM flows WHERE event_ms IS NOT NULL GROUP BY 1, 2"""
+
+PHONE_ACTIVITY_SPAN_SQL = f"""WITH {FLOWS}
+SELECT phone, CAST(count(*) AS BIGINT) AS lines, min(event_ms) AS first_event_ms, max(event_ms) AS last_event_ms
+FROM flows WHERE event_ms IS NOT NULL GROUP BY phone"""
+
+LATE_LINES_SQL = f"""WITH {FLOWS}
+SELECT src_file, line_no, phone, event_ms, CAST(epoch_ms(arrived) - event_ms AS BIGINT) AS lateness_ms
+FROM flows WHERE event_ms IS NOT NULL AND epoch_ms(arrived) - event_ms > 10800000"""
+
+HEAVY_PHONES_SQL = f"""WITH {FLOWS},
+c AS (SELECT phone, count(*) AS lines FROM flows GROUP BY phone)
+SELECT phone, CAST(lines AS BIGINT) AS lines, lines / (SELECT count(*) FROM flows) AS share
+FROM c WHERE lines / (SELECT count(*) FROM flows) > 0.01"""
+
+DUPLICATE_LINES_SQL = """
+SELECT line, CAST(count(*) AS BIGINT) AS copies, arg_min(src_file, (src_file, line_no)) AS first_src_file,
+       arg_min(line_no, (src_file, line_no)) AS first_line_no
+FROM traffic_log GROUP BY line HAVING count(*) >= 2"""
+
+DEDUPLICATED_TOTALS_SQL = f"""WITH {FLOWS},
+d AS (SELECT DISTINCT line, phone, up_flow, down_flow FROM flows)
+{PHONE_TOTALS_SELECT} FROM d GROUP BY phone"""
+
+TOTALS_MISMATCH_SQL = f"""WITH {TOTALS}
+SELECT src_file, line_no, phone, up_flow, down_flow, stored_sum, CAST(up_flow + down_flow AS BIGINT) AS sum_flow
+FROM totals
+WHERE {long('stored_sum')} IS NULL OR {long('stored_sum')} <> up_flow + down_flow"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions import hash_shard
 from linetally.operators import offsets, ordering, sketches, words
+from linetally.plans.sql_fragments import SPACE, TOKENS, split
 from linetally.sinks import check_output_path, tsv_line, write_sharded, write_tsv
 from linetally.session import new_work_dir
 from linetally.sources import read_table, small_file_packing
@@ -131,3 +132,65 @@ def approx_top_words(spark: SparkSession, folder: str, support: float = 0.001,
     tokens = words.tokenize(_text_lines(spark, folder))
     found = sketches.frequent_items(tokens, "word", support, error)
     return found.select(F.col("item").alias("word"), "est_cnt")
+
+
+# Reference SQL (DuckDB, over the line tables as views) ---------------------------------
+
+WORD_COUNTS_SQL = f"""WITH {TOKENS}
+SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY word"""
+
+_HEX = "'0123456789ABCDEF'"
+_BYTES = (f"list_transform(range(0, strlen(word)), lambda i: "
+          f"(instr({_HEX}, substr(hex(encode(word)), 2 * i + 1, 1)) - 1) * 16 "
+          f"+ instr({_HEX}, substr(hex(encode(word)), 2 * i + 2, 1)) - 1)")
+WORD_SHARDS_SQL = f"""WITH {TOKENS},
+counts AS (SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY word),
+hashed AS (
+  SELECT word, cnt,
+         list_reduce(list_transform({_BYTES}, lambda b: CASE WHEN b > 127 THEN b - 256 ELSE b END),
+                     lambda h, b: (((h * 31 + b) % 4294967296) + 4294967296) % 4294967296, CAST(1 AS BIGINT)) AS h
+  FROM counts)
+SELECT word, cnt, CAST((h % 2147483648) % 5 AS INTEGER) AS shard FROM hashed"""
+
+WORD_COUNT_BY_FILE_SQL = f"""WITH {TOKENS}
+SELECT src_file, word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY src_file, word"""
+
+WORD_FILE_FREQUENCY_SQL = f"""WITH {TOKENS}
+SELECT word, CAST(count(DISTINCT src_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS cnt
+FROM tokens GROUP BY word"""
+
+TEXT_FILE_STATS_SQL = f"""WITH {TOKENS},
+per_line AS (
+  SELECT src_file, CAST(count(*) AS BIGINT) AS lines,
+         CAST(count(*) FILTER (WHERE line = '') AS BIGINT) AS empty_lines,
+         CAST(sum(len({split('line', SPACE)})) AS BIGINT) AS tokens,
+         CAST(sum(strlen(line)) AS BIGINT) AS bytes
+  FROM text_files GROUP BY src_file),
+per_word AS (SELECT src_file, CAST(count(DISTINCT word) AS BIGINT) AS distinct_words
+             FROM tokens GROUP BY src_file)
+SELECT l.src_file, l.lines, l.empty_lines, l.tokens, CAST(coalesce(w.distinct_words, 0) AS BIGINT) AS distinct_words,
+       l.bytes
+FROM per_line l LEFT JOIN per_word w ON l.src_file = w.src_file"""
+
+TOP_WORDS_SQL = f"""WITH {TOKENS},
+counts AS (SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY word),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word ASC) AS INTEGER) AS rank, word, cnt
+           FROM counts)
+SELECT rank, word, cnt FROM ranked WHERE rank <= 100"""
+
+RANK_WORDS_BY_COUNT_SQL = f"""WITH {TOKENS},
+counts AS (SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word ASC) AS BIGINT) AS position, word, cnt
+FROM counts"""
+
+LINE_BYTE_OFFSETS_SQL = """
+SELECT src_file, line_no,
+       CAST(coalesce(sum(strlen(line) + 1) OVER (PARTITION BY src_file ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS "offset",
+       line
+FROM text_files"""
+
+TOKENS_WITH_POSITION_SQL = f"""
+SELECT src_file, line_no, CAST(token_no AS INTEGER) AS token_no, word FROM (
+  SELECT src_file, line_no, unnest(t) AS word, unnest(generate_series(0, len(t) - 1)) AS token_no
+  FROM (SELECT src_file, line_no, {split('line', SPACE)} AS t FROM text_files))"""
