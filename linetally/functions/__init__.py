@@ -7,6 +7,7 @@ from linetally.functions.fields import (
     INTEGER_PATTERN,
     field,
     field_from_end,
+    parse_delimited,
     split_fields,
     strict_float,
     strict_int,
@@ -18,6 +19,6 @@ from linetally.functions.province import PROVINCE_PREFIXES, province_id
 
 __all__ = [
     "DECIMAL_PATTERN", "INTEGER_PATTERN", "PROVINCE_PREFIXES", "field", "field_from_end",
-    "hash_shard", "province_id", "split_fields", "strict_float", "strict_int", "strict_long",
+    "hash_shard", "parse_delimited", "province_id", "split_fields", "strict_float", "strict_int", "strict_long",
     "text_hash", "utf8_length",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then ASCII digits only, nothing else.
@@ -63,3 +63,18 @@ def strict_float(c) -> Column:
 def utf8_length(c) -> Column:
     """Length of the text in UTF-8 bytes."""
     return F.octet_length(_col(c)).cast("bigint")
+
+
+def parse_delimited(df: DataFrame, line_col: str, sep: str, build) -> DataFrame:
+    """Split each line once and add the columns ``build(fields)`` derives from it.
+
+    ``build`` receives the field-array column and returns a dict of column
+    name to expression.  The derived columns come out of a generator over a
+    one-element array: a filter on them then stays above the parse, instead
+    of being pushed below it with the split and the regex checks copied into
+    the filter condition and evaluated again for every row.
+    """
+    staged = df.select("*", split_fields(line_col, sep).alias("_fields"))
+    derived = build(F.col("_fields"))
+    record = F.struct(*[expr.alias(name) for name, expr in derived.items()])
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(record)))

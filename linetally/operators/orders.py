@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions import field, split_fields, strict_float, strict_int
+from linetally.functions import INTEGER_PATTERN, field, parse_delimited, strict_float, strict_int
 from linetally.operators.broadcast import broadcast_if_bounded
 from linetally.sources.lines import base_name, lines_before_first_empty
 
@@ -45,22 +45,21 @@ def parse_order_csv(lines: DataFrame, line_col: str = "line", prefix: str = ORDE
     Valid lines have at least four fields and 32-bit integers in fields 0
     and 3; further fields are ignored.
     """
-    fields = "_fields"
-    staged = lines.withColumn(fields, split_fields(line_col, CSV_SEPARATOR))
-    order_id = strict_int(field(fields, 0))
-    amount = strict_int(field(fields, 3))
+    parsed = parse_delimited(lines, line_col, CSV_SEPARATOR, lambda f: {
+        "_n": F.size(f), "_order_id": strict_int(field(f, 0)), "_date": field(f, 1),
+        "_p_id": field(f, 2), "_amount": strict_int(field(f, 3)),
+    })
     reason = (F.when(~is_order_file("src_file", prefix), F.lit(NOT_ORDER_FILE))
-              .when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
-              .when(order_id.isNull(), F.lit(BAD_ORDER_ID))
-              .when(amount.isNull(), F.lit(BAD_AMOUNT)))
+              .when(F.col("_n") < 4, F.lit(TOO_FEW_FIELDS))
+              .when(F.col("_order_id").isNull(), F.lit(BAD_ORDER_ID))
+              .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT)))
     ok = F.col("reason").isNull()
-    return (staged.withColumn("reason", reason)
-            .withColumn("order_id", F.when(ok, order_id))
-            .withColumn("date_string", F.when(ok, field(fields, 1)))
-            .withColumn("p_id", F.when(ok, field(fields, 2)))
-            .withColumn("amount", F.when(ok, amount))
-            .drop(fields))
-
+    return (parsed.withColumn("reason", reason)
+            .withColumn("order_id", F.when(ok, F.col("_order_id")))
+            .withColumn("date_string", F.when(ok, F.col("_date")))
+            .withColumn("p_id", F.when(ok, F.col("_p_id")))
+            .withColumn("amount", F.when(ok, F.col("_amount")))
+            .drop("_n", "_order_id", "_date", "_p_id", "_amount"))
 
 def order_rows(lines: DataFrame, prefix: str = ORDER_PREFIX) -> DataFrame:
     """Valid orders: ``src_file, line_no, order_id, date_string, p_id, amount``."""
@@ -69,31 +68,30 @@ def order_rows(lines: DataFrame, prefix: str = ORDER_PREFIX) -> DataFrame:
 
 
 def parse_product_csv(lines: DataFrame, line_col: str = "line",
-                      category_bits: int = 32) -> DataFrame:
+                      category_bits: int | None = 32) -> DataFrame:
     """Add ``p_id``, ``pname``, ``category_id``, ``price`` and ``reason``.
 
     Valid lines have at least four fields, an integer category (32-bit, or
     any width when ``category_bits`` is None) and a decimal price read as a
     32-bit float.
     """
-    fields = "_fields"
-    staged = lines.withColumn(fields, split_fields(line_col, CSV_SEPARATOR))
-    raw_category = field(fields, 2)
-    category = strict_int(raw_category)
-    category_ok = (category.isNotNull() if category_bits == 32
-                   else raw_category.rlike(r"^[+-]?[0-9]+\z"))
-    price = strict_float(field(fields, 3))
-    reason = (F.when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
-              .when(~category_ok, F.lit(BAD_CATEGORY))
-              .when(price.isNull(), F.lit(BAD_PRICE)))
+    parsed = parse_delimited(lines, line_col, CSV_SEPARATOR, lambda f: {
+        "_n": F.size(f), "_p_id": field(f, 0), "_pname": field(f, 1),
+        "_category": strict_int(field(f, 2)),
+        "_category_ok": (strict_int(field(f, 2)).isNotNull() if category_bits == 32
+                         else field(f, 2).rlike(INTEGER_PATTERN)),
+        "_price": strict_float(field(f, 3)),
+    })
+    reason = (F.when(F.col("_n") < 4, F.lit(TOO_FEW_FIELDS))
+              .when(~F.coalesce(F.col("_category_ok"), F.lit(False)), F.lit(BAD_CATEGORY))
+              .when(F.col("_price").isNull(), F.lit(BAD_PRICE)))
     ok = F.col("reason").isNull()
-    return (staged.withColumn("reason", reason)
-            .withColumn("p_id", F.when(ok, field(fields, 0)))
-            .withColumn("pname", F.when(ok, field(fields, 1)))
-            .withColumn("category_id", F.when(ok, category))
-            .withColumn("price", F.when(ok, price))
-            .drop(fields))
-
+    return (parsed.withColumn("reason", reason)
+            .withColumn("p_id", F.when(ok, F.col("_p_id")))
+            .withColumn("pname", F.when(ok, F.col("_pname")))
+            .withColumn("category_id", F.when(ok, F.col("_category")))
+            .withColumn("price", F.when(ok, F.col("_price")))
+            .drop("_n", "_p_id", "_pname", "_category", "_category_ok", "_price"))
 
 def product_rows(lines: DataFrame) -> DataFrame:
     """Valid product lines: ``src_file, line_no, p_id, pname, category_id, price``."""
@@ -132,14 +130,13 @@ def lookup_catalogue_lines(product_lines: DataFrame) -> DataFrame:
     Each file is read up to its first empty line; the rest is ignored.  A
     line needs two comma-separated fields; further fields are ignored.
     """
-    kept = lines_before_first_empty(product_lines)
-    fields = "_fields"
-    staged = kept.withColumn(fields, split_fields("line", CSV_SEPARATOR))
-    reason = F.when(F.size(fields) < 2, F.lit(TOO_FEW_FIELDS))
-    return (staged.withColumn("reason", reason)
-            .withColumn("p_id", F.when(reason.isNull(), field(fields, 0)))
-            .withColumn("pname", F.when(reason.isNull(), field(fields, 1)))
-            .drop(fields))
+    parsed = parse_delimited(lines_before_first_empty(product_lines), "line", CSV_SEPARATOR,
+                             lambda f: {"_n": F.size(f), "_p_id": field(f, 0), "_pname": field(f, 1)})
+    reason = F.when(F.col("_n") < 2, F.lit(TOO_FEW_FIELDS))
+    return (parsed.withColumn("reason", reason)
+            .withColumn("p_id", F.when(F.col("reason").isNull(), F.col("_p_id")))
+            .withColumn("pname", F.when(F.col("reason").isNull(), F.col("_pname")))
+            .drop("_n", "_p_id", "_pname"))
 
 
 def lookup_catalogue(product_lines: DataFrame) -> DataFrame:
@@ -150,13 +147,12 @@ def lookup_catalogue(product_lines: DataFrame) -> DataFrame:
 
 def parse_order_tsv(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``p_id`` (field 1 as written) and ``reason`` to TAB order lines."""
-    fields = "_fields"
-    staged = lines.withColumn(fields, split_fields(line_col, TSV_SEPARATOR))
-    reason = F.when(F.size(fields) < 2, F.lit(TOO_FEW_FIELDS))
-    return (staged.withColumn("reason", reason)
-            .withColumn("p_id", F.when(reason.isNull(), field(fields, 1)))
-            .drop(fields))
-
+    parsed = parse_delimited(lines, line_col, TSV_SEPARATOR,
+                             lambda f: {"_n": F.size(f), "_p_id": field(f, 1)})
+    reason = F.when(F.col("_n") < 2, F.lit(TOO_FEW_FIELDS))
+    return (parsed.withColumn("reason", reason)
+            .withColumn("p_id", F.when(F.col("reason").isNull(), F.col("_p_id")))
+            .drop("_n", "_p_id"))
 
 def join_broadcast_lookup(order_lines: DataFrame, catalogue: DataFrame,
                           catalogue_probe: DataFrame | None = None,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions import field, field_from_end, split_fields, strict_long
+from linetally.functions import field, field_from_end, parse_delimited, strict_long
 from linetally.functions.province import has_province_prefix, province_id
 
 FIELD_SEPARATOR = "\t"
@@ -30,20 +30,19 @@ def parse_flow_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``reason`` is null for a valid line.  ``event_ms`` is field 0 when it is
     an integer, else null; it does not affect validity.
     """
-    fields = "_fields"
-    staged = lines.withColumn(fields, split_fields(line_col, FIELD_SEPARATOR))
-    n = F.size(fields)
-    up = strict_long(field_from_end(fields, 3))
-    down = strict_long(field_from_end(fields, 2))
-    reason = (F.when(n < MIN_FLOW_FIELDS, F.lit(TOO_FEW_FIELDS))
-              .when(up.isNull() | down.isNull(), F.lit(BAD_MEASURE)))
-    return (staged
-            .withColumn("reason", reason)
-            .withColumn("event_ms", strict_long(field(fields, 0)))
-            .withColumn("phone", field(fields, 1))
-            .withColumn("up_flow", F.when(F.col("reason").isNull(), up))
-            .withColumn("down_flow", F.when(F.col("reason").isNull(), down))
-            .drop(fields))
+    parsed = parse_delimited(lines, line_col, FIELD_SEPARATOR, lambda f: {
+        "_n": F.size(f),
+        "event_ms": strict_long(field(f, 0)),
+        "phone": field(f, 1),
+        "_up": strict_long(field_from_end(f, 3)),
+        "_down": strict_long(field_from_end(f, 2)),
+    })
+    reason = (F.when(F.col("_n") < MIN_FLOW_FIELDS, F.lit(TOO_FEW_FIELDS))
+              .when(F.col("_up").isNull() | F.col("_down").isNull(), F.lit(BAD_MEASURE)))
+    return (parsed.withColumn("reason", reason)
+            .withColumn("up_flow", F.when(F.col("reason").isNull(), F.col("_up")))
+            .withColumn("down_flow", F.when(F.col("reason").isNull(), F.col("_down")))
+            .drop("_n", "_up", "_down"))
 
 
 def flow_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -127,19 +126,19 @@ def parse_totals_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     written, null when absent), ``sum_flow`` recomputed from the measures, and
     ``reason`` (null when valid).  The stored total is never trusted.
     """
-    fields = "_fields"
-    staged = lines.withColumn(fields, split_fields(line_col, FIELD_SEPARATOR))
-    up = strict_long(field(fields, 1))
-    down = strict_long(field(fields, 2))
-    reason = (F.when(F.size(fields) < MIN_FLOW_FIELDS, F.lit(TOO_FEW_FIELDS))
-              .when(up.isNull() | down.isNull(), F.lit(BAD_MEASURE)))
-    parsed = (staged
-              .withColumn("reason", reason)
-              .withColumn("phone", field(fields, 0))
-              .withColumn("up_flow", F.when(F.col("reason").isNull(), up))
-              .withColumn("down_flow", F.when(F.col("reason").isNull(), down))
-              .withColumn("stored_sum", field(fields, 3))
-              .drop(fields))
+    parsed = parse_delimited(lines, line_col, FIELD_SEPARATOR, lambda f: {
+        "_n": F.size(f),
+        "phone": field(f, 0),
+        "_up": strict_long(field(f, 1)),
+        "_down": strict_long(field(f, 2)),
+        "stored_sum": field(f, 3),
+    })
+    reason = (F.when(F.col("_n") < MIN_FLOW_FIELDS, F.lit(TOO_FEW_FIELDS))
+              .when(F.col("_up").isNull() | F.col("_down").isNull(), F.lit(BAD_MEASURE)))
+    parsed = (parsed.withColumn("reason", reason)
+              .withColumn("up_flow", F.when(F.col("reason").isNull(), F.col("_up")))
+              .withColumn("down_flow", F.when(F.col("reason").isNull(), F.col("_down")))
+              .drop("_n", "_up", "_down"))
     return with_sum_flow(parsed)
 
 
