@@ -76,6 +76,20 @@ def _combine_in_tasks(df: DataFrame, combiner: Callable[[pd.DataFrame], pd.DataF
     return df.mapInPandas(run, df.schema)
 
 
+def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition on ``keys`` into a fixed number of partitions.
+
+    Python work is priced by rows, not bytes: after a combiner the shuffle is
+    small, and adaptive execution would merge it into one or two partitions
+    and run every group's Python call in a single task.  An explicit count is
+    kept as it is, and the grouping after it needs no further shuffle.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)
+
+
 def reduce_groups(df: DataFrame, keys: list[str],
                   fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],
                   schema: str | StructType,
@@ -94,7 +108,7 @@ def reduce_groups(df: DataFrame, keys: list[str],
     def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from fn(key, batches)
 
-    return source.groupBy(*keys).applyInPandas(run, schema)
+    return _spread(source, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def combine_groups(df: DataFrame, keys: list[str],
@@ -120,7 +134,7 @@ def combine_groups(df: DataFrame, keys: list[str],
         if acc is not None and len(acc):
             yield finish(acc)
 
-    return partial.repartition(*keys).mapInPandas(final, out_schema)
+    return _spread(partial, keys).mapInPandas(final, out_schema)
 
 
 def route_by_expression(df: DataFrame, rule: Column, n: int, name: str = "partition_id") -> DataFrame:
