@@ -20,7 +20,7 @@ from linetally.plans.sql_fragments import (
     int32,
     split,
 )
-from linetally.sinks import check_output_path, write_lines
+from linetally.sinks import check_output_path, format_labeled, write_lines
 from linetally.sinks.versioned import VersionedTable
 from linetally.session import new_work_dir
 from linetally.sources import read_table
@@ -137,8 +137,46 @@ def run_traffic_totals_upsert_job(totals_lines: DataFrame, log_lines: DataFrame,
     return table.current()
 
 
+LABELS = [("order_id", "order_id"), ("dateString", "date_string"), ("p_id", "p_id"),
+          ("amount", "amount"), ("pname", "pname"), ("category_id", "category_id"),
+          ("price", "price"), ("flag", "flag")]
+
+
+def run_shuffle_join_job(folder_lines: DataFrame, out_path: str, quarantine_path: str,
+                         input_paths: tuple[str, ...] = ()) -> DataFrame:
+    """Orders joined to their current product, written as labelled records.
+
+    One folder holds both tables: files named ``order*`` are orders, all
+    others products.  Both sides are keyed by product id; the planner picks
+    the join strategy (adaptive execution broadcasts a small catalogue and
+    splits a product id that carries a large share of the orders).  Each
+    order keeps exactly one row; a miss has no name, category 0 and price
+    0.0.  Output lines read ``order_id=..., dateString=..., ...``.
+    """
+    check_output_path(out_path, input_paths)
+    is_order = orders.is_order_file("src_file")
+    order_side = orders.order_rows(folder_lines.where(is_order))
+    products = orders.current_products(folder_lines.where(~is_order))
+    joined = orders.join_orders_products(order_side, products).drop("unmatched")
+    write_lines(joined, format_labeled(LABELS), out_path)
+    bad_orders = orders.parse_order_csv(folder_lines.where(is_order))
+    bad_products = orders.parse_product_csv(folder_lines.where(~is_order))
+    (bad_orders.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
+     .unionByName(bad_products.where(F.col("reason").isNotNull())
+                  .select("src_file", "line_no", "line", "reason"))
+     .write.mode("errorifexists").parquet(quarantine_path))
+    return joined
+
+
 # Queries over a folder of line tables ------------------------------------------------
 
+def shuffle_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with product name, category and price, written as labelled text."""
+    work = new_work_dir(spark, "shuffle-join")
+    lines = _order_csv(spark, folder).unionByName(_products(spark, folder))
+    return run_shuffle_join_job(lines, f"{work}/joined", f"{work}/quarantine", (folder,))
+
+
 def lookup_join_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "lookup-join")
     return run_lookup_join_job(read_table(spark, folder, ORDER_TSV), _products(spark, folder),
@@ -337,3 +375,10 @@ SKEWED_JOIN_KEYS_SQL = f"""WITH {ORDERS},
 c AS (SELECT p_id, count(*) AS order_lines FROM orders GROUP BY p_id)
 SELECT p_id, CAST(order_lines AS BIGINT) AS order_lines, order_lines / (SELECT count(*) FROM orders) AS share
 FROM c WHERE order_lines / (SELECT count(*) FROM orders) > 0.01"""
+
+SHUFFLE_JOIN_SQL = f"""WITH {ORDERS}, {_TAGGED_PRODUCTS},
+current_tagged AS (SELECT * FROM tagged_products
+                   QUALIFY row_number() OVER (PARTITION BY p_id ORDER BY src_file DESC, line_no DESC) = 1)
+SELECT o.src_file, o.line_no, o.order_id, o.date_string, o.p_id, o.amount, c.pname,
+       coalesce(c.category_id, 0) AS category_id, coalesce(c.price, CAST(0 AS FLOAT)) AS price, '0' AS flag
+FROM orders o LEFT JOIN current_tagged c ON o.p_id = c.p_id"""

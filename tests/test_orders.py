@@ -98,3 +98,16 @@ def test_product_price_rule(spark, price, value):
     lines = line_table(spark, [("p.csv", 1, f"P1,name,10,{price}")])
     row = orders.parse_product_csv(lines).first()
     assert row.price == value and (row.reason is None) == (value is not None)
+
+
+def test_shuffle_join_job_writes_labelled_records(spark, scratch):
+    from linetally.plans.orders import run_shuffle_join_job
+    rows = [("shop/order.txt", i + 1, x) for i, x in enumerate(ORDER_CSV + ["1004,20150710,P0009,1"])]
+    rows += [("shop/product.txt", i + 1, x) for i, x in enumerate(PRODUCT_CSV)]
+    out = f"{scratch}/joined"
+    run_shuffle_join_job(line_table(spark, rows), out, f"{scratch}/q")
+    text = sorted(r.value for r in spark.read.text(out).collect())
+    assert text[0] == ("order_id=1001, dateString=20150710, p_id=P0001, amount=2, pname=小米5, "
+                       "category_id=1001, price=2.0, flag=0")
+    assert text[-1] == ("order_id=1004, dateString=20150710, p_id=P0009, amount=1, pname=null, "
+                        "category_id=0, price=0.0, flag=0")

@@ -47,6 +47,7 @@ PAIRS = [
     (orders.daily_order_amounts, orders.DAILY_ORDER_AMOUNTS_SQL),
     (orders.order_totals, orders.ORDER_TOTALS_SQL),
     (orders.skewed_join_keys, orders.SKEWED_JOIN_KEYS_SQL),
+    (orders.shuffle_join_job, orders.SHUFFLE_JOIN_SQL),
     (extensions.user_tokenize_lines, words.TOKENS_WITH_POSITION_SQL),
     (extensions.user_group_reduce_traffic, traffic.PHONE_TOTALS_SQL),
     (extensions.user_combine_word_count, words.WORD_COUNTS_SQL),
