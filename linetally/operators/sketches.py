@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.session import checkpoint_root
+
 
 def _summarize(words: pd.Series, counters: pd.Series, capacity: int) -> pd.Series:
     merged = counters.add(words.value_counts(dropna=True), fill_value=0)
@@ -50,8 +52,10 @@ def frequent_items(df: DataFrame, col: str, support: float, error: float | None
         out = pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.values.astype("int64")})
         yield pd.concat([out, pd.DataFrame({"item": [None], "cnt": [total]})], ignore_index=True)
 
+    checkpoint_root(df.sparkSession)
     partial = df.select(col).mapInPandas(summarize, "item string, cnt bigint")
-    merged = partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
+    # At most k rows per task; stored once so the steps below do not re-read the input.
+    merged = partial.groupBy("item").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
     total = merged.where(F.col("item").isNull()).agg(F.sum("cnt")).scalar()
     items = merged.where(F.col("item").isNotNull())
     # The (k+1)-th largest merged counter is subtracted from every counter.

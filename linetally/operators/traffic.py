@@ -163,11 +163,12 @@ def event_day(event_ms) -> Column:
 def heavy_keys(df: DataFrame, key: str, share: float = 0.01, count_name: str = "lines") -> DataFrame:
     """Keys carrying more than ``share`` of all rows, with their count and share.
 
-    The total is a scalar subquery that Spark evaluates once and inlines;
-    only keys above the threshold survive, at most ``1 / share`` of them.
+    The total is a scalar subquery over the per-key counts, so it reuses
+    their shuffle instead of reading the input a second time; only keys
+    above the threshold survive, at most ``1 / share`` of them.
     """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = per_key.agg(F.sum(count_name)).scalar()
     return (per_key
             .withColumn("share", F.col(count_name) / total)
             .where(F.col("share") > share)

@@ -88,9 +88,11 @@ def run_product_catalog_job(product_lines: DataFrame, table_path: str, quarantin
     table = VersionedTable(spark, table_path, PRODUCT_SCHEMA)
     current = orders.current_products(product_lines).select(
         "p_id", "pname", "category_id", "price", "version_count")
-    table.commit(current, product_lines.select("src_file"))
+    version = table.next_version()
     (orders.parse_product_csv(product_lines).where(F.col("reason").isNotNull())
-     .select("src_file", "line_no", "line", "reason").write.mode("overwrite").parquet(quarantine_path))
+     .select("src_file", "line_no", "line", "reason")
+     .write.mode("errorifexists").parquet(f"{quarantine_path}/version={version}"))
+    table.commit(current, product_lines.select("src_file"), version)
     return table.current()
 
 
@@ -100,13 +102,16 @@ def base_totals(totals_lines: DataFrame) -> DataFrame:
     return traffic.flow_totals(parsed.select("phone", "up_flow", "down_flow"))
 
 
-def upsert_traffic_totals(table: VersionedTable, log_lines: DataFrame) -> int | None:
+def upsert_traffic_totals(table: VersionedTable, log_lines: DataFrame,
+                          quarantine_path: str | None = None) -> int | None:
     """Fold log files not applied before into the totals table.
 
     Known phones are updated and new phones inserted (a full outer join of
     the current totals with the new lines' totals).  Files already in the
     table's log are skipped, so applying the same files again changes
-    nothing.  Returns the new version, or None when there was nothing new.
+    nothing.  Bad lines of the newly applied files go to
+    ``quarantine_path/version=N``.  Returns the new version, or None when
+    there was nothing new.
     """
     applied = table.applied_files().select("src_file")
     fresh = log_lines.join(applied, "src_file", "left_anti")
@@ -119,7 +124,11 @@ def upsert_traffic_totals(table: VersionedTable, log_lines: DataFrame) -> int |
         "phone",
         (F.coalesce("up_flow", F.lit(0)) + F.coalesce("new_up", F.lit(0))).alias("up_flow"),
         (F.coalesce("down_flow", F.lit(0)) + F.coalesce("new_down", F.lit(0))).alias("down_flow"))
-    return table.commit(traffic.with_sum_flow(merged), fresh_files)
+    version = table.next_version()
+    if quarantine_path:
+        traffic.flow_quarantine(fresh).write.mode("errorifexists").parquet(
+            f"{quarantine_path}/version={version}")
+    return table.commit(traffic.with_sum_flow(merged), fresh_files, version)
 
 
 def run_traffic_totals_upsert_job(totals_lines: DataFrame, log_lines: DataFrame, table_path: str,
@@ -128,12 +137,12 @@ def run_traffic_totals_upsert_job(totals_lines: DataFrame, log_lines: DataFrame,
     spark = log_lines.sparkSession
     table = VersionedTable(spark, table_path, TOTALS_SCHEMA)
     if table.current_version() is None:
-        table.commit(base_totals(totals_lines), totals_lines.select("src_file"))
-    upsert_traffic_totals(table, log_lines)
-    bad_log = traffic.flow_quarantine(log_lines)
-    bad_totals = (traffic.parse_totals_lines(totals_lines).where(F.col("reason").isNotNull())
-                  .select("src_file", "line_no", "line", "reason"))
-    bad_log.unionByName(bad_totals).write.mode("overwrite").parquet(quarantine_path)
+        version = table.next_version()
+        (traffic.parse_totals_lines(totals_lines).where(F.col("reason").isNotNull())
+         .select("src_file", "line_no", "line", "reason")
+         .write.mode("errorifexists").parquet(f"{quarantine_path}/version={version}"))
+        table.commit(base_totals(totals_lines), totals_lines.select("src_file"), version)
+    upsert_traffic_totals(table, log_lines, quarantine_path)
     return table.current()
 
 
@@ -200,7 +209,8 @@ def traffic_totals_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     result = run_traffic_totals_upsert_job(totals_lines, log_lines, f"{work}/totals",
                                            f"{work}/quarantine")
     # A rerun over the same files must leave the table as it is.
-    upsert_traffic_totals(VersionedTable(spark, f"{work}/totals", TOTALS_SCHEMA), log_lines)
+    upsert_traffic_totals(VersionedTable(spark, f"{work}/totals", TOTALS_SCHEMA), log_lines,
+                          f"{work}/quarantine")
     return result
 
 

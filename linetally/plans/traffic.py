@@ -63,25 +63,31 @@ def rank_totals_lines(totals_lines: DataFrame) -> DataFrame:
 
 
 def run_traffic_ranking_job(totals_lines: DataFrame, out_path: str, quarantine_path: str,
-                            input_paths: tuple[str, ...] = ()) -> DataFrame:
-    """Rank earlier totals by total traffic, largest first, replacing old output.
+                            input_paths: tuple[str, ...] = (), mode: str = "errorifexists") -> DataFrame:
+    """Rank earlier totals by total traffic, largest first.
 
-    The stored total is ignored and recomputed.  Refuses an output path equal
-    to or inside an input path, since replacing it would delete the input.
+    The stored total is ignored and recomputed.  ``mode="overwrite"``
+    replaces an existing output, as the ranking step of a rerun pipeline
+    does; an output path equal to or inside an input path is refused either
+    way, since replacing it would delete the input.
     """
     check_output_path(out_path, input_paths)
     check_output_path(quarantine_path, input_paths)
     ranked = rank_totals_lines(totals_lines)
-    write_tsv(ranked.orderBy("position"), TOTALS_COLUMNS, out_path, mode="overwrite")
+    write_tsv(ranked.orderBy("position"), TOTALS_COLUMNS, out_path, mode=mode)
     (traffic.parse_totals_lines(totals_lines).where(F.col("reason").isNotNull())
      .select("src_file", "line_no", "line", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode(mode).parquet(quarantine_path))
     return ranked
 
 
 def run_totals_and_ranking_job(log_lines: DataFrame, work_path: str,
-                               input_paths: tuple[str, ...] = ()) -> DataFrame:
-    """Two chained steps: totals as text, then that text read back and ranked."""
+                               input_paths: tuple[str, ...] = (),
+                               ranking_mode: str = "errorifexists") -> DataFrame:
+    """Two chained steps: totals as text, then that text read back and ranked.
+
+    ``ranking_mode="overwrite"`` lets the second step replace its output.
+    """
     spark = log_lines.sparkSession
     step1 = f"{work_path}/totals"
     run_traffic_totals_job(log_lines, step1, f"{work_path}/quarantine", input_paths)
@@ -89,7 +95,7 @@ def run_totals_and_ranking_job(log_lines: DataFrame, work_path: str,
         F.col("_metadata.file_path").alias("src_file"),
         F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     return run_traffic_ranking_job(step1_lines, f"{work_path}/ranking",
-                                   f"{work_path}/ranking_quarantine", (step1,))
+                                   f"{work_path}/ranking_quarantine", (step1,), mode=ranking_mode)
 
 
 def run_traffic_by_province_job(log_lines: DataFrame, out_path: str, quarantine_path: str,
@@ -148,12 +154,12 @@ def traffic_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "traffic-ranking")
     return run_traffic_ranking_job(_totals_lines(spark, folder), f"{work}/ranking",
-                                   f"{work}/quarantine", (folder,))
+                                   f"{work}/quarantine", (folder,), mode="overwrite")
 
 
 def traffic_totals_and_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "traffic-totals-and-ranking")
-    return run_totals_and_ranking_job(_log(spark, folder), work, (folder,))
+    return run_totals_and_ranking_job(_log(spark, folder), work, (folder,), ranking_mode="overwrite")
 
 
 def traffic_by_province_job(spark: SparkSession, folder: str) -> DataFrame:

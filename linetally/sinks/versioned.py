@@ -4,7 +4,8 @@ Version ``N`` of the data lives in ``<path>/data/version=N``; the names of
 the input files folded into it are appended to ``<path>/applied`` with the
 same version number, and that entry is written last.  The current version is
 the highest one in the log, so a run that dies halfway leaves the previous
-version current, and the next run simply writes the same version again.
+version current.  Nothing is ever overwritten or deleted: a new version
+takes the next number not used by any data folder, committed or not.
 """
 
 from __future__ import annotations
@@ -45,11 +46,21 @@ class VersionedTable:
             return self.spark.createDataFrame([], APPLIED_SCHEMA)
         return log
 
-    def commit(self, data: DataFrame, applied_files: DataFrame) -> int:
-        """Write ``data`` as the next version and log ``applied_files`` with it."""
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        data.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
+    def _highest_data_version(self) -> int | None:
+        try:
+            data = self.spark.read.parquet(f"{self.path}/data")
+        except Exception:  # no data folder yet
+            return None
+        return data.select("version").agg(F.max("version")).first()[0]
+
+    def next_version(self) -> int:
+        used = [v for v in (self.current_version(), self._highest_data_version()) if v is not None]
+        return max(used) + 1 if used else 0
+
+    def commit(self, data: DataFrame, applied_files: DataFrame, version: int | None = None) -> int:
+        """Write ``data`` as a new version and log ``applied_files`` with it."""
+        version = self.next_version() if version is None else version
+        data.write.mode("errorifexists").parquet(f"{self.path}/data/version={version}")
         (applied_files.select("src_file").distinct()
          .withColumn("version", F.lit(version).cast("bigint"))
          .unionByName(self.spark.createDataFrame([("", version)], APPLIED_SCHEMA))

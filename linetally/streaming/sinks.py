@@ -24,8 +24,7 @@ class ChangelogTable:
     """A keyed table fed by update-mode micro-batches.
 
     Every batch holds the new values of the keys it changed.  The current
-    table is each key's row from its latest batch; :meth:`compact` folds the
-    log into a single snapshot when it grows long.
+    table is each key's row from its latest batch.
     """
 
     def __init__(self, path: str, keys: list[str], schema: str):
@@ -42,12 +41,3 @@ class ChangelogTable:
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def compact(self, spark: SparkSession, upto_batch: int) -> None:
-        """Replace the log up to ``upto_batch`` by one snapshot batch with that id."""
-        snapshot = (self.current(spark)
-                    .join(read_batches(spark, f"{self.path}/log", self.schema)
-                          .where(F.col("batch_id") <= upto_batch).select(*self.keys).distinct(),
-                          self.keys))
-        snapshot = snapshot.checkpoint(eager=True)
-        write_batch(snapshot, f"{self.path}/log", upto_batch)

@@ -35,11 +35,13 @@ def test_ranking_job_overwrites_and_refuses_its_input(spark, scratch):
     lines = line_table(spark, [("t", i, x) for i, x in enumerate(rows)])
     out = f"{scratch}/rank"
     traffic_plans.run_traffic_ranking_job(lines, out, f"{scratch}/q")
-    traffic_plans.run_traffic_ranking_job(lines, out, f"{scratch}/q")
+    with pytest.raises(Exception):
+        traffic_plans.run_traffic_ranking_job(lines, out, f"{scratch}/q")
+    traffic_plans.run_traffic_ranking_job(lines, out, f"{scratch}/q", mode="overwrite")
     assert _read_parts(out) == ["13502468823\t7335\t110349\t117684", "13480253104\t180\t180\t360"]
     with pytest.raises(ValueError):
         traffic_plans.run_traffic_ranking_job(lines, f"{scratch}/in/out", f"{scratch}/q2",
-                                              input_paths=(f"{scratch}/in",))
+                                              input_paths=(f"{scratch}/in",), mode="overwrite")
 
 
 def test_province_job_writes_one_folder_per_province(spark, scratch):
@@ -82,8 +84,10 @@ def test_upsert_applies_each_file_once(spark, scratch):
     first = {r.phone: (r.up_flow, r.down_flow, r.sum_flow) for r in vt.current().collect()}
     assert first == {"13600000001": (20, 30, 50), "13700000002": (31, 11, 42)}
     assert order_plans.upsert_traffic_totals(vt, log) is None
-    more = line_table(spark, [("c.log", 1, FLOW_LINES[4])])
-    order_plans.upsert_traffic_totals(vt, log.unionByName(more))
+    more = line_table(spark, [("c.log", 1, FLOW_LINES[4]), ("c.log", 2, "bad")])
+    version = order_plans.upsert_traffic_totals(vt, log.unionByName(more), f"{scratch}/q")
+    bad = spark.read.parquet(f"{scratch}/q/version={version}").collect()
+    assert [(r.src_file, r.reason) for r in bad] == [("c.log", "too_few_fields")]
     after = {r.phone: r.sum_flow for r in vt.current().collect()}
     assert after == {"13600000001": 50, "13700000002": 42, "13900000004": 300}
 
