@@ -160,6 +160,12 @@ def event_day(event_ms) -> Column:
     return F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int"))
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def heavy_keys(df: DataFrame, key: str, share: float = 0.01, count_name: str = "lines") -> DataFrame:
     """Keys carrying more than ``share`` of all rows, with their count and share.
 

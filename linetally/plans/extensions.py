@@ -129,7 +129,7 @@ def secondary_sort_by_phone(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("phone", "first_event_ms", "flows")
 
 
-# Reference SQL (DuckDB, over the line tables as views) ---------------------------------
+# Expected-result SQL (DuckDB, over the line tables as views) ---------------------------
 
 ROUTED_TOTALS_SQL = f"""WITH {PROVINCE_FLOWS}
 SELECT CAST(province_id AS INTEGER) AS partition_id, phone, CAST(sum(up_flow) AS BIGINT) AS up_flow,

@@ -305,7 +305,7 @@ def skewed_join_keys(spark: SparkSession, folder: str, share: float = 0.01) -> D
     return traffic.heavy_keys(_orders(spark, folder), "p_id", share, "order_lines")
 
 
-# Reference SQL (DuckDB, over the line tables as views) ---------------------------------
+# Expected-result SQL (DuckDB, over the line tables as views) ---------------------------
 
 LOOKUP_JOIN_SQL = f"""WITH {LOOKUP}
 SELECT o.src_file, o.line_no, o.line || chr(9) || coalesce(l.pname, 'null') AS out_line

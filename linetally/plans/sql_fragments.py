@@ -1,7 +1,7 @@
-"""DuckDB SQL fragments for the reference queries beside each plan.
+"""DuckDB SQL fragments for the expected-result queries beside each plan.
 
-The reference queries state, in plain SQL over the same line tables, what
-each Spark query must return; the tests compare the two.  These helpers
+Each expected-result query states, in plain SQL over the same line tables,
+what a Spark query must return; the tests compare the two.  These helpers
 spell out the shared parsing rules once.
 """
 

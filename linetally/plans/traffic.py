@@ -123,11 +123,12 @@ def run_traffic_log_ingest(log_lines: DataFrame, out_path: str, quarantine_path:
     """
     spark = log_lines.sparkSession
     parsed = traffic.parse_flow_lines(log_lines)
+    utc_date = traffic.utc_date("arrived")
     records = (parsed.where(F.col("reason").isNull())
                .select("src_file", "line_no", "arrived", "event_ms", "phone", "up_flow", "down_flow")
-               .withColumn("arrived_date", F.to_date("arrived")))
+               .withColumn("arrived_date", utc_date))
     bad = (parsed.where(F.col("reason").isNotNull())
-           .select("src_file", "line_no", "line", "reason", F.to_date("arrived").alias("arrived_date")))
+           .select("src_file", "line_no", "line", "reason", utc_date.alias("arrived_date")))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -290,7 +291,7 @@ def sample_traffic_lines(spark: SparkSession, folder: str, fraction: float = 0.0
     return lines.where(u < fraction)
 
 
-# Reference SQL (DuckDB, over the line tables as views) ---------------------------------
+# Expected-result SQL (DuckDB, over the line tables as views) ---------------------------
 
 PHONE_TOTALS_SQL = f"""WITH {FLOWS}
 {PHONE_TOTALS_SELECT} FROM flows GROUP BY phone"""

@@ -134,7 +134,7 @@ def approx_top_words(spark: SparkSession, folder: str, support: float = 0.001,
     return found.select(F.col("item").alias("word"), "est_cnt")
 
 
-# Reference SQL (DuckDB, over the line tables as views) ---------------------------------
+# Expected-result SQL (DuckDB, over the line tables as views) ---------------------------
 
 WORD_COUNTS_SQL = f"""WITH {TOKENS}
 SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY word"""

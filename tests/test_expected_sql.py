@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on two table folders."""
+"""Each query against its expected-result SQL in DuckDB, on two table folders."""
 
 import pytest
 
@@ -67,6 +67,6 @@ def _con(folder):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-def test_query_matches_reference_sql(spark, data_dir, folder_name, query, sql):
+def test_query_matches_expected_sql(spark, data_dir, folder_name, query, sql):
     folder = f"{data_dir}/{folder_name}"
     assert diff(spark_rows(query(spark, folder)), duck_rows(_con(folder), sql)) == ""

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from linetally.operators import orders
 from tests.conftest import line_table
 
+# Sample orders and products, made up for the tests.
 ORDER_TSV = ["1001\tpd001\t300", "1001\tpd002\t20", "1002\tpd003\t40", "1003\tpd002\t50"]
 PRODUCTS = ["pd001,apple", "pd002,banana", "pd003,orange"]
 

@@ -74,3 +74,14 @@ def test_event_hour_and_day(spark):
                      traffic.event_day("ms").cast("string").alias("d")).collect()
     assert rows[0].h == "2026-03-01 00:00:00" and rows[0].d == "2026-03-01"
     assert rows[1].h == "1969-12-31 23:00:00" and rows[1].d == "1969-12-31"
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30),)], "t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        shifted = df.select(F.lit("2026-03-01 23:30:00+00:00").cast("timestamp").alias("t"))
+        assert str(shifted.select(traffic.utc_date("t").alias("d")).first().d) == "2026-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
