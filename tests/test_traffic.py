@@ -77,8 +77,7 @@ def test_event_hour_and_day(spark):
 
 
 def test_utc_date_ignores_session_time_zone(spark):
-    import datetime as dt
-    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30),)], "t timestamp")
+    df = spark.range(1)
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
         shifted = df.select(F.lit("2026-03-01 23:30:00+00:00").cast("timestamp").alias("t"))
