@@ -35,12 +35,28 @@ def line_stream(spark: SparkSession, landing: str, schema: str = LINES_SCHEMA,
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, sink, mode: str = "append",
-           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+           available_now: bool = True, processing_time: str | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query.
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its
+    state in.  It only counts when the query starts for the first time; the
+    checkpoint keeps it from then on.
+    """
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def start_quarantine(lines: DataFrame, quarantine_rows, out: str, checkpoint: str,
@@ -65,9 +81,9 @@ class RunningTotals:
         self.out = out
 
     def start(self, aggregated: DataFrame, lines: DataFrame, quarantine_rows, checkpoint: str,
-              **trigger) -> list[StreamingQuery]:
+              state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
         main = _start(aggregated, "running_totals", f"{checkpoint}/totals",
-                      self.table.write, mode="update", **trigger)
+                      self.table.write, mode="update", state_partitions=state_partitions, **trigger)
         side = start_quarantine(lines, quarantine_rows, f"{self.out}/quarantine",
                                 f"{checkpoint}/quarantine", **trigger)
         return [main, side]
@@ -97,28 +113,32 @@ def _no_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def traffic_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          files_per_batch: int | None = None, **trigger) -> RunningTotals:
+                          files_per_batch: int | None = None,
+        state_partitions: int | None = None, **trigger) -> RunningTotals:
     """Running per-phone totals over arriving traffic log files."""
     lines = line_stream(spark, landing, LOG_SCHEMA, files_per_batch)
     totals = traffic.flow_totals(traffic.flow_records(lines))
     job = RunningTotals(out, ["phone"], TOTALS_SCHEMA)
-    _wait(job.start(totals, lines, _flow_quarantine, checkpoint, **trigger), trigger)
+    _wait(job.start(totals, lines, _flow_quarantine, checkpoint, state_partitions, **trigger), trigger)
     return job
 
 
 def traffic_by_province_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                               files_per_batch: int | None = None, **trigger) -> RunningTotals:
+                               files_per_batch: int | None = None,
+        state_partitions: int | None = None, **trigger) -> RunningTotals:
     """Running per-phone totals with their province over arriving log files."""
     lines = line_stream(spark, landing, LOG_SCHEMA, files_per_batch)
     totals = traffic.flow_totals(traffic.with_province(traffic.flow_records(lines)),
                                  keys=("province_id", "phone"))
     job = RunningTotals(out, ["phone"], PROVINCE_TOTALS_SCHEMA)
-    _wait(job.start(totals, lines, _province_quarantine, checkpoint, **trigger), trigger)
+    _wait(job.start(totals, lines, _province_quarantine, checkpoint, state_partitions, **trigger),
+          trigger)
     return job
 
 
 def dedup_traffic_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                                files_per_batch: int | None = None, **trigger) -> RunningTotals:
+                                files_per_batch: int | None = None,
+        state_partitions: int | None = None, **trigger) -> RunningTotals:
     """Running per-phone totals where a line text seen before counts once.
 
     The set of line texts seen so far lives in the state store (RocksDB
@@ -128,17 +148,18 @@ def dedup_traffic_totals_stream(spark: SparkSession, landing: str, out: str, che
     flows = traffic.flow_records(lines, keep=("line",)).dropDuplicates(["line"])
     totals = traffic.flow_totals(flows)
     job = RunningTotals(out, ["phone"], TOTALS_SCHEMA)
-    _wait(job.start(totals, lines, _flow_quarantine, checkpoint, **trigger), trigger)
+    _wait(job.start(totals, lines, _flow_quarantine, checkpoint, state_partitions, **trigger), trigger)
     return job
 
 
 def word_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                      files_per_batch: int | None = None, **trigger) -> RunningTotals:
+                      files_per_batch: int | None = None,
+        state_partitions: int | None = None, **trigger) -> RunningTotals:
     """Running word counts over arriving text files."""
     lines = line_stream(spark, landing, LINES_SCHEMA, files_per_batch)
     counts = words.count_words(lines)
     job = RunningTotals(out, ["word"], WORDS_SCHEMA)
-    _wait(job.start(counts, lines, _no_quarantine, checkpoint, **trigger), trigger)
+    _wait(job.start(counts, lines, _no_quarantine, checkpoint, state_partitions, **trigger), trigger)
     return job
 
 
@@ -212,7 +233,7 @@ def lookup_join_stream(spark: SparkSession, landing: str, product_lines: DataFra
 
 def hourly_traffic_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           lateness: str = "3 hours", files_per_batch: int | None = None,
-                          available_now: bool = True) -> None:
+                          available_now: bool = True, state_partitions: int | None = None) -> None:
     """Hourly traffic by event time, each hour written once it closes.
 
     The watermark trails the latest event time seen by ``lateness``; an hour
@@ -231,7 +252,7 @@ def hourly_traffic_stream(spark: SparkSession, landing: str, out: str, checkpoin
                          (F.col("up_flow") + F.col("down_flow")).alias("sum_flow"))
     q = _start(rows, "hourly_traffic", checkpoint,
                lambda df, batch_id: write_batch(df, f"{out}/hours", batch_id),
-               available_now=available_now)
+               available_now=available_now, state_partitions=state_partitions)
     if available_now:
         q.awaitTermination()
 
