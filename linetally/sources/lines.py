@@ -42,12 +42,12 @@ def scan_text_offsets(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as a line table with byte offsets.
 
     Uses Hadoop's line reader, the one source that reports where each line
-    starts; the text DataFrame source does not.  Returns ``src_file``,
-    ``offset`` and ``line``.  Rows pass through Python once, so prefer
-    Parquet line tables for large inputs.
+    starts (the text DataFrame source does not), and keeps its splitting of
+    large files.  Returns ``src_file``, ``offset`` and ``line``.  Rows pass
+    through Python once, so prefer Parquet line tables for large inputs.
     """
     sc = spark.sparkContext
-    frames = []
+    rdds = []
     for file_path in _list_files(spark, path):
         rdd = sc.newAPIHadoopFile(
             file_path,
@@ -55,14 +55,11 @@ def scan_text_offsets(spark: SparkSession, path: str) -> DataFrame:
             "org.apache.hadoop.io.LongWritable",
             "org.apache.hadoop.io.Text",
         )
-        frames.append(spark.createDataFrame(rdd, "offset bigint, line string")
-                      .withColumn("src_file", F.lit(file_path)))
-    if not frames:
-        return spark.createDataFrame([], "src_file string, offset bigint, line string")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.select("src_file", "offset", "line")
+        rdds.append(rdd.map(lambda kv, p=file_path: (p, kv[0], kv[1])))
+    schema = "src_file string, offset bigint, line string"
+    if not rdds:
+        return spark.createDataFrame([], schema)
+    return spark.createDataFrame(sc.union(rdds), schema)
 
 
 def _list_files(spark: SparkSession, path: str) -> list[str]:
