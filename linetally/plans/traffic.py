@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import split_fields, strict_long
+from linetally.functions import split_fields
 from linetally.operators import ordering, sketches, traffic
 from linetally.plans.sql_fragments import FLOWS, PHONE_TOTALS_SELECT, PROVINCE_FLOWS, TOTALS, long
 from linetally.sinks import check_output_path, tsv_line, write_by_bucket, write_tsv
