@@ -58,7 +58,10 @@ def run_traffic_totals_job(log_lines: DataFrame, out_path: str, quarantine_path:
 def rank_totals_lines(totals_lines: DataFrame) -> DataFrame:
     """Valid totals lines with a recomputed ``sum_flow`` and their ``position``."""
     parsed = traffic.parse_totals_lines(totals_lines).where(F.col("reason").isNull())
-    ranked = ordering.global_position(parsed.select(*TOTALS_COLUMNS), rank_order())
+    # The line's identity ends the order, so equal rows still have distinct sort keys
+    # and the range sort can split a large run of them.
+    order = rank_order() + [F.col("src_file").asc(), F.col("line_no").asc()]
+    ranked = ordering.global_position(parsed.select(*TOTALS_COLUMNS, "src_file", "line_no"), order)
     return ranked.select("position", *TOTALS_COLUMNS)
 
 

@@ -64,3 +64,16 @@ def test_watermark_drops_lines_for_closed_hours(spark, scratch):
     rows = {r.hour_start.hour: r.lines
             for r in jobs.read_output(spark, f"{out}/hours", jobs.HOURLY_SCHEMA).collect()}
     assert rows[0] == 2 and rows[1] == 1 and rows[5] == 1
+
+
+def test_changelog_snapshot_keeps_current_rows(spark, scratch):
+    from linetally.streaming.sinks import ChangelogTable
+    table = ChangelogTable(f"{scratch}/t", ["k"], "k string, v bigint")
+    table.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v bigint"), 0)
+    table.write(spark.createDataFrame([("a", 2)], "k string, v bigint"), 1)
+    assert table.snapshot(spark) == 1
+    table.write(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v bigint"), 2)
+    assert sorted(table.current(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    assert table.snapshot(spark) == 2
+    assert table.snapshot(spark) == 2
+    assert sorted(table.current(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
