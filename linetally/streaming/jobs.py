@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators import orders, traffic, words
 from linetally.operators.broadcast import broadcast_if_bounded
+from linetally.session import checkpoint_root
 from linetally.streaming.sinks import ChangelogTable, read_batches, write_batch
 
 LOG_SCHEMA = "src_file string, line_no bigint, arrived timestamp, line string"
@@ -211,10 +212,14 @@ def lookup_join_stream(spark: SparkSession, landing: str, product_lines: DataFra
                        available_now: bool = True) -> None:
     """Order lines with product names appended, against a static catalogue.
 
-    The catalogue is broadcast after its size is checked, so order lines are
-    never shuffled; each batch's output is written exactly once.
+    The catalogue is deduplicated once, stored in the shared checkpoint
+    folder, and broadcast after its size is checked, so order lines are
+    never shuffled and no micro-batch rebuilds it; each batch's output is
+    written exactly once.
     """
-    catalogue, _ = broadcast_if_bounded(orders.lookup_catalogue(product_lines), probe=product_lines)
+    checkpoint_root(spark)
+    built = orders.lookup_catalogue(product_lines).checkpoint(eager=True)
+    catalogue, _ = broadcast_if_bounded(built)
     lines = line_stream(spark, landing, LINES_SCHEMA, files_per_batch)
     parsed = orders.parse_order_tsv(lines)
 
