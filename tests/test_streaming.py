@@ -77,3 +77,33 @@ def test_changelog_snapshot_keeps_current_rows(spark, scratch):
     assert table.snapshot(spark) == 2
     assert table.snapshot(spark) == 2
     assert sorted(table.current(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_order_ingest_stream_reports_other_files(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    rows = [("shop/order-1.csv", 1, "1001,20260301,P1,2"), ("shop/order-1.csv", 2, "A1,20260301,P1,2"),
+            ("shop/Order-2.csv", 1, "1002,20260301,P1,2")]
+    _land(line_table(spark, rows), landing)
+    jobs.order_ingest_stream(spark, landing, out, ckpt)
+    _land(line_table(spark, [("shop/order-3.csv", 1, "1003,20260302,P2,1")]), landing)
+    jobs.order_ingest_stream(spark, landing, out, ckpt)
+    got = sorted((r.src_file, r.order_id) for r in
+                 jobs.read_output(spark, f"{out}/orders", jobs.ORDERS_SCHEMA).collect())
+    assert got == [("shop/order-1.csv", 1001), ("shop/order-3.csv", 1003)]
+    bad = jobs.read_output(spark, f"{out}/quarantine", jobs.QUARANTINE_SCHEMA).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(2, "bad_order_id")]
+    other = jobs.read_output(spark, f"{out}/other_files", "src_file string, lines bigint").collect()
+    assert [(r.src_file, r.lines) for r in other] == [("shop/Order-2.csv", 1)]
+
+
+def test_lookup_join_stream_appends_names(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    products = line_table(spark, [("pdts.txt", 1, "pd001,apple"), ("pdts.txt", 2, "pd002,banana")])
+    _land(line_table(spark, [("o1.tsv", 1, "1001\tpd001\t3"), ("o1.tsv", 2, "1002")]), landing)
+    jobs.lookup_join_stream(spark, landing, products, out, ckpt)
+    _land(line_table(spark, [("o2.tsv", 1, "1003\tpd009\t1")]), landing)
+    jobs.lookup_join_stream(spark, landing, products, out, ckpt)
+    joined = sorted(r.out_line for r in jobs.read_output(spark, f"{out}/joined", jobs.JOINED_SCHEMA).collect())
+    assert joined == ["1001\tpd001\t3\tapple", "1003\tpd009\t1\tnull"]
+    bad = jobs.read_output(spark, f"{out}/quarantine", jobs.QUARANTINE_SCHEMA).collect()
+    assert [(r.src_file, r.reason) for r in bad] == [("o1.tsv", "too_few_fields")]
