@@ -2,71 +2,37 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.session import checkpoint_root
-
-
-def _summarize(words: pd.Series, counters: pd.Series, capacity: int) -> pd.Series:
-    merged = counters.add(words.value_counts(dropna=True), fill_value=0)
-    return _prune(merged, capacity)
-
 
-def _prune(counters: pd.Series, capacity: int) -> pd.Series:
-    if len(counters) <= capacity:
-        return counters
-    cut = counters.nlargest(capacity + 1).iloc[-1]
-    kept = counters - cut
-    return kept[kept > 0]
 
+def frequent_items(df: DataFrame, col: str, support: float, floor: float | None = None) -> DataFrame:
+    """Items whose count reaches ``support`` of all rows, with their counts.
 
-def frequent_items(df: DataFrame, col: str, support: float, error: float | None = None) -> DataFrame:
-    """Items whose count may reach ``support`` of all rows, with estimated counts.
+    Pass one keeps a bounded frequent-items summary per task (at most
+    ``1 / floor`` counters, merged across tasks), which contains every item
+    above ``floor`` of all rows plus possibly some below it.  Pass two counts
+    just those candidates exactly: the candidate list, bounded by the same
+    ``1 / floor``, is broadcast, and all other rows are counted together
+    under a null key, which gives the total in the same aggregate.  Items
+    with at least ``support * N`` rows are returned; ``floor`` defaults to
+    ``support / 2``.
 
-    Misra-Gries summaries with ``k = ceil(1 / error) - 1`` counters (error
-    defaults to ``support / 4``): each task keeps at most ``k`` counters
-    while it reads, the summaries are added up by item across tasks (a
-    shuffle of at most ``k`` rows per task), and the merged summary is cut
-    back to ``k`` counters.  Every estimate undercounts by at most
-    ``error * N``.  Items with an estimate of at least ``(support - error) *
-    N`` are returned, so every item at or above ``support * N`` is reported
-    and none below ``(support - 2 * error) * N`` is.
-
-    Returns ``item``, ``est_cnt`` and ``total`` (``N``, exact).
+    Returns ``item``, ``est_cnt`` (the exact count) and ``total`` (``N``).
     """
-    error = error if error is not None else support / 4
-    capacity = max(1, math.ceil(1 / error) - 1)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col]
-            total += len(values)
-            counters = _summarize(values, counters, capacity)
-        out = pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "cnt": [total]})], ignore_index=True)
-
-    checkpoint_root(df.sparkSession)
-    partial = df.select(col).mapInPandas(summarize, "item string, cnt bigint")
-    # At most k rows per task; stored once so the steps below do not re-read the input.
-    merged = partial.groupBy("item").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
-    total = merged.where(F.col("item").isNull()).agg(F.sum("cnt")).scalar()
-    items = merged.where(F.col("item").isNotNull())
-    # The (k+1)-th largest merged counter is subtracted from every counter.
-    cut = (items.orderBy(F.col("cnt").desc()).limit(capacity + 1)
-           .agg(F.when(F.count(F.lit(1)) > capacity, F.min("cnt")).otherwise(F.lit(0)))
-           .scalar())
-    return (items.withColumn("est_cnt", (F.col("cnt") - cut).cast("bigint"))
+    floor = floor if floor is not None else support / 2
+    candidates = (df.freqItems([col], floor)
+                  .select(F.explode(f"{col}_freqItems").alias("_item"))
+                  .where(F.col("_item").isNotNull()).distinct())
+    marked = df.select(F.col(col).alias("_value")).join(
+        F.broadcast(candidates), F.col("_value") == F.col("_item"), "left")
+    counted = marked.groupBy("_item").agg(F.count(F.lit(1)).alias("_cnt"))
+    total = counted.agg(F.sum("_cnt")).scalar()
+    return (counted.where(F.col("_item").isNotNull())
             .withColumn("total", total.cast("bigint"))
-            .where(F.col("est_cnt") >= (F.lit(support - error) * F.col("total")))
-            .where(F.col("est_cnt") > 0)
-            .select("item", "est_cnt", "total"))
+            .where(F.col("_cnt") >= F.lit(support) * F.col("total"))
+            .select(F.col("_item").alias("item"), F.col("_cnt").alias("est_cnt"), "total"))
 
 
 def approx_distinct(df: DataFrame, col: str, group: list[str] | None = None,

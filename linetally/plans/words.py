@@ -127,10 +127,10 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str, support: float = 0.001,
-                     error: float = 0.00025) -> DataFrame:
-    """Frequent words with estimated counts from bounded-memory summaries."""
+                     floor: float = 0.0005) -> DataFrame:
+    """Frequent words, found with bounded-memory summaries and then counted."""
     tokens = words.tokenize(_text_lines(spark, folder))
-    found = sketches.frequent_items(tokens, "word", support, error)
+    found = sketches.frequent_items(tokens, "word", support, floor)
     return found.select(F.col("item").alias("word"), "est_cnt")
 
 

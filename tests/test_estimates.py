@@ -22,19 +22,14 @@ def test_frequent_words_bounds(spark, data_dir):
         assert abs(est - exact[word]) <= 0.0005 * total
 
 
-def test_frequent_words_with_small_summaries(spark, data_dir):
-    # Few counters force many prunes; the bounds must still hold.
+def test_frequent_items_on_built_rows(spark):
+    # Made-up items: one hot item, a few warm ones, many cold ones, repeated keys.
     from linetally.operators.sketches import frequent_items
-    lines = spark.read.parquet(f"{data_dir}/sf0.01/text_files.parquet").repartition(6)
-    tokens = words.tokenize(lines)
-    exact = {r.word: r.cnt for r in words.count_words(lines).collect()}
-    total = sum(exact.values())
-    got = {r.item: r.est_cnt for r in frequent_items(tokens, "word", 0.02, 0.005).collect()}
-    for word, cnt in exact.items():
-        if cnt >= 0.02 * total:
-            assert word in got
-        if word in got:
-            assert exact[word] - 0.005 * total <= got[word] <= exact[word]
+    rows = [("hot",)] * 400 + [(f"warm{i}",) for i in range(5) for _ in range(40)]
+    rows += [(f"cold{i}",) for i in range(400)] + [("",)] * 30
+    df = spark.createDataFrame(rows, "w string").repartition(4)
+    got = {r.item: (r.est_cnt, r.total) for r in frequent_items(df, "w", 0.03).collect()}
+    assert got == {"hot": (400, 1030), **{f"warm{i}": (40, 1030) for i in range(5)}}
 
 
 def test_distinct_estimates_within_five_percent(spark, data_dir):
