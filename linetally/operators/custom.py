@@ -120,21 +120,32 @@ def combine_groups(df: DataFrame, keys: list[str],
     ``combine`` folds a frame of many keys into one row per key (same
     schema); it must be associative and commutative.  It runs inside each
     task before the shuffle, then again after the rows are hash-partitioned
-    on ``keys``, over every batch a task receives.  ``finish`` turns the fully
-    combined frame into output rows.  Both steps see whole batches, so Python
-    runs once per batch, not once per key.
+    on ``keys`` and sorted by them, so each batch's keys are complete except
+    the last, which is carried into the next batch; memory holds one batch.
+    ``finish`` turns combined rows into output rows.  Both steps see whole
+    batches, so Python runs once per batch, not once per key.
     """
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     partial = _combine_in_tasks(df, combine, combine_max_rows)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
+        # Rows arrive sorted by key: every key but the batch's last is complete.
+        carry = None
         for batch in batches:
-            acc = combine(batch if acc is None else pd.concat([acc, batch], ignore_index=True))
-        if acc is not None and len(acc):
-            yield finish(acc)
-
-    return _spread(partial, keys).mapInPandas(final, out_schema)
+            rows = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if rows.empty:
+                continue
+            key_rows = rows[keys]
+            last = key_rows.iloc[-1]
+            is_last = (key_rows.eq(last) | (key_rows.isna() & last.isna())).all(axis=1)
+            done = rows[~is_last]
+            if len(done):
+                yield finish(combine(done))
+            carry = combine(rows[is_last])
+        if carry is not None and len(carry):
+            yield finish(carry)
+
+    return _spread(partial, keys).sortWithinPartitions(*keys).mapInPandas(final, out_schema)
 
 
 def route_by_expression(df: DataFrame, rule: Column, n: int, name: str = "partition_id") -> DataFrame:

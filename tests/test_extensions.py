@@ -76,3 +76,18 @@ def test_struct_key_value(spark):
     df = spark.createDataFrame([(1, "x", 2)], "a int, b string, c long")
     row = custom.struct_key_value(df, ["a", "b"], ["c"]).first()
     assert (row.key.a, row.key.b, row.value.c) == (1, "x", 2)
+
+
+def test_combine_groups_carries_keys_across_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [(f"k{i % 13}", 1) for i in range(500)] + [("hot", 1)] * 300
+        df = spark.createDataFrame(rows, "word string, cnt bigint").repartition(3)
+        got = custom.combine_groups(df, ["word"], extensions._combine_counts, extensions._finish_counts,
+                                    "word string, cnt bigint", combine_max_rows=5)
+        expected = {f"k{i}": len([j for j in range(500) if j % 13 == i]) for i in range(13)}
+        expected["hot"] = 300
+        assert {r.word: r.cnt for r in got.collect()} == expected
+        assert got.count() == 14
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
