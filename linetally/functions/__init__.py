@@ -4,6 +4,8 @@ built-in Spark expressions, so they stay inside whole-stage code generation."""
 
 from linetally.functions.fields import (
     DECIMAL_PATTERN,
+    checked_add,
+    checked_sum,
     INTEGER_PATTERN,
     field,
     field_from_end,
@@ -18,7 +20,7 @@ from linetally.functions.hashing import hash_shard, text_hash
 from linetally.functions.province import PROVINCE_PREFIXES, province_id
 
 __all__ = [
-    "DECIMAL_PATTERN", "INTEGER_PATTERN", "PROVINCE_PREFIXES", "field", "field_from_end",
+    "DECIMAL_PATTERN", "INTEGER_PATTERN", "checked_add", "checked_sum", "PROVINCE_PREFIXES", "field", "field_from_end",
     "hash_shard", "parse_delimited", "province_id", "split_fields", "strict_float", "strict_int", "strict_long",
     "text_hash", "utf8_length",
 ]

@@ -78,3 +78,19 @@ def parse_delimited(df: DataFrame, line_col: str, sep: str, build) -> DataFrame:
     derived = build(F.col("_fields"))
     record = F.struct(*[expr.alias(name) for name, expr in derived.items()])
     return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(record)))
+
+
+def checked_sum(c) -> Column:
+    """Sum of a 64-bit column that fails on overflow whatever the ANSI setting."""
+    c = _col(c)
+    total = F.try_sum(c)
+    return F.when(total.isNull() & (F.count(c) > 0),
+                  F.raise_error(F.lit("64-bit sum overflow"))).otherwise(total).cast("bigint")
+
+
+def checked_add(a, b) -> Column:
+    """``a + b`` for 64-bit columns that fails on overflow whatever the ANSI setting."""
+    a, b = _col(a), _col(b)
+    total = F.try_add(a, b)
+    return F.when(total.isNull() & a.isNotNull() & b.isNotNull(),
+                  F.raise_error(F.lit("64-bit addition overflow"))).otherwise(total).cast("bigint")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions import field, field_from_end, parse_delimited, strict_long
+from linetally.functions import checked_add, checked_sum, field, field_from_end, parse_delimited, strict_long
 from linetally.functions.province import has_province_prefix, province_id
 
 FIELD_SEPARATOR = "\t"
@@ -65,7 +65,7 @@ def flow_quarantine(lines: DataFrame, line_col: str = "line",
 
 def with_sum_flow(df: DataFrame) -> DataFrame:
     """Add ``sum_flow = up_flow + down_flow`` (an overflow is an error)."""
-    return df.withColumn("sum_flow", F.col("up_flow") + F.col("down_flow"))
+    return df.withColumn("sum_flow", checked_add("up_flow", "down_flow"))
 
 
 def flow_totals(flows: DataFrame, keys: tuple[str, ...] = ("phone",)) -> DataFrame:
@@ -73,11 +73,11 @@ def flow_totals(flows: DataFrame, keys: tuple[str, ...] = ("phone",)) -> DataFra
 
     Sums are partial-aggregated inside each task before the shuffle, so a
     phone that carries a large share of all lines costs one row per task.
-    Under ANSI mode a sum outside 64 bits fails the job.
+    A sum outside 64 bits fails the job, whatever the ANSI setting.
     """
     totals = flows.groupBy(*keys).agg(
-        F.sum("up_flow").cast("bigint").alias("up_flow"),
-        F.sum("down_flow").cast("bigint").alias("down_flow"),
+        checked_sum("up_flow").alias("up_flow"),
+        checked_sum("down_flow").alias("down_flow"),
     )
     return with_sum_flow(totals)
 

@@ -84,3 +84,18 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert str(shifted.select(traffic.utc_date("t").alias("d")).first().d) == "2026-03-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_overflowing_totals_fail_in_either_ansi_mode(spark):
+    import pytest
+    big = "9223372036854775000"
+    lines = _log(spark, [f"1\t13600000001\t{big}\t1\t200", f"2\t13600000001\t{big}\t1\t200"])
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="overflow"):
+                traffic.phone_totals(lines).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
+    ok = traffic.phone_totals(_log(spark, [f"1\t13600000001\t{big}\t1\t200"])).first()
+    assert ok.sum_flow == 9223372036854775001
