@@ -30,7 +30,7 @@ def test_totals_aggregate_partially_before_the_shuffle(spark, data_dir):
     from linetally.operators import traffic as ops
     log = spark.read.parquet(f"{data_dir}/sf0.001/traffic_log.parquet")
     plan = ops.phone_totals(log)._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("partial_sum") > plan.index("Exchange hashpartitioning")
+    assert re.search(r"partial_(try_)?sum", plan).start() > plan.index("Exchange hashpartitioning")
 
 
 def test_parse_reads_only_the_line_column(spark, data_dir):
