@@ -118,6 +118,35 @@ def run_traffic_by_province_job(log_lines: DataFrame, out_path: str, quarantine_
                        F.get(f, 3).cast("bigint").alias("sum_flow"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    # With a schema given, an existing but empty output still resolves; a missing path fails.
+    try:
+        spark.read.schema("probe int").parquet(path)
+        return True
+    except Exception:  # the path does not exist
+        return False
+
+
+def _write_replacing_partitions(df: DataFrame, path: str) -> None:
+    """Write partitioned by arrival date and source, replacing only those partitions.
+
+    The first write goes straight to ``path``; later writes overwrite just the
+    partitions they carry rows for (dynamic partition overwrite), which
+    stages files and renames partition folders, so it is used only then.
+    """
+    spark = df.sparkSession
+    writer = df.write.partitionBy("arrived_date", "source")
+    if not _exists(spark, path):
+        writer.mode("errorifexists").parquet(path)
+        return
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        writer.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def run_traffic_log_ingest(log_lines: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
     """Typed flow records partitioned by arrival date and source file.
 
@@ -132,15 +161,8 @@ def run_traffic_log_ingest(log_lines: DataFrame, out_path: str, quarantine_path:
                .withColumn("arrived_date", utc_date))
     bad = (parsed.where(F.col("reason").isNotNull())
            .select("src_file", "line_no", "line", "reason", utc_date.alias("arrived_date")))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (records.withColumn("source", F.col("src_file"))
-         .write.mode("overwrite").partitionBy("arrived_date", "source").parquet(out_path))
-        (bad.withColumn("source", F.col("src_file"))
-         .write.mode("overwrite").partitionBy("arrived_date", "source").parquet(quarantine_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _write_replacing_partitions(records.withColumn("source", F.col("src_file")), out_path)
+    _write_replacing_partitions(bad.withColumn("source", F.col("src_file")), quarantine_path)
     return (spark.read.schema(
         "src_file string, line_no bigint, arrived timestamp, event_ms bigint, phone string, "
         "up_flow bigint, down_flow bigint, arrived_date date, source string").parquet(out_path)

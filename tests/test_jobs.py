@@ -104,3 +104,13 @@ def test_traffic_ingest_replaces_rerun_files(spark, scratch):
     assert sorted((r.src_file, r.line_no) for r in again.collect()) == [("a.log", 1), ("b.log", 1)]
     q = spark.read.parquet(f"{scratch}/q").collect()
     assert [(r.src_file, r.reason) for r in q] == [("a.log", "too_few_fields")]
+
+
+def test_ingest_rerun_when_first_run_had_no_bad_lines(spark, scratch):
+    import datetime as dt
+    t = dt.datetime(2026, 3, 1, 1, 0)
+    good = line_table(spark, [("a.log", 1, t, FLOW_LINES[0])], with_arrived=True)
+    out, q = f"{scratch}/records", f"{scratch}/q"
+    traffic_plans.run_traffic_log_ingest(good, out, q)
+    again = traffic_plans.run_traffic_log_ingest(good, out, q)
+    assert again.count() == 1
