@@ -28,14 +28,17 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str, valid_utf8: bool = True) -> DataFrame:
     """One row per line of the text files under ``path``: ``src_file``, ``line``.
 
     Lines split on LF, CR or CRLF; empty lines are kept.  Files whose name
-    starts with ``_`` or ``.`` are skipped, as Hadoop-style readers do.
+    starts with ``_`` or ``.`` are skipped, as Hadoop-style readers do.  With
+    ``valid_utf8`` (the default) byte sequences that are not UTF-8 become
+    U+FFFD, so every later string function sees valid text.
     """
+    value = F.make_valid_utf8("value") if valid_utf8 else F.col("value")
     return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("src_file"), F.col("value").alias("line")))
+            .select(F.col("_metadata.file_path").alias("src_file"), value.alias("line")))
 
 
 def scan_text_offsets(spark: SparkSession, path: str) -> DataFrame:

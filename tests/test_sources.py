@@ -54,3 +54,10 @@ def test_file_name_filter_prunes_raw_files(spark, scratch):
                    .where(F.col("_metadata.file_name").startswith("order")))
     assert [r.value for r in orders_only.collect()] == ["1001,20150710,P0001,2"]
     assert scan_text_lines(spark, f"{scratch}/mixed").count() == 2
+
+
+def test_invalid_utf8_becomes_replacement_characters(spark, scratch):
+    # Made-up bytes: a lone continuation byte inside a word.
+    _write(f"{scratch}/bad/a.txt", b"ok caf\x80e\n")
+    lines = [r.line for r in scan_text_lines(spark, f"{scratch}/bad").collect()]
+    assert lines == ["ok caf\ufffde"]
