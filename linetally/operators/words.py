@@ -67,17 +67,30 @@ def word_file_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def text_file_stats(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Per file: lines, empty lines, tokens, distinct words and UTF-8 bytes."""
+    """Per file: lines, empty lines, tokens, distinct words and UTF-8 bytes.
+
+    One pass over the text: each line explodes into its tokens plus one null
+    element that carries the line's own figures.  The first aggregate, per
+    (file, token), counts the tokens and sums the line figures under the
+    null key; the second, per file, counts the distinct tokens and picks up
+    those sums.  Both aggregates combine inside each task before shuffling.
+    """
     line = F.col(line_col)
-    per_line = (lines.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(line == "", 1)).alias("empty_lines"),
-        F.sum(F.size(tokens_of(line_col))).cast("bigint").alias("tokens"),
-        F.sum(utf8_length(line)).cast("bigint").alias("bytes"),
-    ))
-    distinct_words = (word_count_by_file(lines, line_col)
-                      .groupBy("src_file").agg(F.count(F.lit(1)).alias("distinct_words")))
-    return (per_line.join(distinct_words, "src_file", "left")
-            .select("src_file", "lines", "empty_lines", "tokens",
-                    F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
-                    "bytes"))
+    split_once = lines.select("src_file", tokens_of(line_col).alias("_t"),
+                              utf8_length(line).alias("_bytes"), (line == "").cast("int").alias("_empty"))
+    per_line = split_once.select(
+        "src_file",
+        F.explode(F.concat("_t", F.array(F.lit(None).cast("string")))).alias("word"),
+        F.size("_t").alias("_tokens"), "_bytes", "_empty")
+    marker = F.col("word").isNull()
+    per_word = per_line.groupBy("src_file", "word").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.when(marker, F.col("_tokens"))).alias("_tokens"),
+        F.sum(F.when(marker, F.col("_bytes"))).alias("_bytes"),
+        F.sum(F.when(marker, F.col("_empty"))).alias("_empty"))
+    return per_word.groupBy("src_file").agg(
+        F.sum(F.when(marker, F.col("_rows"))).cast("bigint").alias("lines"),
+        F.sum("_empty").cast("bigint").alias("empty_lines"),
+        F.sum("_tokens").cast("bigint").alias("tokens"),
+        F.count("word").alias("distinct_words"),
+        F.sum("_bytes").cast("bigint").alias("bytes"))
