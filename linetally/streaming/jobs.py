@@ -80,6 +80,7 @@ class RunningTotals:
     def __init__(self, out: str, keys: list[str], schema: str):
         self.table = ChangelogTable(f"{out}/table", keys, schema)
         self.out = out
+        self.queries: list[StreamingQuery] = []
 
     def start(self, aggregated: DataFrame, lines: DataFrame, quarantine_rows, checkpoint: str,
               state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
@@ -87,7 +88,13 @@ class RunningTotals:
                       self.table.write, mode="update", state_partitions=state_partitions, **trigger)
         side = start_quarantine(lines, quarantine_rows, f"{self.out}/quarantine",
                                 f"{checkpoint}/quarantine", **trigger)
-        return [main, side]
+        self.queries = [main, side]
+        return self.queries
+
+    def stop(self) -> None:
+        """Stop the running queries (continuous triggers)."""
+        for q in self.queries:
+            q.stop()
 
     def current(self, spark: SparkSession) -> DataFrame:
         return self.table.current(spark)
@@ -165,7 +172,7 @@ def word_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
 
 
 def traffic_ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          files_per_batch: int | None = None, available_now: bool = True) -> None:
+                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Typed flow records and quarantined lines, each line written exactly once."""
     lines = line_stream(spark, landing, LOG_SCHEMA, files_per_batch)
     parsed = traffic.parse_flow_lines(lines)
@@ -182,10 +189,11 @@ def traffic_ingest_stream(spark: SparkSession, landing: str, out: str, checkpoin
     q = _start(parsed, "traffic_ingest", checkpoint, sink, available_now=available_now)
     if available_now:
         q.awaitTermination()
+    return q
 
 
 def order_ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        files_per_batch: int | None = None, available_now: bool = True) -> None:
+                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Typed orders, quarantined lines, and a report of files not named as orders."""
     lines = line_stream(spark, landing, LINES_SCHEMA, files_per_batch)
     named = lines.withColumn("_is_order", orders.is_order_file("src_file"))
@@ -205,11 +213,12 @@ def order_ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     q = _start(named, "order_ingest", checkpoint, sink, available_now=available_now)
     if available_now:
         q.awaitTermination()
+    return q
 
 
 def lookup_join_stream(spark: SparkSession, landing: str, product_lines: DataFrame, out: str,
                        checkpoint: str, files_per_batch: int | None = None,
-                       available_now: bool = True) -> None:
+                       available_now: bool = True) -> StreamingQuery:
     """Order lines with product names appended, against a static catalogue.
 
     The catalogue is deduplicated once, stored in the shared checkpoint
@@ -234,11 +243,12 @@ def lookup_join_stream(spark: SparkSession, landing: str, product_lines: DataFra
     q = _start(parsed, "lookup_join", checkpoint, sink, available_now=available_now)
     if available_now:
         q.awaitTermination()
+    return q
 
 
 def hourly_traffic_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           lateness: str = "3 hours", files_per_batch: int | None = None,
-                          available_now: bool = True, state_partitions: int | None = None) -> None:
+                          available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Hourly traffic by event time, each hour written once it closes.
 
     The watermark trails the latest event time seen by ``lateness``; an hour
@@ -260,6 +270,7 @@ def hourly_traffic_stream(spark: SparkSession, landing: str, out: str, checkpoin
                available_now=available_now, state_partitions=state_partitions)
     if available_now:
         q.awaitTermination()
+    return q
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

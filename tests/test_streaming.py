@@ -107,3 +107,14 @@ def test_lookup_join_stream_appends_names(spark, scratch):
     assert joined == ["1001\tpd001\t3\tapple", "1003\tpd009\t1\tnull"]
     bad = jobs.read_output(spark, f"{out}/quarantine", jobs.QUARANTINE_SCHEMA).collect()
     assert [(r.src_file, r.reason) for r in bad] == [("o1.tsv", "too_few_fields")]
+
+
+def test_continuous_trigger_can_be_stopped(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(_log_rows(spark, "a.log", FLOW_LINES, 1), landing)
+    q = jobs.traffic_ingest_stream(spark, landing, out, ckpt, available_now=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert jobs.read_output(spark, f"{out}/records", jobs.RECORDS_SCHEMA).count() == len(FLOW_LINES)
