@@ -11,12 +11,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
+                           minimum: int = 8, maximum: int = 200_000) -> int:
+    """A shuffle partition count that keeps each partition near ``target_bytes``.
+
+    Shuffles here carry at most the scanned bytes (most carry far less after
+    partial aggregation), so sizing by the input keeps every partition small
+    enough to sort and aggregate in memory; adaptive execution merges the
+    partitions that come out smaller.
+    """
+    return max(minimum, min(maximum, -(-input_bytes // target_bytes)))
+
+
 def build_session(master: str = "local[*]", app_name: str = "linetally",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE re-plans joins and coalesces partitions at run time; ANSI mode makes
     integer overflow an error instead of a wrapped value; timestamps are UTC.
+    For large inputs pass ``shuffle_partitions=shuffle_partitions_for(bytes)``.
     """
     builder = (
         SparkSession.builder.master(master)

@@ -76,3 +76,10 @@ def test_province_rule(spark):
     df = spark.createDataFrame([(p,) for p in phones], "phone string")
     assert [r.p for r in df.select(province_id("phone").alias("p")).collect()] == [0, 1, 2, 3, 4, 4, 4, 4]
     assert df.select(F.col("phone")).count() == len(phones)
+
+
+def test_shuffle_partitions_for_sizes():
+    from linetally.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(10 << 30) == 40
+    assert shuffle_partitions_for(100 << 40) == 200_000
