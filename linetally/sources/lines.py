@@ -11,6 +11,7 @@ without line numbers, which is all a word count needs.
 from __future__ import annotations
 
 import contextlib
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,35 +42,44 @@ def scan_text_lines(spark: SparkSession, path: str, valid_utf8: bool = True) ->
             .select(F.col("_metadata.file_path").alias("src_file"), value.alias("line")))
 
 
-def scan_text_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text files as a line table with byte offsets.
+_LINE_BREAK = re.compile(rb"\r\n|\r|\n")
+_BOM = b"\xef\xbb\xbf"
 
-    Uses Hadoop's line reader, the one source that reports where each line
-    starts (the text DataFrame source does not), and keeps its splitting of
-    large files.  Returns ``src_file``, ``offset`` and ``line``.  Rows pass
-    through Python once, so prefer Parquet line tables for large inputs.
+
+def lines_with_offsets(path: str, data: bytes):
+    """``(path, offset, line)`` for each line of one file's bytes.
+
+    Lines end at LF, CR or CRLF; a last line without a break counts, a final
+    break adds no empty line.  A UTF-8 byte-order mark before the first line
+    is not part of it, but offsets count from the file's first byte.  Bytes
+    that are not UTF-8 become U+FFFD.
+    """
+    pos = 0
+    for match in _LINE_BREAK.finditer(data):
+        yield path, pos, _text(data, pos, match.start())
+        pos = match.end()
+    if pos < len(data):
+        yield path, pos, _text(data, pos, len(data))
+
+
+def _text(data: bytes, start: int, end: int) -> str:
+    if start == 0 and data.startswith(_BOM):
+        start = len(_BOM)
+    return data[start:end].decode("utf-8", errors="replace")
+
+
+def scan_text_offsets(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Raw text files as a line table with byte offsets: ``src_file``, ``offset``, ``line``.
+
+    The text DataFrame source does not report where a line starts, so files
+    are read whole (Spark lists them, skipping hidden ones, and packs them
+    into partitions) and split into lines in the task.  Each file must fit
+    in a task's memory; lines pass through Python once.
     """
     sc = spark.sparkContext
-    rdds = []
-    for file_path in _list_files(spark, path):
-        rdd = sc.newAPIHadoopFile(
-            file_path,
-            "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-            "org.apache.hadoop.io.LongWritable",
-            "org.apache.hadoop.io.Text",
-        )
-        rdds.append(rdd.map(lambda kv, p=file_path: (p, kv[0], kv[1])))
-    schema = "src_file string, offset bigint, line string"
-    if not rdds:
-        return spark.createDataFrame([], schema)
-    return spark.createDataFrame(sc.union(rdds), schema)
-
-
-def _list_files(spark: SparkSession, path: str) -> list[str]:
-    # The text source lists files with the same hidden-file rules the jobs use.
-    rows = (spark.read.text(path).select(F.col("_metadata.file_path").alias("p"))
-            .distinct().orderBy("p").collect())
-    return [r.p for r in rows]
+    files = sc.binaryFiles(path, min_partitions or sc.defaultParallelism)
+    rows = files.flatMap(lambda record: lines_with_offsets(record[0], record[1]))
+    return spark.createDataFrame(rows, "src_file string, offset bigint, line string")
 
 
 @contextlib.contextmanager
