@@ -61,3 +61,18 @@ def test_invalid_utf8_becomes_replacement_characters(spark, scratch):
     _write(f"{scratch}/bad/a.txt", b"ok caf\x80e\n")
     lines = [r.line for r in scan_text_lines(spark, f"{scratch}/bad").collect()]
     assert lines == ["ok caf\ufffde"]
+
+
+def test_lines_with_offsets_edge_cases():
+    from linetally.sources.lines import lines_with_offsets
+
+    def split(data):
+        return [(o, t) for _, o, t in lines_with_offsets("f", data)]
+
+    assert split(b"a\nb") == [(0, "a"), (2, "b")]
+    assert split(b"") == []
+    assert split(b"\n") == [(0, "")]
+    assert split(b"a\r") == [(0, "a")]
+    assert split(b"\xef\xbb\xbf\r\nx") == [(0, ""), (5, "x")]
+    # Made-up bytes that are not UTF-8.
+    assert split(b"\xff\n") == [(0, "�")]
