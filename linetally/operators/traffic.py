@@ -52,9 +52,20 @@ def flow_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
             .select(*keep, "phone", "up_flow", "down_flow", "event_ms"))
 
 
+# Lines this matches are valid: at least three fields once trailing TABs are dropped, with
+# integers of at most 18 digits (always within 64 bits) in fields n-3 and n-2.
+CERTAINLY_VALID = r"(?s)^(?:.*\t)?[+-]?[0-9]{1,18}\t[+-]?[0-9]{1,18}\t[^\t]+\t*\z"
+
+
 def flow_quarantine(lines: DataFrame, line_col: str = "line",
                     require_prefix: bool = False) -> DataFrame:
-    """Invalid lines with ``src_file``, ``line_no``, ``line`` and ``reason``."""
+    """Invalid lines with ``src_file``, ``line_no``, ``line`` and ``reason``.
+
+    One regular expression first sets aside lines that are certainly valid,
+    so only the rest go through the full parse.
+    """
+    if not require_prefix:
+        lines = lines.where(~F.col(line_col).rlike(CERTAINLY_VALID))
     parsed = parse_flow_lines(lines, line_col)
     reason = F.col("reason")
     if require_prefix:

@@ -99,3 +99,22 @@ def test_overflowing_totals_fail_in_either_ansi_mode(spark):
             spark.conf.set("spark.sql.ansi.enabled", "true")
     ok = traffic.phone_totals(_log(spark, [f"1\t13600000001\t{big}\t1\t200"])).first()
     assert ok.sum_flow == 9223372036854775001
+
+
+def test_quarantine_prefilter_keeps_every_bad_line(spark, data_dir):
+    for folder in ("odd", "sf0.01"):
+        log = spark.read.parquet(f"{data_dir}/{folder}/traffic_log.parquet")
+        parsed = traffic.parse_flow_lines(log)
+        full = parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
+        fast = traffic.flow_quarantine(log)
+        assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
+        sure = log.where(F.col("line").rlike(traffic.CERTAINLY_VALID))
+        assert traffic.parse_flow_lines(sure).where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_certainly_valid_pattern_on_edge_lines(spark):
+    lines = ["1\t2\t3", "x\t1\t2\tz\t\t", "\t\t1\t2\t3", "1\t2\t\t", "1\t2", "1\t99999999999999999999\t3",
+             "a\t1\t2\t", ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.m for r in df.select(F.col("line").rlike(traffic.CERTAINLY_VALID).alias("m")).collect()]
+    assert got == [True, True, True, False, False, False, False, False]
