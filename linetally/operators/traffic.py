@@ -159,16 +159,22 @@ def stored_sum_mismatch(parsed_totals: DataFrame) -> Column:
     return stored.isNull() | (stored != F.col("sum_flow"))
 
 
+# Timestamps hold microseconds in 64 bits, so millisecond times beyond this have no timestamp.
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775 - 3_600_000
+
+
 def event_hour(event_ms) -> Column:
-    """The UTC hour an epoch-millisecond time falls in, as a timestamp."""
+    """The UTC hour an epoch-millisecond time falls in, as a timestamp (null out of range)."""
     c = F.col(event_ms) if isinstance(event_ms, str) else event_ms
-    return F.timestamp_millis(c - F.pmod(c, F.lit(3_600_000)))
+    return F.when(c.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS),
+                  F.timestamp_millis(c - F.pmod(c, F.lit(3_600_000))))
 
 
 def event_day(event_ms) -> Column:
-    """The UTC calendar date of an epoch-millisecond time."""
+    """The UTC calendar date of an epoch-millisecond time (null out of timestamp range)."""
     c = F.col(event_ms) if isinstance(event_ms, str) else event_ms
-    return F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int"))
+    return F.when(c.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS),
+                  F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int")))
 
 
 def utc_date(ts) -> Column:

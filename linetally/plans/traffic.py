@@ -229,7 +229,8 @@ def _timed_flows(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -
 
 def hourly_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic per UTC hour of event time, late lines counted in their own hour."""
-    flows = _timed_flows(spark, folder).withColumn("hour_start", traffic.event_hour("event_ms"))
+    flows = (_timed_flows(spark, folder).withColumn("hour_start", traffic.event_hour("event_ms"))
+             .where(F.col("hour_start").isNotNull()))
     per_phone = flows.groupBy("hour_start", "phone").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("up_flow").alias("up_flow"),
         F.sum("down_flow").alias("down_flow"))
@@ -241,7 +242,8 @@ def hourly_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_phone_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    flows = _timed_flows(spark, folder).withColumn("day", traffic.event_day("event_ms"))
+    flows = (_timed_flows(spark, folder).withColumn("day", traffic.event_day("event_ms"))
+             .where(F.col("day").isNotNull()))
     out = flows.groupBy("phone", "day").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("up_flow").cast("bigint").alias("up_flow"),
         F.sum("down_flow").cast("bigint").alias("down_flow"))
@@ -258,7 +260,7 @@ def phone_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 def late_traffic_lines(spark: SparkSession, folder: str, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Valid lines that arrived more than ``late_after_ms`` after their event time."""
     flows = _timed_flows(spark, folder, keep=("src_file", "line_no", "arrived"))
-    lateness = F.unix_millis("arrived") - F.col("event_ms")
+    lateness = F.try_subtract(F.unix_millis("arrived"), F.col("event_ms"))
     return (flows.withColumn("lateness_ms", lateness)
             .where(F.col("lateness_ms") > late_after_ms)
             .select("src_file", "line_no", "phone", "event_ms", "lateness_ms"))

@@ -257,7 +257,8 @@ def hourly_traffic_stream(spark: SparkSession, landing: str, out: str, checkpoin
     emitted by later data, not by the stop.
     """
     lines = line_stream(spark, landing, LOG_SCHEMA, files_per_batch)
-    flows = (traffic.flow_records(lines).where(F.col("event_ms").isNotNull())
+    in_range = F.col("event_ms").between(-traffic.MAX_TIMESTAMP_MS, traffic.MAX_TIMESTAMP_MS)
+    flows = (traffic.flow_records(lines).where(in_range)
              .withColumn("event_time", F.timestamp_millis("event_ms")))
     hourly = (flows.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"))

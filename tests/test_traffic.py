@@ -118,3 +118,14 @@ def test_certainly_valid_pattern_on_edge_lines(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.m for r in df.select(F.col("line").rlike(traffic.CERTAINLY_VALID).alias("m")).collect()]
     assert got == [True, True, True, False, False, False, False, False]
+
+
+def test_event_times_beyond_timestamps_do_not_fail(spark):
+    # Made-up lines with event times far outside any calendar.
+    rows = ["9223372036854775807\t13600000001\t1\t2\t200", "-9223372036854775808\t13600000001\t1\t2\t200",
+            "1772323230025\t13600000001\t1\t2\t200"]
+    flows = traffic.flow_records(_log(spark, rows))
+    got = flows.select(traffic.event_hour("event_ms").alias("h"), traffic.event_day("event_ms").alias("d"))
+    rows_out = got.collect()
+    assert [r.h is None for r in rows_out] == [True, True, False]
+    assert [r.d is None for r in rows_out] == [True, True, False]
