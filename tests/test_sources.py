@@ -76,3 +76,12 @@ def test_lines_with_offsets_edge_cases():
     assert split(b"\xef\xbb\xbf\r\nx") == [(0, ""), (5, "x")]
     # Made-up bytes that are not UTF-8.
     assert split(b"\xff\n") == [(0, "�")]
+
+
+def test_text_offsets_over_nested_folders_with_a_glob(spark, scratch):
+    _write(f"{scratch}/nested/part=a/x.txt", b"one\ntwo\n")
+    _write(f"{scratch}/nested/part=b/y.txt", b"three\n")
+    _write(f"{scratch}/nested/_SUCCESS", b"")
+    rows = scan_text_offsets(spark, f"{scratch}/nested/part=*").collect()
+    got = sorted((r.src_file.rsplit("/", 1)[-1], r.offset, r.line) for r in rows)
+    assert got == [("x.txt", 0, "one"), ("x.txt", 4, "two"), ("y.txt", 0, "three")]
