@@ -172,14 +172,21 @@ def join_broadcast_lookup(order_lines: DataFrame, catalogue: DataFrame,
         "out_line", F.concat(F.col("line"), F.lit("\t"), F.coalesce(F.col("pname"), F.lit("null"))))
 
 
-def join_orders_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+def join_orders_products(orders: DataFrame, products: DataFrame,
+                         strategy: str | None = None) -> DataFrame:
     """Orders with their current product's name, category and price.
 
     A left join: every order keeps one row; a miss gives ``pname`` null,
-    ``category_id`` 0 and ``price`` 0.0.  ``flag`` is ``"0"``.  The planner
-    picks the strategy; adaptive execution splits skewed product ids.
+    ``category_id`` 0 and ``price`` 0.0.  ``flag`` is ``"0"``.  By default
+    the planner picks the strategy; ``strategy="merge"`` forces a sort-merge
+    join on product id (both sides shuffled), ``"shuffle_hash"`` a hashed
+    one.  Adaptive execution splits product ids that hold a large share of
+    the orders.
     """
-    joined = orders.join(products.select("p_id", "pname", "category_id", "price"), "p_id", "left")
+    side = products.select("p_id", "pname", "category_id", "price")
+    if strategy:
+        side = side.hint(strategy)
+    joined = orders.join(side, "p_id", "left")
     return joined.select(
         *[c for c in orders.columns],
         "pname",

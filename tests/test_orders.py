@@ -112,3 +112,14 @@ def test_shuffle_join_job_writes_labelled_records(spark, scratch):
                        "category_id=1001, price=2.0, flag=0")
     assert text[-1] == ("order_id=1004, dateString=20150710, p_id=P0009, amount=1, pname=null, "
                         "category_id=0, price=0.0, flag=0")
+
+
+def test_join_strategy_can_be_forced(spark):
+    rows = [("shop/order.txt", i + 1, x) for i, x in enumerate(ORDER_CSV)]
+    rows += [("shop/product.txt", i + 1, x) for i, x in enumerate(PRODUCT_CSV)]
+    lines = line_table(spark, rows)
+    products = orders.current_products(lines.where(~orders.is_order_file("src_file")))
+    joined = orders.join_orders_products(orders.order_rows(lines), products, strategy="merge")
+    joined.collect()
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 4
