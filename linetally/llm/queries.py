@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm import bpe, fertility, mixing, secret_scan, simhash
+from linetally.llm.pivot_search import top_products
+from linetally.llm.token_files import token_rows
+from linetally.llm.web_archive import archived_pages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +75,18 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     sized = mixing.numbered_sizes(_table(spark, folder, "documents"))
     rows, _ = mixing.mix(sized, MIX_WEIGHTS, MIX_SHARE, MOST_REPEATS)
     return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to packed files and describe them from what the files hold."""
+    return token_rows(_table(spark, folder, "documents"), tokenizer_file(WORD_BPE), end_id=2)
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, repeated payloads once, and describe the records read back."""
+    return archived_pages(_table(spark, folder, "pages"), least_bytes=0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
