@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm import bpe, fertility, mixing, secret_scan, simhash
+from linetally.llm.context_mixing import score_texts
 from linetally.llm.pivot_search import top_products
+from linetally.llm.repeated_passages import without_repeats
 from linetally.llm.token_files import token_rows
 from linetally.llm.web_archive import archived_pages
 
@@ -90,3 +92,15 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document under a model that learns from six sevenths of them."""
+    learns = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    return score_texts(_table(spark, folder, "documents"), learns)
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat a passage of an earlier one, and a digest of the rest."""
+    cleaned = without_repeats(_table(spark, folder, "documents"), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
