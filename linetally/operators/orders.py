@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions import INTEGER_PATTERN, field, parse_delimited, strict_float, strict_int
-from linetally.operators.broadcast import broadcast_if_bounded
+from linetally.operators.broadcast import DEFAULT_MAX_ROWS, broadcast_if_bounded
 from linetally.sources.lines import base_name, lines_before_first_empty
 
 ORDER_PREFIX = "order"
@@ -156,17 +156,14 @@ def parse_order_tsv(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def join_broadcast_lookup(order_lines: DataFrame, catalogue: DataFrame,
                           catalogue_probe: DataFrame | None = None,
-                          require_broadcast: bool = False) -> DataFrame:
+                          max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Left-join order lines to the catalogue without shuffling the orders.
 
     Adds ``pname`` (null on a miss) and ``out_line`` = the raw line, TAB,
     then the name or the text ``null``.  The catalogue is broadcast after its
-    size is checked; beyond the bound the join shuffles both sides, or fails
-    when ``require_broadcast`` is set.
+    size is checked; beyond ``max_rows`` rows the join shuffles both sides.
     """
-    side, is_broadcast = broadcast_if_bounded(catalogue, probe=catalogue_probe)
-    if require_broadcast and not is_broadcast:
-        raise ValueError("the catalogue is too large to send to every task")
+    side, _ = broadcast_if_bounded(catalogue, probe=catalogue_probe, max_rows=max_rows)
     joined = order_lines.join(side, "p_id", "left")
     return joined.withColumn(
         "out_line", F.concat(F.col("line"), F.lit("\t"), F.coalesce(F.col("pname"), F.lit("null"))))

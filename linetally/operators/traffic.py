@@ -119,13 +119,13 @@ def province_summary(lines: DataFrame) -> DataFrame:
     per_phone = (with_province(flow_records(lines))
                  .groupBy("province_id", "phone")
                  .agg(F.count(F.lit(1)).alias("lines"),
-                      F.sum("up_flow").alias("up_flow"),
-                      F.sum("down_flow").alias("down_flow")))
+                      checked_sum("up_flow").alias("up_flow"),
+                      checked_sum("down_flow").alias("down_flow")))
     totals = per_phone.groupBy("province_id").agg(
         F.count(F.lit(1)).alias("phones"),
         F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("up_flow").cast("bigint").alias("up_flow"),
-        F.sum("down_flow").cast("bigint").alias("down_flow"),
+        checked_sum("up_flow").alias("up_flow"),
+        checked_sum("down_flow").alias("down_flow"),
     )
     return with_sum_flow(totals)
 
@@ -163,18 +163,23 @@ def stored_sum_mismatch(parsed_totals: DataFrame) -> Column:
 MAX_TIMESTAMP_MS = 9_223_372_036_854_775 - 3_600_000
 
 
+# The years 1 to 9999.
+FIRST_HOUR_MS, LAST_HOUR_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def event_hour(event_ms) -> Column:
-    """The UTC hour an epoch-millisecond time falls in, as a timestamp (null out of range)."""
+    """The UTC hour an epoch-millisecond time falls in, as a timestamp (null outside the years 1 to 9999)."""
     c = F.col(event_ms) if isinstance(event_ms, str) else event_ms
-    return F.when(c.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS),
+    return F.when(c.between(FIRST_HOUR_MS, LAST_HOUR_MS),
                   F.timestamp_millis(c - F.pmod(c, F.lit(3_600_000))))
 
 
 def event_day(event_ms) -> Column:
-    """The UTC calendar date of an epoch-millisecond time (null out of timestamp range)."""
+    """The UTC calendar date of an epoch-millisecond time (null where no date can hold it)."""
     c = F.col(event_ms) if isinstance(event_ms, str) else event_ms
-    return F.when(c.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS),
-                  F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int")))
+    day_ms = 86_400_000
+    return F.when(c.between(-(2**31) * day_ms, 2**31 * day_ms - 1),
+                  F.date_from_unix_date(((c - F.pmod(c, F.lit(day_ms))) / F.lit(day_ms)).cast("int")))
 
 
 def utc_date(ts) -> Column:

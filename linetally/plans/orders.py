@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions import checked_add
 from linetally.operators import orders, traffic
+from linetally.operators.broadcast import DEFAULT_MAX_ROWS
 from linetally.plans.sql_fragments import (
     COMMA,
     DECIMAL_RE,
@@ -51,18 +53,19 @@ def _current(spark, folder):
 # Jobs --------------------------------------------------------------------------------
 
 def run_lookup_join_job(order_lines: DataFrame, product_lines: DataFrame, out_path: str,
-                        quarantine_path: str, input_paths: tuple[str, ...] = ()) -> DataFrame:
-    """Append the product name to every order line; orders are never shuffled.
+                        quarantine_path: str, input_paths: tuple[str, ...] = (),
+                        max_catalogue_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Append the product name to every order line.
 
-    The catalogue is broadcast to every task after its size is checked, and
-    the job refuses to run when it is too large for that.  Writes the
+    The catalogue is broadcast to every task when it is small enough, so that
+    orders stay where they are; a larger one is joined by a shuffle.  Writes the
     ``out_line`` text and a quarantine of malformed order and catalogue lines.
     """
     check_output_path(out_path, input_paths)
     parsed = orders.parse_order_tsv(order_lines)
     catalogue = orders.lookup_catalogue(product_lines)
     joined = orders.join_broadcast_lookup(parsed.where(F.col("reason").isNull()), catalogue,
-                                          catalogue_probe=product_lines, require_broadcast=True)
+                                          catalogue_probe=product_lines, max_rows=max_catalogue_rows)
     write_lines(joined, "out_line", out_path)
     bad_orders = parsed.where(F.col("reason").isNotNull()).select(
         "src_file", "line_no", "line", "reason")
@@ -122,8 +125,8 @@ def upsert_traffic_totals(table: VersionedTable, log_lines: DataFrame,
                                              F.col("down_flow").alias("new_down"))
     merged = table.current().join(new, "phone", "full_outer").select(
         "phone",
-        (F.coalesce("up_flow", F.lit(0)) + F.coalesce("new_up", F.lit(0))).alias("up_flow"),
-        (F.coalesce("down_flow", F.lit(0)) + F.coalesce("new_down", F.lit(0))).alias("down_flow"))
+        checked_add(F.coalesce("up_flow", F.lit(0)), F.coalesce("new_up", F.lit(0))).alias("up_flow"),
+        checked_add(F.coalesce("down_flow", F.lit(0)), F.coalesce("new_down", F.lit(0))).alias("down_flow"))
     version = table.next_version()
     if quarantine_path:
         traffic.flow_quarantine(fresh).write.mode("errorifexists").parquet(
@@ -284,6 +287,31 @@ def category_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("amount").cast("double") * F.col("price").cast("double")).alias("value"))
 
 
+def orders_by_category_and_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and order date (text as written): order lines, units and value.
+
+    Orders are summed per product id and date before the join.
+    """
+    per_id = _orders(spark, folder).groupBy("p_id", "date_string").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("amount").cast("bigint").alias("amount"))
+    joined = orders.join_orders_products(per_id, _current(spark, folder))
+    return joined.groupBy("category_id", "date_string").agg(
+        F.sum("order_lines").cast("bigint").alias("order_lines"),
+        F.sum("amount").cast("bigint").alias("amount"),
+        F.sum(F.col("amount").cast("double") * F.col("price").cast("double")).alias("value"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two products of one order, the number of orders that hold both.
+
+    Each order's distinct products are listed once and paired inside the row.
+    """
+    held = _orders(spark, folder).groupBy("order_id").agg(F.array_sort(F.collect_set("p_id")).alias("ids"))
+    pairs = held.select(F.posexplode("ids").alias("place", "p_id_a"), "ids").select(
+        "p_id_a", F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))).alias("p_id_b"))
+    return pairs.groupBy("p_id_a", "p_id_b").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def daily_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Per order date (the text as written): lines, distinct orders, units."""
     per_order = _orders(spark, folder).groupBy("date_string", "order_id").agg(
@@ -370,6 +398,15 @@ SELECT CAST(coalesce(c.category_id, 0) AS INTEGER) AS category_id, CAST(count(*)
        sum(o.amount * CAST(coalesce(c.price, 0) AS DOUBLE)) AS value
 FROM orders o LEFT JOIN current_products c ON o.p_id = c.p_id GROUP BY 1"""
 
+CATEGORY_DATE_AMOUNTS_SQL = f"""WITH {ORDERS}, {PRODUCTS}
+SELECT CAST(coalesce(c.category_id, 0) AS INTEGER) AS category_id, date_string, CAST(count(*) AS BIGINT) AS order_lines,
+       CAST(sum(o.amount) AS BIGINT) AS amount, sum(o.amount * CAST(coalesce(c.price, 0) AS DOUBLE)) AS value
+FROM orders o LEFT JOIN current_products c ON o.p_id = c.p_id GROUP BY 1, 2"""
+
+PRODUCT_PAIRS_SQL = f"""WITH {ORDERS}, held AS (SELECT DISTINCT order_id, p_id FROM orders)
+SELECT a.p_id AS p_id_a, b.p_id AS p_id_b, CAST(count(*) AS BIGINT) AS orders
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.p_id < b.p_id GROUP BY 1, 2"""
+
 DAILY_ORDER_AMOUNTS_SQL = f"""WITH {ORDERS}
 SELECT date_string, CAST(count(*) AS BIGINT) AS order_lines, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
        CAST(sum(amount) AS BIGINT) AS amount

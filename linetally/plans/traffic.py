@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import split_fields
+from linetally.functions import checked_sum, split_fields
 from linetally.operators import ordering, sketches, traffic
 from linetally.plans.sql_fragments import FLOWS, PHONE_TOTALS_SELECT, PROVINCE_FLOWS, TOTALS, long
 from linetally.sinks import check_output_path, tsv_line, write_by_bucket, write_tsv
 from linetally.session import new_work_dir
 from linetally.sources import read_table
+from linetally.sources.paths import read_if_written
 
 LOG_TABLE = "traffic_log"
 TOTALS_TABLE = "totals_file"
@@ -106,7 +109,8 @@ def run_traffic_by_province_job(log_lines: DataFrame, out_path: str, quarantine_
     """Per-phone totals in one folder per province, ascending by phone inside."""
     check_output_path(out_path, input_paths)
     totals = traffic.province_totals(log_lines)
-    write_by_bucket(totals, "province_id", ["phone"], tsv_line(*TOTALS_COLUMNS), out_path)
+    write_by_bucket(totals, "province_id", ["phone"], tsv_line(*TOTALS_COLUMNS), out_path,
+                    buckets=range(5))
     traffic.flow_quarantine(log_lines, require_prefix=True).write.mode("errorifexists").parquet(
         quarantine_path)
     spark = log_lines.sparkSession
@@ -118,55 +122,44 @@ def run_traffic_by_province_job(log_lines: DataFrame, out_path: str, quarantine_
                        F.get(f, 3).cast("bigint").alias("sum_flow"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    # With a schema given, an existing but empty output still resolves; a missing path fails.
-    try:
-        spark.read.schema("probe int").parquet(path)
-        return True
-    except Exception:  # the path does not exist
-        return False
+RECORD_COLUMNS = ["src_file", "line_no", "arrived", "event_ms", "phone", "up_flow", "down_flow"]
 
 
-def _write_replacing_partitions(df: DataFrame, path: str) -> None:
-    """Write partitioned by arrival date and source, replacing only those partitions.
+def _latest_run(spark: SparkSession, table_path: str, files_path: str) -> DataFrame:
+    """A table's rows, each file's from the latest run that covered it."""
+    latest = spark.read.parquet(files_path).groupBy("src_file").agg(F.max("run").alias("run"))
+    return spark.read.parquet(table_path).join(latest, ["src_file", "run"]).drop("run")
+
+
+def ingested_records(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current flow records of an ingest output."""
+    return _latest_run(spark, f"{out_path}/records", f"{out_path}/files").select(*RECORD_COLUMNS)
 
-    The first write goes straight to ``path``; later writes overwrite just the
-    partitions they carry rows for (dynamic partition overwrite), which
-    stages files and renames partition folders, so it is used only then.
-    """
-    spark = df.sparkSession
-    writer = df.write.partitionBy("arrived_date", "source")
-    if not _exists(spark, path):
-        writer.mode("errorifexists").parquet(path)
-        return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+def ingest_quarantine(spark: SparkSession, out_path: str, quarantine_path: str) -> DataFrame:
+    """The current bad lines of an ingest output."""
+    return _latest_run(spark, quarantine_path, f"{out_path}/files").select("src_file", "line_no", "line", "reason")
 
 
 def run_traffic_log_ingest(log_lines: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
-    """Typed flow records partitioned by arrival date and source file.
+    """Typed flow records partitioned by run and arrival date; bad lines set aside alike.
 
-    Partitions are overwritten dynamically, so running the job again on the
-    same files replaces their earlier output and leaves other files alone.
+    Every run writes folders of its own and last the list of files it covered.
+    Readers take each file's rows, good and bad, from its latest run, so
+    running the job again on some files replaces all their earlier output and
+    leaves other files alone.  A run that dies changes nothing.
     """
     spark = log_lines.sparkSession
-    parsed = traffic.parse_flow_lines(log_lines)
-    utc_date = traffic.utc_date("arrived")
-    records = (parsed.where(F.col("reason").isNull())
-               .select("src_file", "line_no", "arrived", "event_ms", "phone", "up_flow", "down_flow")
-               .withColumn("arrived_date", utc_date))
-    bad = (parsed.where(F.col("reason").isNotNull())
-           .select("src_file", "line_no", "line", "reason", utc_date.alias("arrived_date")))
-    _write_replacing_partitions(records.withColumn("source", F.col("src_file")), out_path)
-    _write_replacing_partitions(bad.withColumn("source", F.col("src_file")), quarantine_path)
-    return (spark.read.schema(
-        "src_file string, line_no bigint, arrived timestamp, event_ms bigint, phone string, "
-        "up_flow bigint, down_flow bigint, arrived_date date, source string").parquet(out_path)
-        .select("src_file", "line_no", "arrived", "event_ms", "phone", "up_flow", "down_flow"))
+    done = read_if_written(spark, f"{out_path}/files", "src_file string, run string")
+    last = done.agg(F.max("run")).first()[0] if done is not None else None
+    run = f"n{int(last[1:13]) + 1 if last else 0:012d}-{uuid.uuid4().hex[:8]}"
+    parsed = traffic.parse_flow_lines(log_lines).withColumn("arrived_date", traffic.utc_date("arrived"))
+    (parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS, "arrived_date")
+     .write.partitionBy("arrived_date").parquet(f"{out_path}/records/run={run}"))
+    (traffic.flow_quarantine(log_lines).write.parquet(f"{quarantine_path}/run={run}"))
+    (log_lines.select("src_file").distinct().withColumn("run", F.lit(run))
+     .write.mode("append").parquet(f"{out_path}/files"))
+    return ingested_records(spark, out_path)
 
 
 # Queries over a folder of line tables ------------------------------------------------
@@ -228,25 +221,26 @@ def _timed_flows(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -
 
 
 def hourly_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic per UTC hour of event time, late lines counted in their own hour."""
-    flows = (_timed_flows(spark, folder).withColumn("hour_start", traffic.event_hour("event_ms"))
-             .where(F.col("hour_start").isNotNull()))
+    """Traffic per UTC hour of event time, late lines counted in their own hour.
+
+    Times outside the years 1 to 9999 share one row without an hour.
+    """
+    flows = _timed_flows(spark, folder).withColumn("hour_start", traffic.event_hour("event_ms"))
     per_phone = flows.groupBy("hour_start", "phone").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("up_flow").alias("up_flow"),
-        F.sum("down_flow").alias("down_flow"))
+        F.count(F.lit(1)).alias("lines"), checked_sum("up_flow").alias("up_flow"),
+        checked_sum("down_flow").alias("down_flow"))
     out = per_phone.groupBy("hour_start").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("phones"),
-        F.sum("up_flow").cast("bigint").alias("up_flow"),
-        F.sum("down_flow").cast("bigint").alias("down_flow"))
+        checked_sum("up_flow").alias("up_flow"), checked_sum("down_flow").alias("down_flow"))
     return traffic.with_sum_flow(out)
 
 
 def daily_phone_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    flows = (_timed_flows(spark, folder).withColumn("day", traffic.event_day("event_ms"))
-             .where(F.col("day").isNotNull()))
+    """Traffic per phone and UTC day of event time; times without a date share a null day."""
+    flows = _timed_flows(spark, folder).withColumn("day", traffic.event_day("event_ms"))
     out = flows.groupBy("phone", "day").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("up_flow").cast("bigint").alias("up_flow"),
-        F.sum("down_flow").cast("bigint").alias("down_flow"))
+        F.count(F.lit(1)).alias("lines"), checked_sum("up_flow").alias("up_flow"),
+        checked_sum("down_flow").alias("down_flow"))
     return traffic.with_sum_flow(out)
 
 
@@ -257,12 +251,27 @@ def phone_activity_span(spark: SparkSession, folder: str) -> DataFrame:
         F.max("event_ms").alias("last_event_ms"))
 
 
+def ordered_flow_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flow record with its place in its phone's order and the phone's first event time.
+
+    All records are sorted together, so a phone on many of them spans many tasks.
+    """
+    flows = _timed_flows(spark, folder).select("phone", "event_ms", "up_flow", "down_flow", F.rand(0).alias("tie"))
+    placed = ordering.global_position(flows, [F.col(c) for c in flows.columns], "place")
+    firsts = placed.groupBy("phone").agg(F.min("place").alias("first"), F.min("event_ms").alias("first_event_ms"))
+    return placed.join(firsts, "phone").select(
+        "phone", (F.col("place") - F.col("first") + 1).alias("position"), "first_event_ms", "event_ms", "up_flow", "down_flow")
+
+
 def late_traffic_lines(spark: SparkSession, folder: str, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
-    """Valid lines that arrived more than ``late_after_ms`` after their event time."""
+    """Valid lines that arrived more than ``late_after_ms`` after their event time.
+
+    A lateness beyond 64 bits is null; its line is listed all the same.
+    """
     flows = _timed_flows(spark, folder, keep=("src_file", "line_no", "arrived"))
     lateness = F.try_subtract(F.unix_millis("arrived"), F.col("event_ms"))
     return (flows.withColumn("lateness_ms", lateness)
-            .where(F.col("lateness_ms") > late_after_ms)
+            .where(F.col("event_ms") < F.unix_millis("arrived") - late_after_ms)
             .select("src_file", "line_no", "phone", "event_ms", "lateness_ms"))
 
 
@@ -284,8 +293,8 @@ def duplicate_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-phone totals where identical line texts count once."""
     flows = traffic.flow_records(_log(spark, folder), keep=("line",))
-    distinct_lines = flows.select("line", "phone", "up_flow", "down_flow").dropDuplicates(["line"])
-    return traffic.flow_totals(distinct_lines)
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    return traffic.flow_totals(flows.select(digest, "phone", "up_flow", "down_flow").distinct())
 
 
 def totals_file_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,7 +379,7 @@ SELECT CAST(rank AS INTEGER) AS rank, phone, up_flow, down_flow, sum_flow FROM r
 
 _HOUR = "make_timestamp((event_ms - (((event_ms % 3600000) + 3600000) % 3600000)) * 1000)"
 HOURLY_TOTALS_SQL = f"""WITH {FLOWS}
-SELECT {_HOUR} AS hour_start, CAST(count(*) AS BIGINT) AS lines,
+SELECT CASE WHEN event_ms BETWEEN -62135596800000 AND 253402300799999 THEN {_HOUR} END AS hour_start, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT phone) AS BIGINT) AS phones, CAST(sum(up_flow) AS BIGINT) AS up_flow,
        CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
 FROM flows WHERE event_ms IS NOT NULL GROUP BY 1"""
@@ -389,6 +398,11 @@ LATE_LINES_SQL = f"""WITH {FLOWS}
 SELECT src_file, line_no, phone, event_ms, CAST(epoch_ms(arrived) - event_ms AS BIGINT) AS lateness_ms
 FROM flows WHERE event_ms IS NOT NULL AND epoch_ms(arrived) - event_ms > 10800000"""
 
+ORDERED_FLOWS_SQL = f"""WITH {FLOWS}
+SELECT phone, CAST(row_number() OVER (PARTITION BY phone ORDER BY event_ms, up_flow, down_flow) AS BIGINT) AS position,
+       min(event_ms) OVER (PARTITION BY phone) AS first_event_ms, event_ms, up_flow, down_flow
+FROM flows WHERE event_ms IS NOT NULL"""
+
 HEAVY_PHONES_SQL = f"""WITH {FLOWS},
 c AS (SELECT phone, count(*) AS lines FROM flows GROUP BY phone)
 SELECT phone, CAST(lines AS BIGINT) AS lines, lines / (SELECT count(*) FROM flows) AS share

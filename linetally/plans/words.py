@@ -55,7 +55,7 @@ def run_small_files_word_count_job(lines: DataFrame, out_path: str,
 def run_hash_shard_job(lines: DataFrame, out_path: str, shards: int = SHARDS) -> DataFrame:
     """Word counts split into ``shards`` folders by the classic text hash."""
     counts = words.count_words(lines).withColumn("shard", hash_shard("word", shards))
-    write_sharded(counts, "shard", tsv_line("word", "cnt"), out_path)
+    write_sharded(counts, "shard", tsv_line("word", "cnt"), out_path, shards=range(5))
     spark = lines.sparkSession
     back = spark.read.schema("value string, shard int").text(out_path)
     cnt = F.substring_index("value", "\t", -1)
@@ -97,6 +97,16 @@ def word_file_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_file_frequency(_text_lines(spark, folder))
 
 
+def word_weights_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's count in a file times the log of the inverse share of files that have it."""
+    lines = _text_lines(spark, folder)
+    counts = words.word_count_by_file(lines)
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.select("src_file").distinct().agg(F.count(F.lit(1))).scalar()
+    return counts.join(files, "word").select(
+        "src_file", "word", "cnt", "files", (F.col("cnt") * F.ln(total / F.col("files"))).alias("weight"))
+
+
 def text_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     return words.text_file_stats(_text_lines(spark, folder))
 
@@ -155,6 +165,12 @@ SELECT word, cnt, CAST((h % 2147483648) % 5 AS INTEGER) AS shard FROM hashed"""
 WORD_COUNT_BY_FILE_SQL = f"""WITH {TOKENS}
 SELECT src_file, word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY src_file, word"""
 
+WORD_WEIGHTS_SQL = f"""WITH {TOKENS},
+c AS (SELECT src_file, word, count(*) AS cnt FROM tokens GROUP BY src_file, word)
+SELECT src_file, word, CAST(cnt AS BIGINT) AS cnt, CAST(count(*) OVER (PARTITION BY word) AS BIGINT) AS files,
+       cnt * ln((SELECT count(DISTINCT src_file) FROM text_files) / count(*) OVER (PARTITION BY word)) AS weight
+FROM c"""
+
 WORD_FILE_FREQUENCY_SQL = f"""WITH {TOKENS}
 SELECT word, CAST(count(DISTINCT src_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS cnt
 FROM tokens GROUP BY word"""

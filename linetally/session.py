@@ -12,7 +12,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
-                           minimum: int = 8, maximum: int = 200_000) -> int:
+                           minimum: int = 8) -> int:
     """A shuffle partition count that keeps each partition near ``target_bytes``.
 
     Shuffles here carry at most the scanned bytes (most carry far less after
@@ -20,7 +20,7 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
     enough to sort and aggregate in memory; adaptive execution merges the
     partitions that come out smaller.
     """
-    return max(minimum, min(maximum, -(-input_bytes // target_bytes)))
+    return max(minimum, -(-input_bytes // target_bytes))
 
 
 def build_session(master: str = "local[*]", app_name: str = "linetally",

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.sources.paths import read_if_written
+
 
 def _norm(path: str) -> str:
     if "://" in path:
@@ -61,25 +63,36 @@ def format_labeled(labels: list[tuple[str, str]]) -> Column:
 
 
 def write_by_bucket(df: DataFrame, bucket_col: str, sort_cols: list[str], line: Column,
-                    path: str, mode: str = "errorifexists", files_per_bucket: int | None = None) -> None:
+                    path: str, mode: str = "errorifexists", files_per_bucket: int | None = None,
+                    buckets: Iterable[int] = ()) -> None:
     """One output folder per bucket value, rows ascending by ``sort_cols`` inside.
 
     Rows are range-partitioned on the bucket and the sort keys, so a large
     bucket is written by several tasks; its part files follow each other in
-    key order.
+    key order.  Those of ``buckets`` that get no rows get an empty output.
     """
     parts = files_per_bucket or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     keyed = (df.repartitionByRange(int(parts), bucket_col, *sort_cols)
              .sortWithinPartitions(bucket_col, *sort_cols)
              .select(line.alias("value"), bucket_col))
     keyed.write.mode(mode).partitionBy(bucket_col).text(path)
+    _fill_empty(df.sparkSession, path, bucket_col, buckets)
+
+
+def _fill_empty(spark: SparkSession, path: str, column: str, values: Iterable[int]) -> None:
+    for value in values:
+        folder = f"{path}/{column}={value}"
+        if read_if_written(spark, folder, file_format="text") is None:
+            spark.createDataFrame([], "value string").write.text(folder)
 
 
 def write_sharded(df: DataFrame, shard_col: str, line: Column, path: str,
-                  mode: str = "errorifexists") -> None:
+                  mode: str = "errorifexists", shards: Iterable[int] = ()) -> None:
     """One output folder per shard value, holding exactly that shard's rows.
 
-    No shuffle: every task writes its own rows into the shard folders.
+    No shuffle: every task writes its own rows into the shard folders.  Those
+    of ``shards`` that get no rows get an empty output.
     """
     (df.select(line.alias("value"), shard_col)
      .write.mode(mode).partitionBy(shard_col).text(path))
+    _fill_empty(df.sparkSession, path, shard_col, shards)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.sources.paths import read_if_written
+
 APPLIED_SCHEMA = "src_file string, version bigint"
 
 
@@ -23,10 +25,7 @@ class VersionedTable:
         self.schema = schema
 
     def _applied_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.path}/applied")
-        except Exception:  # no version committed yet
-            return None
+        return read_if_written(self.spark, f"{self.path}/applied", APPLIED_SCHEMA)
 
     def current_version(self) -> int | None:
         log = self._applied_log()
@@ -47,9 +46,8 @@ class VersionedTable:
         return log
 
     def _highest_data_version(self) -> int | None:
-        try:
-            data = self.spark.read.parquet(f"{self.path}/data")
-        except Exception:  # no data folder yet
+        data = read_if_written(self.spark, f"{self.path}/data")
+        if data is None:
             return None
         return data.select("version").agg(F.max("version")).first()[0]
 
@@ -64,5 +62,5 @@ class VersionedTable:
         (applied_files.select("src_file").distinct()
          .withColumn("version", F.lit(version).cast("bigint"))
          .unionByName(self.spark.createDataFrame([("", version)], APPLIED_SCHEMA))
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/applied"))
+         .write.mode("append").parquet(f"{self.path}/applied"))
         return version

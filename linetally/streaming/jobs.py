@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +46,7 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink, mode: str = "append"
     state in.  It only counts when the query starts for the first time; the
     checkpoint keeps it from then on.
     """
-    writer = (df.writeStream.queryName(name).outputMode(mode)
+    writer = (df.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")

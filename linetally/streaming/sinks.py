@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.sources.paths import read_if_written
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to ``path/batch_id=N``, replacing a partial earlier try."""
@@ -14,10 +16,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batches written by :func:`write_batch`, with their ``batch_id``."""
     full = f"{schema}, batch_id bigint"
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], full)
+    written = read_if_written(spark, path, full)
+    return spark.createDataFrame([], full) if written is None else written
 
 
 class ChangelogTable:
@@ -41,9 +41,8 @@ class ChangelogTable:
         write_batch(batch, f"{self.path}/log", batch_id)
 
     def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        try:
-            log = spark.read.schema("upto bigint").parquet(f"{self.path}/snapshot_log")
-        except Exception:  # no snapshot yet
+        log = read_if_written(spark, f"{self.path}/snapshot_log", "upto bigint")
+        if log is None:
             return None
         return log.agg(F.max("upto")).first()[0]
 

@@ -12,6 +12,7 @@ PAIRS = [
     (words.hash_shard_words, words.WORD_SHARDS_SQL),
     (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
     (words.word_file_frequency, words.WORD_FILE_FREQUENCY_SQL),
+    (words.word_weights_by_file, words.WORD_WEIGHTS_SQL),
     (words.text_file_stats, words.TEXT_FILE_STATS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.rank_words_by_count, words.RANK_WORDS_BY_COUNT_SQL),
@@ -28,6 +29,7 @@ PAIRS = [
     (traffic.hourly_traffic_totals, traffic.HOURLY_TOTALS_SQL),
     (traffic.daily_phone_traffic, traffic.DAILY_PHONE_TRAFFIC_SQL),
     (traffic.phone_activity_span, traffic.PHONE_ACTIVITY_SPAN_SQL),
+    (traffic.ordered_flow_records, traffic.ORDERED_FLOWS_SQL),
     (traffic.late_traffic_lines, traffic.LATE_LINES_SQL),
     (traffic.heavy_phones, traffic.HEAVY_PHONES_SQL),
     (traffic.duplicate_log_lines, traffic.DUPLICATE_LINES_SQL),
@@ -44,6 +46,8 @@ PAIRS = [
     (orders.duplicate_product_ids, orders.DUPLICATE_PRODUCT_IDS_SQL),
     (orders.orders_per_product, orders.ORDERS_PER_PRODUCT_SQL),
     (orders.category_order_amounts, orders.CATEGORY_ORDER_AMOUNTS_SQL),
+    (orders.orders_by_category_and_date, orders.CATEGORY_DATE_AMOUNTS_SQL),
+    (orders.products_bought_together, orders.PRODUCT_PAIRS_SQL),
     (orders.daily_order_amounts, orders.DAILY_ORDER_AMOUNTS_SQL),
     (orders.order_totals, orders.ORDER_TOTALS_SQL),
     (orders.skewed_join_keys, orders.SKEWED_JOIN_KEYS_SQL),

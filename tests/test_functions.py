@@ -82,4 +82,4 @@ def test_shuffle_partitions_for_sizes():
     from linetally.session import shuffle_partitions_for
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(10 << 30) == 40
-    assert shuffle_partitions_for(100 << 40) == 200_000
+    assert shuffle_partitions_for(100 << 40) == 409_600

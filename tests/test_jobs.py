@@ -102,7 +102,7 @@ def test_traffic_ingest_replaces_rerun_files(spark, scratch):
     again = traffic_plans.run_traffic_log_ingest(lines.where(F.col("src_file") == "a.log"), out,
                                                  f"{scratch}/q")
     assert sorted((r.src_file, r.line_no) for r in again.collect()) == [("a.log", 1), ("b.log", 1)]
-    q = spark.read.parquet(f"{scratch}/q").collect()
+    q = traffic_plans.ingest_quarantine(spark, out, f"{scratch}/q").collect()
     assert [(r.src_file, r.reason) for r in q] == [("a.log", "too_few_fields")]
 
 
@@ -114,3 +114,47 @@ def test_ingest_rerun_when_first_run_had_no_bad_lines(spark, scratch):
     traffic_plans.run_traffic_log_ingest(good, out, q)
     again = traffic_plans.run_traffic_log_ingest(good, out, q)
     assert again.count() == 1
+
+
+def test_ingest_rerun_leaves_no_old_rows_of_corrected_or_spoiled_files(spark, scratch):
+    import datetime as dt
+    t = dt.datetime(2026, 3, 1, 1, 0)
+    first = line_table(spark, [("a.log", 1, t, "bad"), ("b.log", 1, t, FLOW_LINES[0])], with_arrived=True)
+    second = line_table(spark, [("a.log", 1, t, FLOW_LINES[0]), ("b.log", 1, t, "bad")], with_arrived=True)
+    out, q = f"{scratch}/records", f"{scratch}/q"
+    traffic_plans.run_traffic_log_ingest(first, out, q)
+    again = traffic_plans.run_traffic_log_ingest(second, out, q)
+    assert [r.src_file for r in again.collect()] == ["a.log"]
+    assert [r.src_file for r in traffic_plans.ingest_quarantine(spark, out, q).collect()] == ["b.log"]
+
+
+def test_lookup_join_gives_the_same_rows_beyond_the_broadcast_bound(spark, scratch):
+    from linetally.plans import orders as order_plans
+    orders = line_table(spark, [("o", 1, "1\tP1\t2"), ("o", 2, "2\tP2\t1"), ("o", 3, "3\tP9\t1")])
+    products = line_table(spark, [("p", 1, "P1,pen,1,1.0"), ("p", 2, "P2,ink,1,2.0")])
+    small, large = (
+        order_plans.run_lookup_join_job(orders, products, f"{scratch}/{n}", f"{scratch}/q{n}", max_catalogue_rows=n)
+        for n in (100, 1))
+    expected = ["1\tP1\t2\tpen", "2\tP2\t1\tink", "3\tP9\t1\tnull"]
+    assert sorted(r.out_line for r in small.collect()) == sorted(r.out_line for r in large.collect()) == expected
+
+
+def test_all_five_province_outputs_exist(spark, scratch):
+    import os
+    lines = line_table(spark, [("a", 1, FLOW_LINES[0])])
+    traffic_plans.run_traffic_by_province_job(lines, f"{scratch}/out", f"{scratch}/q")
+    assert sorted(n for n in os.listdir(f"{scratch}/out") if "=" in n) == [f"province_id={i}" for i in range(5)]
+
+
+def test_unreadable_output_is_not_taken_for_an_empty_one(spark, scratch):
+    import os
+
+    import pytest
+
+    from linetally.sources.paths import read_if_written
+    assert read_if_written(spark, f"{scratch}/none", "a int") is None
+    os.makedirs(f"{scratch}/broken")
+    with open(f"{scratch}/broken/part.parquet", "w") as f:
+        f.write("no parquet")
+    with pytest.raises(Exception):
+        read_if_written(spark, f"{scratch}/broken").collect()
