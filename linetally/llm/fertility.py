@@ -37,8 +37,8 @@ class Band(NamedTuple):
 
 #: Wide bands for prose, lists and code alike in the vocabulary of `piece_bpe_32k.model`: they bound
 #: text of a language from below and reject what the vocabulary cannot have been made for.
-LATIN = Band(1.6, 12.0, 0.10, 4.5)
-OTHER = Band(0.35, 12.0, 0.95, 4.0)
+LATIN = Band(1.6, 12.0, 0.10, 4.0)
+OTHER = Band(0.35, 12.0, 0.95, 3.5)
 BANDS = {
     "en": LATIN._replace(least_chars_per_token=1.95),
     "de": LATIN._replace(least_chars_per_token=1.95),
