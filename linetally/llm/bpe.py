@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from struct import pack
 
 import pyarrow as pa
@@ -21,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linetally.llm.text import arrow_bytes
+from linetally.llm.text import arrow_bytes, held
 
 #: Encoded words kept by a Python worker between batches; the cache starts again when it is full.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 _NEVER = 1 << 60
 
 #: The split pattern of lower-casing word tokenizers, and the same for text below U+0250, where
@@ -120,6 +119,8 @@ class PrefixEncoder:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Yield every distinct word with its ids, in sorted order."""
+        if len(self.separate) > CACHED_WORDS:
+            self.separate.clear()
         states, sizes, before = [0], [0], ""
         for word in sorted(set(words)):
             shared, end = 0, len(word)
@@ -216,12 +217,6 @@ class TextEncoder:
             yield b"".join([p[0] for p in pairs]), b" ".join([p[1] for p in pairs if p[1]])
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker and tokenizer file."""
-    return TextEncoder(path)
-
-
 ENCODED = T.StructType([
     T.StructField("ids", T.BinaryType()),
     T.StructField("decoded", T.BinaryType()),
@@ -250,7 +245,7 @@ def _encoder_udf(path: str, digests: bool):
     from hashlib import sha256
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = text_encoder(path)
+        encoder = held(TextEncoder, path)
         for batch in batches:
             columns: tuple[list, ...] = ([], [], []) if digests else ([], [])
             for texts in arrow_bytes(batch):

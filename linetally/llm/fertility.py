@@ -8,7 +8,6 @@ endless repeats leave these bands.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linetally.llm.text import arrow_bytes
+from linetally.llm.text import arrow_bytes, held
 
 SYMBOLS = b"#*$%&|<>"
 _SPACE = bytes([0x20, *range(0x09, 0x0E)])
 _NOT_COUNTED = _SPACE + bytes(range(0x80, 0xC0))
 
 #: Tokenised words kept by a Python worker between batches.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 class Band(NamedTuple):
@@ -90,12 +89,6 @@ class Vocabulary:
         return self.tokens[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
 
 
-@lru_cache(maxsize=2)
-def vocabulary(path: str) -> Vocabulary:
-    """One vocabulary per Python worker and model file."""
-    return Vocabulary(path)
-
-
 def repeated_words(words: np.ndarray, rows: np.ndarray, n_rows: int, size: int = 3) -> np.ndarray:
     """Per row, the words covered by windows of `size` words that its text holds more than once."""
     n = len(words) - size + 1
@@ -148,7 +141,7 @@ def text_measures(text: Column, model_path: str) -> Column:
     """Struct of the columns in `MEASURES`; a null or empty text has only zeros."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = vocabulary(model_path)
+        vocab = held(Vocabulary, model_path)
         for batch in batches:
             parts = [measure(texts, vocab) for texts in arrow_bytes(batch)] or [measure([], vocab)]
             yield pa.StructArray.from_arrays([pa.array(np.concatenate([p[n] for p in parts])) for n in _NAMES], _NAMES)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +15,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of text that Python handles at a time.
 CHUNK_BYTES = 8 << 20
 
+Made = TypeVar("Made")
+_held: dict[tuple, object] = {}
+
+
+def held(make: Callable[..., Made], *args: str) -> Made:
+    """What `make` returns for the arguments, kept by this Python worker until it needs another.
+
+    Workers run tasks of many stages in turn; only the latest one's tables and caches stay in memory.
+    """
+    key = (make, *args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*args)
+    return _held[key]  # type: ignore[return-value]
+
 
 def arrow_bytes(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """The column's values, null as empty, in lists of about `most` bytes; a row is never cut."""

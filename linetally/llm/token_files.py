@@ -12,8 +12,8 @@ its number of ids (two u64); for each document its id, whether it has one, and i
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.files import opened, written
-from linetally.llm.text import arrow_bytes
+from linetally.llm.text import arrow_bytes, held
 from linetally.session import new_work_dir
 
 MAGIC = int.from_bytes(b"IDSPACK1", "little")
@@ -31,7 +31,12 @@ BLOCK_IDS = 1024
 #: Ids per word by selector; an id has 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
-CACHED_PIECES = 250_000
+#: Narrow selectors are not tried where more than this share of the ids is too wide for them.
+RARELY = 0.92
+#: A size of the cache of encoded pieces; a worker holds two.
+CACHED_PIECES = 150_000
+#: Bytes of text encoded and packed at a time: the arrays for packing take many times as much.
+CHUNK_BYTES = 2 << 20
 
 
 def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +49,7 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for number in range(len(COUNTS) - 1, -1, -1):
         count = COUNTS[number]
         wide = ids >> np.uint64(60 // count) > 0
-        if wide.all():
+        if wide.mean() > RARELY:
             break
         next_wide = np.minimum.accumulate(np.where(wide, place, len(ids))[::-1])[::-1]
         selector[next_wide >= np.minimum(place + count, stop)] = number
@@ -102,7 +107,7 @@ def unpack(words: np.ndarray, block_words: np.ndarray, sizes: np.ndarray) -> np.
 class PieceEncoder:
     """Ids from the tokenizers library, each distinct white-space-separated piece encoded once.
 
-    For tokenizers that drop white space and never join pieces across it.
+    For tokenizers that lower-case, drop white space and part words from the punctuation after them.
     """
 
     def __init__(self, path: str) -> None:
@@ -113,25 +118,31 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        split = [t.split() for t in texts]
-        pieces = set().union(*split)
-        new = list(pieces.difference(self.known))
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, list(pieces)
+        self.older: dict[bytes, bytes] = {}
+
+    def _add(self, pieces: set[bytes]) -> None:
+        """Encode pieces that neither cache has; the older cache goes when the newer one is full."""
+        known, older = self.known, self.older
+        new = list(pieces.difference(known))
+        known.update((p, older[p]) for p in new if p in older)
+        new = [p for p in new if p not in known]
         for start in range(0, len(new), 4096):
             part = new[start:start + 4096]
             coded = self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            self.known.update((p, np.array(x.ids, "<u4").tobytes()) for p, x in zip(part, coded, strict=True))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+            known.update((p, array("I", x.ids).tobytes()) for p, x in zip(part, coded, strict=True))
 
-
-@lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
-    """One encoder per Python worker and tokenizer file."""
-    return PieceEncoder(path)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        # Added tokens such as <|name|> are found before lower-casing.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        pieces = set().union(*split)
+        cores = {p: core for p in pieces.difference(self.known) if (core := p.rstrip(b".,;:!?")) != p and core[-1:].islower()}
+        self._add(pieces.difference(cores).union(cores.values(), {p[len(core):] for p, core in cores.items()}))
+        known = self.known
+        known.update((p, known[core] + known[p[len(core):]]) for p, core in cores.items())
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
 
 def _cut(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,10 +169,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer_path)
+        encoder = held(PieceEncoder, tokenizer_path)
         for batch in batches:
             start = 0
-            for texts in arrow_bytes(batch.column(1)):
+            for texts in arrow_bytes(batch.column(1), CHUNK_BYTES):
                 coded = [x + end for x in encoder.encode(texts)]
                 sizes = np.array([len(x) // 4 for x in coded], np.int64)
                 blocks, per_doc = _cut(sizes)
