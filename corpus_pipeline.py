@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document of the mix, as little-endian 32-bit integers, and their number."""
-    coded = docs.select("doc_id", "source", bpe.bpe_encode(F.col("text"), tokenizer_file(WORD_BPE))["ids"].alias("ids"))
+    coded = docs.select("doc_id", "source", bpe.bpe_ids(F.col("text"), tokenizer_file(WORD_BPE)).alias("ids"))
     return coded.select("doc_id", "source", "ids", F.floor(F.octet_length("ids") / 4).alias("n_tokens"))
 
 

@@ -207,6 +207,13 @@ class TextEncoder:
                 pairs = [coded[w] for w in words]
                 known[piece] = b"".join([p[0] for p in pairs]), b" ".join([p[1] for p in pairs])
 
+    def ids(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        split = [text.split() for text in texts]
+        self.learn(set().union(*split))
+        for pieces in split:
+            yield b"".join([self.known[p][0] for p in pieces])
+
     def encode(self, texts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each text's ids as little-endian 32-bit integers, and the text they decode to."""
         split = [text.split() for text in texts]
@@ -233,6 +240,17 @@ def bpe_encode(text: Column, tokenizer_path: str) -> Column:
     return _encoder_udf(tokenizer_path, False)(text.cast("binary"))
 
 
+def bpe_ids(text: Column, tokenizer_path: str) -> Column:
+    """The `ids` of `bpe_encode` alone."""
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = held(TextEncoder, tokenizer_path)
+        for batch in batches:
+            yield pa.array([ids for texts in arrow_bytes(batch) for ids in encoder.ids(texts)], pa.binary())
+
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(encode, "binary")(text.cast("binary"))
+
+
 def bpe_digests(text: Column, tokenizer_path: str) -> Column:
     """Like `bpe_encode`, with the number of ids and SHA-256 digests in place of the data."""
     return _encoder_udf(tokenizer_path, True)(text.cast("binary"))

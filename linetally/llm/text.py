@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text that Python handles at a time.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 Made = TypeVar("Made")
 _held: dict[tuple, object] = {}

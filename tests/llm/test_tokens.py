@@ -72,3 +72,8 @@ def test_empty_tables(empty):
 def test_null_text_has_no_ids(docs):
     row = docs.where("doc_id = 3").select(bpe.bpe_encode(F.col("text"), PATH).alias("x")).first()
     assert bytes(row.x.ids) == b"" and bytes(row.x.decoded) == b""
+
+
+def test_ids_alone_are_the_same(docs):
+    both = docs.select(bpe.bpe_encode(F.col("text"), PATH)["ids"].alias("a"), bpe.bpe_ids(F.col("text"), PATH).alias("b"))
+    assert all(bytes(r.a) == bytes(r.b) for r in both.collect())
