@@ -35,6 +35,8 @@ ESCAPE = 15
 RARELY = 0.92
 #: A size of the cache of encoded pieces; a worker holds two.
 CACHED_PIECES = 150_000
+#: Punctuation that is encoded apart from the word before it; a closing > may end an added token.
+AFTER_WORDS = b".,;:!?$%&*#|"
 #: Bytes of text encoded and packed at a time: the arrays for packing take many times as much.
 CHUNK_BYTES = 2 << 20
 
@@ -138,7 +140,7 @@ class PieceEncoder:
         # Added tokens such as <|name|> are found before lower-casing.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         pieces = set().union(*split)
-        cores = {p: core for p in pieces.difference(self.known) if (core := p.rstrip(b".,;:!?")) != p and core[-1:].islower()}
+        cores = {p: core for p in pieces.difference(self.known) if (core := p.rstrip(AFTER_WORDS)) != p and core[-1:].islower()}
         self._add(pieces.difference(cores).union(cores.values(), {p[len(core):] for p, core in cores.items()}))
         known = self.known
         known.update((p, known[core] + known[p[len(core):]]) for p, core in cores.items())
