@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -90,25 +91,63 @@ def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(parts, *keys)
 
 
+def _pieces(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Cut batches sorted by ``keys`` where the key changes; nulls are None in the key."""
+    for batch in batches:
+        names = batch[keys]
+        before = names.shift()
+        changed = ~(names.eq(before) | (names.isna() & before.isna())).all(axis=1).to_numpy()
+        starts = [0, *(i for i in changed.nonzero()[0].tolist() if i)] if len(batch) else []
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            key = tuple(None if pd.isna(v) else v for v in names.iloc[start])
+            yield key, batch.iloc[start:end]
+
+
 def reduce_groups(df: DataFrame, keys: list[str],
-                  fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],
+                  fn: Callable[..., Iterable[pd.DataFrame]],
                   schema: str | StructType,
                   combiner: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-                  combine_max_rows: int = 200_000) -> DataFrame:
+                  combine_max_rows: int = 200_000,
+                  setup: Callable[[], Any] | None = None,
+                  cleanup: Callable[[Any], None] | None = None,
+                  order: tuple[str, ...] = ()) -> DataFrame:
     """Call ``fn(key, batches)`` once per group; it yields output frames.
 
-    ``batches`` is an iterator over the group's rows in pandas batches, so a
-    group far larger than memory streams through.  With ``combiner`` (see
-    :func:`_combine_in_tasks`) every task first folds its own rows per key,
-    so a key that holds a large share of all rows sends only a few partial
-    rows through the shuffle.
+    ``batches`` is an iterator over the group's rows in pandas batches, in the
+    order of the ``order`` columns, so a group far larger than memory streams
+    through.  With ``combiner`` (see :func:`_combine_in_tasks`) every task
+    first folds its own rows per key, so a key that holds a large share of all
+    rows sends only a few partial rows through the shuffle.
+
+    ``setup()`` runs once per task before its first group, and ``fn`` then gets
+    its result as a third argument; ``cleanup(state)`` runs after the last
+    group, also when the task fails.
     """
     source = _combine_in_tasks(df, combiner, combine_max_rows) if combiner else df
 
-    def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from fn(key, batches)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = setup() if setup else None
+        extra = (state,) if setup else ()
+        try:
+            for key, group in itertools.groupby(_pieces(batches, keys), key=lambda piece: piece[0]):
+                yield from fn(key, (rows for _, rows in group), *extra)
+        finally:
+            if cleanup:
+                cleanup(state)
+
+    return _spread(source, keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
-    return _spread(source, keys).groupBy(*keys).applyInPandas(run, schema)
+
+def checked_group_sums(rows: pd.DataFrame, by, columns: list[str]) -> pd.DataFrame:
+    """Sums of 64-bit columns per group of ``by``; one beyond 64 bits is an error, not a wrapped value.
+
+    A wrapped sum is off by at least 2**64, which the same sum in floating point shows.
+    """
+    sums = rows[columns].groupby(by, sort=False, dropna=False).sum()
+    rough = rows[columns].astype("float64").groupby(by, sort=False, dropna=False).sum()
+    if ((sums - rough).abs() > 2.0**62).to_numpy().any():
+        raise OverflowError(f"a sum of {', '.join(columns)} is outside 64 bits")
+    return sums
 
 
 def combine_groups(df: DataFrame, keys: list[str],

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from linetally.functions.province import province_id
 from linetally.operators import custom, traffic
 from linetally.plans.sql_fragments import FLOWS, PROVINCE_FLOWS
+from linetally.session import new_work_dir
 from linetally.sources import read_table
 
 PROVINCES = 5
@@ -60,7 +62,7 @@ def user_tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sum_flows(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.groupby("phone", as_index=False, sort=False, dropna=False)[["up_flow", "down_flow"]].sum()
+    return custom.checked_group_sums(pdf, pdf["phone"], ["up_flow", "down_flow"]).reset_index()
 
 
 def _phone_total(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,6 +87,74 @@ def user_group_reduce_traffic(spark: SparkSession, folder: str) -> DataFrame:
         "phone string, up_flow bigint, down_flow bigint, sum_flow bigint", combiner=_sum_flows)
 
 
+SESSION_GAP_MS = 30 * 60_000
+SESSION_SCHEMA = ("phone string, first_event_ms bigint, last_event_ms bigint, lines bigint, "
+                  "up_flow bigint, down_flow bigint")
+
+
+class SessionCutter:
+    """Joins stretches of a phone's traffic that lie at most ``gap_ms`` apart.
+
+    A stretch is a row with its first and last event time and its sums.  Stretches
+    of parts of the lines join into the same sessions as the lines themselves, so
+    every task can first join its own.
+    """
+
+    def __init__(self, gap_ms: int = SESSION_GAP_MS):
+        self.gap_ms = gap_ms
+
+    def join(self, rows: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return rows
+        rows = rows.sort_values(["phone", "first_event_ms"], ignore_index=True)
+        first = rows["first_event_ms"].to_numpy()
+        reached = rows.groupby("phone", sort=False)["last_event_ms"].cummax().to_numpy()
+        phone = rows["phone"].to_numpy()
+        # Unsigned, so that the distance of two extreme times does not wrap.
+        distance = first[1:].astype("uint64") - reached[:-1].astype("uint64")
+        apart = (first[1:] > reached[:-1]) & (distance > self.gap_ms)
+        session = np.concatenate([[0], np.cumsum((phone[1:] != phone[:-1]) | apart)])
+        ends = rows.groupby(session).agg({"phone": "first", "first_event_ms": "min", "last_event_ms": "max"})
+        return ends.join(custom.checked_group_sums(rows, session, ["lines", "up_flow", "down_flow"]))
+
+    def sessions(self, key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A phone's sessions from its stretches by first event time; the last stays open until the end."""
+        still_open = None
+        for batch in batches:
+            joined = self.join(batch if still_open is None else pd.concat([still_open, batch]))
+            yield joined.iloc[:-1]
+            still_open = joined.iloc[-1:]
+        yield still_open
+
+
+def _cut_sessions(key, batches, cutter: SessionCutter) -> Iterator[pd.DataFrame]:
+    return cutter.sessions(key, batches)
+
+
+def phone_sessions(flows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each phone's traffic in sessions that end where the next line comes more than ``gap_ms`` later.
+
+    Tasks join their own lines before the shuffle: a phone on very many lines
+    sends one row per task and session.  Lines without an event time are left out.
+    """
+    stretches = flows.where(F.col("event_ms").isNotNull()).select(
+        "phone", F.col("event_ms").alias("first_event_ms"), F.col("event_ms").alias("last_event_ms"),
+        F.lit(1).cast("bigint").alias("lines"), "up_flow", "down_flow")
+    cut = custom.reduce_groups(stretches, ["phone"], _cut_sessions, SESSION_SCHEMA,
+                               combiner=SessionCutter(gap_ms).join, setup=lambda: SessionCutter(gap_ms),
+                               cleanup=lambda cutter: None, order=("first_event_ms",))
+    return traffic.with_sum_flow(cut)
+
+
+def phone_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of every phone, written as a table; invalid lines are set aside."""
+    work = new_work_dir(spark, "phone-sessions")
+    lines = read_table(spark, folder, "traffic_log")
+    phone_sessions(traffic.flow_records(lines)).write.parquet(f"{work}/sessions")
+    traffic.flow_quarantine(lines).write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/sessions")
+
+
 def _combine_counts(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.groupby("word", as_index=False, sort=False)["cnt"].sum()
 
@@ -147,3 +217,14 @@ SELECT phone, min(event_ms) AS first_event_ms,
        list({{'event_ms': event_ms, 'up_flow': up_flow, 'down_flow': down_flow}}
             ORDER BY event_ms, up_flow, down_flow) AS flows
 FROM flows WHERE event_ms IS NOT NULL GROUP BY phone"""
+
+PHONE_SESSIONS_SQL = f"""WITH {FLOWS},
+timed AS (SELECT phone, event_ms, up_flow, down_flow,
+                 lag(event_ms) OVER (PARTITION BY phone ORDER BY event_ms) AS before
+          FROM flows WHERE event_ms IS NOT NULL),
+cut AS (SELECT *, sum(CASE WHEN event_ms::HUGEINT - before > {SESSION_GAP_MS} THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY phone ORDER BY event_ms) AS session FROM timed)
+SELECT phone, min(event_ms) AS first_event_ms, max(event_ms) AS last_event_ms, count(*) AS lines,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+FROM cut GROUP BY phone, session"""

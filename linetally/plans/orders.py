@@ -31,7 +31,9 @@ ORDER_CSV = "order_csv"
 ORDER_TSV = "order_tsv"
 PRODUCT_CSV = "product_csv"
 TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, sum_flow bigint"
-PRODUCT_SCHEMA = "p_id string, pname string, category_id int, price float, version_count bigint"
+PRODUCT_COLUMNS = ["p_id", "pname", "category_id", "price", "version_count"]
+PRODUCT_SCHEMA = ("p_id string, pname string, category_id int, price float, current_src_file string, "
+                  "current_line_no bigint, version_count bigint")
 
 
 def _order_csv(spark, folder):
@@ -86,17 +88,25 @@ def run_orders_ingest(order_lines: DataFrame, out_path: str, quarantine_path: st
 
 
 def run_product_catalog_job(product_lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """The current product table: each id's last valid line in file order wins."""
+    """Fold product files into the product table: each id's last valid line in file order wins.
+
+    Products of earlier runs stay, and the table remembers where each line came
+    from, so files may arrive in any order.  Files applied before are skipped.
+    """
     spark = product_lines.sparkSession
     table = VersionedTable(spark, table_path, PRODUCT_SCHEMA)
-    current = orders.current_products(product_lines).select(
-        "p_id", "pname", "category_id", "price", "version_count")
-    version = table.next_version()
-    (orders.parse_product_csv(product_lines).where(F.col("reason").isNotNull())
-     .select("src_file", "line_no", "line", "reason")
-     .write.mode("errorifexists").parquet(f"{quarantine_path}/version={version}"))
-    table.commit(current, product_lines.select("src_file"), version)
-    return table.current()
+    fresh = product_lines.join(table.applied_files().select("src_file"), "src_file", "left_anti")
+    files = fresh.select("src_file").distinct()
+    if not files.isEmpty():
+        both = table.current().unionByName(orders.current_products(fresh))
+        latest = F.struct("current_src_file", "current_line_no", "pname", "category_id", "price")
+        merged = both.groupBy("p_id").agg(F.max(latest).alias("_last"), F.sum("version_count").alias("version_count"))
+        version = table.next_version()
+        (orders.parse_product_csv(fresh).where(F.col("reason").isNotNull())
+         .select("src_file", "line_no", "line", "reason")
+         .write.mode("errorifexists").parquet(f"{quarantine_path}/version={version}"))
+        table.commit(merged.select("p_id", "_last.*", "version_count"), files, version)
+    return table.current().select(*PRODUCT_COLUMNS)
 
 
 def base_totals(totals_lines: DataFrame) -> DataFrame:

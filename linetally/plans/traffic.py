@@ -281,11 +281,15 @@ def heavy_phones(spark: SparkSession, folder: str, share: float = 0.01) -> DataF
 
 
 def duplicate_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Line texts held by two or more rows, with where each was first seen."""
-    lines = _log(spark, folder)
-    grouped = lines.groupBy("line").agg(
+    """Line texts held by two or more rows, with where each was first seen.
+
+    Digests are counted first, so that only repeated lines are moved and sorted as text.
+    """
+    lines = _log(spark, folder).withColumn("digest", F.unhex(F.sha2("line", 256)))
+    repeated = lines.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    grouped = lines.join(repeated, "digest", "left_semi").groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("src_file", "line_no")).alias("_first"))
-    return (grouped.where(F.col("copies") >= 2)
+    return (grouped
             .select("line", "copies", F.col("_first.src_file").alias("first_src_file"),
                     F.col("_first.line_no").alias("first_line_no")))
 

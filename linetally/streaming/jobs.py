@@ -151,11 +151,12 @@ def dedup_traffic_totals_stream(spark: SparkSession, landing: str, out: str, che
         state_partitions: int | None = None, **trigger) -> RunningTotals:
     """Running per-phone totals where a line text seen before counts once.
 
-    The set of line texts seen so far lives in the state store (RocksDB
-    keeps it on disk when it outgrows memory).
+    The state store holds a 32-byte digest of every line text seen so far
+    (RocksDB keeps it on disk when it outgrows memory).
     """
     lines = line_stream(spark, landing, LOG_SCHEMA, files_per_batch)
-    flows = traffic.flow_records(lines, keep=("line",)).dropDuplicates(["line"])
+    flows = traffic.flow_records(lines, keep=("line",)).select(
+        F.unhex(F.sha2("line", 256)).alias("digest"), "phone", "up_flow", "down_flow").dropDuplicates(["digest"])
     totals = traffic.flow_totals(flows)
     job = RunningTotals(out, ["phone"], TOTALS_SCHEMA)
     _wait(job.start(totals, lines, _flow_quarantine, checkpoint, state_partitions, **trigger), trigger)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-LINE_TABLES = ("traffic_log", "text_files", "order_tsv", "order_csv", "product_csv", "totals_file")
+LINE_TABLES = ("traffic_log", "text_files", "raw_files", "order_tsv", "order_csv", "product_csv", "totals_file")
 
 
 def duck_connection(folder: str, tables=LINE_TABLES) -> duckdb.DuckDBPyConnection:

@@ -1,7 +1,10 @@
+import os
+import tempfile
 from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from linetally.operators import custom, traffic, words
@@ -91,3 +94,44 @@ def test_combine_groups_carries_keys_across_batches(spark):
         assert got.count() == 14
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_reduce_groups_sets_up_and_cleans_up_once_per_task(spark, scratch):
+    def setup():
+        name = tempfile.mktemp(dir=scratch)
+        return {"name": name, "groups": 0}
+
+    def count(key, batches, state):
+        state["groups"] += 1
+        yield pd.DataFrame({"k": [key[0]], "rows": [sum(len(b) for b in batches)]})
+
+    def cleanup(state):
+        with open(state["name"], "w") as f:
+            f.write(str(state["groups"]))
+
+    df = spark.range(100).select(F.when(F.col("id") % 10 > 0, F.col("id") % 10).alias("k"))
+    got = custom.reduce_groups(df, ["k"], count, "k long, rows long", setup=setup, cleanup=cleanup).collect()
+    assert {r.k: r.rows for r in got} == {k: 10 for k in [None, *range(1, 10)]}
+    closed = [open(f"{scratch}/{name}").read() for name in os.listdir(scratch)]
+    assert len(closed) <= 8 and sum(map(int, closed)) == 10
+
+
+def test_group_sums_beyond_64_bits_are_errors():
+    rows = pd.DataFrame({"k": ["a", "a", "b"], "v": [2**62, 2**62, 5]})
+    with pytest.raises(OverflowError):
+        custom.checked_group_sums(rows, rows["k"], ["v"])
+    assert custom.checked_group_sums(rows[1:], rows["k"][1:], ["v"])["v"].to_dict() == {"a": 2**62, "b": 5}
+
+
+def test_phone_sessions(spark):
+    # Made-up event times, out of order, with the extremes of 64 bits and one phone in many batches.
+    times = {"a": [10, 0, 5, 31, 20, 20], "b": [2**63 - 1, -2**63], "c": list(range(0, 3000, 10))}
+    flows = spark.createDataFrame([(p, 1, 2, t) for p, ts in times.items() for t in ts] + [("d", 1, 1, None)],
+                                  "phone string, up_flow long, down_flow long, event_ms long").repartition(7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted(map(tuple, extensions.phone_sessions(flows, gap_ms=10).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [("a", 0, 20, 5, 5, 10, 15), ("a", 31, 31, 1, 1, 2, 3), ("b", -2**63, -2**63, 1, 1, 2, 3),
+                   ("b", 2**63 - 1, 2**63 - 1, 1, 1, 2, 3), ("c", 0, 2990, 300, 300, 600, 900)]

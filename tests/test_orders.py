@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.plans.orders import run_product_catalog_job
 from linetally.operators import orders
 from tests.conftest import line_table
 
@@ -123,3 +124,13 @@ def test_join_strategy_can_be_forced(spark):
     joined.collect()
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 4
+
+
+def test_product_table_keeps_earlier_products_and_skips_known_files(spark, scratch):
+    first = line_table(spark, [("p-2", 1, "P1,new,1,2.5"), ("p-2", 2, "P2,only,1,1"), ("p-2", 3, "")])
+    second = line_table(spark, [("p-1", 1, "P1,old,1,2"), ("p-1", 2, "P3,more,2,3")])
+    expected = [("P1", "new", 1, 2.5, 2), ("P2", "only", 1, 1.0, 1), ("P3", "more", 2, 3.0, 1)]
+    run = lambda lines: run_product_catalog_job(lines, f"{scratch}/products", f"{scratch}/bad")
+    assert run(first).count() == 2
+    assert sorted(map(tuple, run(second).collect())) == expected
+    assert sorted(map(tuple, run(first.union(second)).collect())) == expected
