@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import compress, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -31,10 +32,12 @@ BLOCK_IDS = 1024
 #: Ids per word by selector; an id has 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
-#: Narrow selectors are not tried where more than this share of the ids is too wide for them.
-RARELY = 0.92
 #: A size of the cache of encoded pieces; a worker holds two.
-CACHED_PIECES = 150_000
+CACHED_PIECES = 300_000
+#: Words encoded by one call of the library, and joined to one of its texts.
+WORDS_PER_CALL, WORDS_PER_LINE = 8192, 64
+#: Letters before this one have one lower-case form and are not changed by normalisation.
+SIMPLE_LETTERS = "\u0250"
 #: Punctuation that is encoded apart from the word before it; a closing > may end an added token.
 AFTER_WORDS = b".,;:!?$%&*#|"
 #: Bytes of text encoded and packed at a time: the arrays for packing take many times as much.
@@ -43,46 +46,40 @@ CHUNK_BYTES = 2 << 20
 
 def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack blocks of ids; returns the words of all blocks in a row and the words of each block."""
-    ids = ids.astype(np.uint64)
-    ends = np.cumsum(sizes)
-    stop = np.repeat(ends, sizes)
-    place = np.arange(len(ids))
-    selector = np.full(len(ids), ESCAPE)
-    for number in range(len(COUNTS) - 1, -1, -1):
-        count = COUNTS[number]
-        wide = ids >> np.uint64(60 // count) > 0
-        if wide.mean() > RARELY:
-            break
-        next_wide = np.minimum.accumulate(np.where(wide, place, len(ids))[::-1])[::-1]
-        selector[next_wide >= np.minimum(place + count, stop)] = number
-    step = np.append(COUNTS, [1, 1])[selector]
-    block, at, chosen = np.flatnonzero(sizes), (ends - sizes)[sizes > 0], []
+    gap = int(COUNTS[0])
+    ends = np.cumsum(sizes + gap) - gap
+    # Zeros after each block fill up its last word.
+    padded = np.zeros(len(ids) + gap * len(sizes), np.uint64)
+    padded[np.arange(len(ids)) + np.repeat(gap * np.arange(len(sizes)), sizes)] = ids
+    widest, have = np.frexp(padded.astype(float))[1].astype(np.uint8), 1
+    fitting = np.zeros(len(padded), np.uint8)
+    for count in COUNTS[::-1].tolist():
+        if count > have:
+            widest, have = np.maximum(widest[:have - count], widest[count - have:]), count
+        fitting[:len(widest)] += widest <= 60 // count
+    step = np.append(1, COUNTS[::-1])
+    chosen = np.zeros(len(padded), bool)
+    at, end = (ends - sizes)[sizes > 0], ends[sizes > 0]
     while len(at):
-        chosen.append((at, block))
-        at = at + step[at]
-        going = at < ends[block]
-        at, block = at[going], block[going]
-    if not chosen:
-        return np.zeros(0, np.uint64), np.zeros(len(sizes), np.int64)
-    starts, owners = (np.concatenate(x) for x in zip(*chosen, strict=True))
-    order = np.argsort(starts)
-    starts, owners = starts[order], owners[order]
-    kinds = selector[starts]
-    room = 1 + (kinds == ESCAPE)
-    to = np.cumsum(room) - room
-    words = np.zeros(int(room.sum()), np.uint64)
-    for number in np.unique(kinds):
-        own = np.flatnonzero(kinds == number)
-        if number == ESCAPE:
-            words[to[own]], words[to[own] + 1] = np.uint64(ESCAPE << 60), ids[starts[own]]
+        chosen[at] = True
+        at = at + step[fitting[at]]
+        going = at < end
+        at, end = at[going], end[going]
+    starts = np.flatnonzero(chosen)
+    fits = fitting[starts]
+    to = np.append(0, np.cumsum(1 + (fits == 0)))
+    words = np.zeros(int(to[-1]), np.uint64)
+    for number in np.unique(fits).tolist():
+        own = np.flatnonzero(fits == number)
+        if not number:
+            words[to[own]], words[to[own] + 1] = np.uint64(ESCAPE << 60), padded[starts[own]]
             continue
-        packed = np.full(len(own), np.uint64(int(number) << 60))
-        for k in range(COUNTS[number]):
-            index = starts[own] + k
-            inside = index < stop[starts[own]]
-            packed[inside] |= ids[index[inside]] << np.uint64(k * (60 // COUNTS[number]))
+        count = int(step[number])
+        packed = np.full(len(own), np.uint64((len(COUNTS) - number) << 60))
+        for k in range(count):
+            packed |= padded[starts[own] + k] << np.uint64(k * (60 // count))
         words[to[own]] = packed
-    return words, np.bincount(owners, room, minlength=len(sizes)).astype(np.int64)
+    return words, np.diff(to[np.append(0, np.searchsorted(starts, ends))])
 
 
 def unpack(words: np.ndarray, block_words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -101,37 +98,61 @@ def unpack(words: np.ndarray, block_words: np.ndarray, sizes: np.ndarray) -> np.
         width = 60 // int(count)
         for k in range(count if len(own) else 0):
             out[to[own] + k] = words[own] >> np.uint64(k * width) & np.uint64((1 << width) - 1)
-    padded = np.add.reduceat(np.append(counts, 0), np.cumsum(block_words) - block_words) if len(sizes) else sizes
-    first = np.cumsum(padded) - padded
+    first = np.append(to, counts.sum())[np.cumsum(block_words) - block_words]
     return out[np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
 
 class PieceEncoder:
     """Ids from the tokenizers library, each distinct white-space-separated piece encoded once.
 
-    For tokenizers that lower-case, drop white space and part words from the punctuation after them.
+    For tokenizers that lower-case, drop white space, part words from the punctuation after them and
+    mark the last token of a word. Pieces of letters alone are one word each and need neither
+    normalisation nor the split pattern; they are encoded many in a line and told apart by the marks.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.words = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.words.no_truncation()
+        self.words.no_padding()
+        self.words.normalizer = normalizers.Sequence([])
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _add_words(self, pieces: list[bytes], words: list[str]) -> None:
+        """Encode pieces that are one lower-case word each."""
+        for start in range(0, len(words), WORDS_PER_CALL):
+            part = words[start:start + WORDS_PER_CALL]
+            lines = [" ".join(part[k:k + WORDS_PER_LINE]) for k in range(0, len(part), WORDS_PER_LINE)]
+            coded = self.words.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.array([i for x in coded for i in x.ids], "<u4")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) != len(part):
+                raise ValueError("the tokenizer does not mark the last token of each word")
+            data = ids.tobytes()
+            self.known.update(zip(pieces[start:start + WORDS_PER_CALL], (data[a:b] for a, b in pairwise([0, *ends])), strict=True))
+
     def _add(self, pieces: set[bytes]) -> None:
         """Encode pieces that neither cache has; the older cache goes when the newer one is full."""
         known, older = self.known, self.older
         new = list(pieces.difference(known))
         known.update((p, older[p]) for p in new if p in older)
         new = [p for p in new if p not in known]
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            coded = self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            known.update((p, array("I", x.ids).tobytes()) for p, x in zip(part, coded, strict=True))
+        lower = b" ".join(new).decode().lower().split(" ") if new else []
+        plain = [w.isalpha() and (w.isascii() or max(w) < SIMPLE_LETTERS) for w in lower]
+        self._add_words(list(compress(new, plain)), list(compress(lower, plain)))
+        other = [p for p, is_plain in zip(new, plain, strict=True) if not is_plain]
+        coded = self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)
+        known.update((p, array("I", x.ids).tobytes()) for p, x in zip(other, coded, strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
@@ -139,8 +160,8 @@ class PieceEncoder:
             self.known, self.older = {}, self.known
         # Added tokens such as <|name|> are found before lower-casing.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        pieces = set().union(*split)
-        cores = {p: core for p in pieces.difference(self.known) if (core := p.rstrip(AFTER_WORDS)) != p and core[-1:].islower()}
+        pieces = set().union(*split).difference(self.known)
+        cores = {p: core for p in pieces if (core := p.rstrip(AFTER_WORDS)) != p and core[-1:].islower()}
         self._add(pieces.difference(cores).union(cores.values(), {p[len(core):] for p, core in cores.items()}))
         known = self.known
         known.update((p, known[core] + known[p[len(core):]]) for p, core in cores.items())
