@@ -61,6 +61,13 @@ def user_tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
         columns=["src_file", "line_no", "line"])
 
 
+def _valid_flows(spark: SparkSession, folder: str, job: str, require_prefix: bool = False) -> DataFrame:
+    """The valid flow records of the traffic log; invalid lines are set aside with their reason."""
+    lines = read_table(spark, folder, "traffic_log")
+    traffic.flow_quarantine(lines, require_prefix=require_prefix).write.parquet(f"{new_work_dir(spark, job)}/quarantine")
+    return traffic.flow_records(lines)
+
+
 def _sum_flows(pdf: pd.DataFrame) -> pd.DataFrame:
     return custom.checked_group_sums(pdf, pdf["phone"], ["up_flow", "down_flow"]).reset_index()
 
@@ -80,8 +87,7 @@ def user_group_reduce_traffic(spark: SparkSession, folder: str) -> DataFrame:
     The same sum serves as a combiner inside each task, so the hot phone
     reaches its group function as a handful of partial rows.
     """
-    flows = traffic.flow_records(read_table(spark, folder, "traffic_log")).select(
-        "phone", "up_flow", "down_flow")
+    flows = _valid_flows(spark, folder, "group-reduce").select("phone", "up_flow", "down_flow")
     return custom.reduce_groups(
         flows, ["phone"], _phone_total,
         "phone string, up_flow bigint, down_flow bigint, sum_flow bigint", combiner=_sum_flows)
@@ -175,25 +181,21 @@ def user_combine_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def route_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Per-phone totals placed in the partition the province rule picks."""
     totals = traffic.flow_totals(traffic.with_province(
-        traffic.flow_records(read_table(spark, folder, "traffic_log")), name="_province"))
+        _valid_flows(spark, folder, "route-by-rule", require_prefix=True), name="_province"))
     routed = custom.route_by_expression(totals, province_id("phone"), PROVINCES)
     return routed.select("partition_id", "phone", "up_flow", "down_flow", "sum_flow")
 
 
 def struct_keyed_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals grouped on a (province_id, phone) record, summed into a value record."""
-    flows = traffic.with_province(traffic.flow_records(read_table(spark, folder, "traffic_log")))
-    kv = flows.select(F.struct("province_id", "phone").alias("key"), "up_flow", "down_flow")
-    out = kv.groupBy("key").agg(F.sum("up_flow").cast("bigint").alias("u"),
-                                F.sum("down_flow").cast("bigint").alias("d"))
-    return out.select("key", F.struct(F.col("u").alias("up_flow"), F.col("d").alias("down_flow"),
-                                      (F.col("u") + F.col("d")).alias("sum_flow")).alias("value"))
+    flows = traffic.with_province(_valid_flows(spark, folder, "struct-keyed-totals", require_prefix=True))
+    totals = traffic.flow_totals(flows, ("province_id", "phone"))
+    return custom.struct_key_value(totals, ["province_id", "phone"], ["up_flow", "down_flow", "sum_flow"])
 
 
 def secondary_sort_by_phone(spark: SparkSession, folder: str) -> DataFrame:
     """Each phone's flow records in event-time order, with its first event time."""
-    flows = (traffic.flow_records(read_table(spark, folder, "traffic_log"))
-             .where(F.col("event_ms").isNotNull()))
+    flows = _valid_flows(spark, folder, "secondary-sort").where(F.col("event_ms").isNotNull())
     grouped = custom.reduce_sorted_groups(flows, ["phone"], ["event_ms", "up_flow", "down_flow"], [],
                                           values_name="flows", first_name="first_event_ms")
     return grouped.select("phone", "first_event_ms", "flows")

@@ -123,23 +123,25 @@ def upsert_traffic_totals(table: VersionedTable, log_lines: DataFrame,
     the current totals with the new lines' totals).  Files already in the
     table's log are skipped, so applying the same files again changes
     nothing.  Bad lines of the newly applied files go to
-    ``quarantine_path/version=N``.  Returns the new version, or None when
-    there was nothing new.
+    ``quarantine_path/version=N``.  Lines are summed per file and phone
+    before files are told apart, so a long log of applied files never makes
+    raw lines move.  Returns the new version, or None when there was nothing
+    new.
     """
     applied = table.applied_files().select("src_file")
-    fresh = log_lines.join(applied, "src_file", "left_anti")
-    fresh_files = fresh.select("src_file").distinct()
+    fresh_files = log_lines.select("src_file").distinct().join(applied, "src_file", "left_anti")
     if fresh_files.isEmpty():
         return None
-    new = traffic.phone_totals(fresh).select("phone", F.col("up_flow").alias("new_up"),
-                                             F.col("down_flow").alias("new_down"))
+    per_file = traffic.flow_totals(traffic.flow_records(log_lines, keep=("src_file",)), ("src_file", "phone"))
+    new = traffic.flow_totals(per_file.join(applied, "src_file", "left_anti")).select(
+        "phone", F.col("up_flow").alias("new_up"), F.col("down_flow").alias("new_down"))
     merged = table.current().join(new, "phone", "full_outer").select(
         "phone",
         checked_add(F.coalesce("up_flow", F.lit(0)), F.coalesce("new_up", F.lit(0))).alias("up_flow"),
         checked_add(F.coalesce("down_flow", F.lit(0)), F.coalesce("new_down", F.lit(0))).alias("down_flow"))
     version = table.next_version()
     if quarantine_path:
-        traffic.flow_quarantine(fresh).write.mode("errorifexists").parquet(
+        traffic.flow_quarantine(log_lines).join(applied, "src_file", "left_anti").write.mode("errorifexists").parquet(
             f"{quarantine_path}/version={version}")
     return table.commit(traffic.with_sum_flow(merged), fresh_files, version)
 

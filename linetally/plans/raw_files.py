@@ -18,6 +18,16 @@ def _refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output {path!r} exists")
 
 
+def line_table_of_files(spark: SparkSession, in_path: str, table_path: str, names: str = "*") -> DataFrame:
+    """The raw files below ``in_path`` as a line table, from which every job over such tables can start.
+
+    ``names`` is a pattern for file names.  The scan is written to ``table_path``,
+    so that lines keep their numbers however often they are read.
+    """
+    scan_raw_lines(spark, in_path, names).write.parquet(table_path)
+    return with_line_numbers(spark.read.parquet(table_path), F.lit(True))
+
+
 def run_folder_traffic_job(spark: SparkSession, in_path: str, out_path: str, work_path: str) -> DataFrame:
     """Traffic totals per input folder and phone from the ``.log`` files below ``in_path``.
 

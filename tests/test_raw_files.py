@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.plans.raw_files import run_file_compaction_job, run_folder_traffic_job
+from linetally.plans.orders import run_lookup_join_job, run_shuffle_join_job
+from linetally.plans.raw_files import line_table_of_files, run_file_compaction_job, run_folder_traffic_job
 from linetally.sources.raw import scan_raw_lines, with_line_numbers
 
 
@@ -70,3 +71,18 @@ def test_file_compaction_job(spark, scratch):
     assert sorted(map(tuple, index.collect())) == [
         ("d", "d/a", 2, 4, 0, 0), ("d", "d/b", 0, 0, 2, 4), ("d", "d/c", 2, 4, 2, 4), ("e", "e/a", 1, 2, 0, 0)]
     assert _text_in_order(f"{scratch}/archives/folder=d") == "é\n\nx\ny\n"
+
+
+def test_join_jobs_run_from_folders_of_raw_files(spark, scratch):
+    _write(f"{scratch}/in", {
+        "shop/order-1.csv": b"7,20260301,A1,2\r\n8,20260302,Z9,1\nbad\n", "shop/goods.csv": b"A1,cup,3,1.5\nA1,mug,3,2.5\n\nZ9,late,1,1\n",
+        "tsv/sales.tsv": b"7\tA1\t2\n8\tZ9\t1\n"})
+    shop = line_table_of_files(spark, f"{scratch}/in/shop", f"{scratch}/shop")
+    joined = run_shuffle_join_job(shop, f"{scratch}/joined", f"{scratch}/bad")
+    assert sorted((r.order_id, r.pname, r.price) for r in joined.collect()) == [(7, "mug", 2.5), (8, "late", 1.0)]
+    bad = spark.read.parquet(f"{scratch}/bad").where("src_file like 'order%'").collect()
+    assert [(r.src_file, r.line_no, r.line) for r in bad] == [("order-1.csv", 3, "bad")]
+    sales = line_table_of_files(spark, f"{scratch}/in/tsv", f"{scratch}/tsv")
+    goods = line_table_of_files(spark, f"{scratch}/in/shop", f"{scratch}/goods", "goods*")
+    named = run_lookup_join_job(sales, goods, f"{scratch}/named", f"{scratch}/bad-sales")
+    assert sorted((r.line_no, r.out_line) for r in named.collect()) == [(1, "7\tA1\t2\tmug"), (2, "8\tZ9\t1\tnull")]
