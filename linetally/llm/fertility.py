@@ -32,17 +32,19 @@ class Band(NamedTuple):
     most_chars_per_token: float
     most_byte_share: float
     least_entropy: float
+    most_symbol_share: float
 
 
-#: Wide bands for prose, lists and code alike in the vocabulary of `piece_bpe_32k.model`: they bound
-#: text of a language from below and reject what the vocabulary cannot have been made for.
-LATIN = Band(1.6, 12.0, 0.10, 4.0)
-OTHER = Band(0.35, 12.0, 0.95, 3.5)
+#: Bands in the vocabulary of `piece_bpe_32k.model`. The least characters per token of a language lie
+#: where about one in a hundred clean documents falls below. In French and Spanish much symbol-laden
+#: text lies above that, so the share of symbols has its own bound: clean text stays far under it.
+LATIN = Band(1.6, 12.0, 0.10, 4.0, 0.05)
+OTHER = Band(0.35, 12.0, 0.95, 3.5, 0.05)
 BANDS = {
-    "en": LATIN._replace(least_chars_per_token=1.95),
-    "de": LATIN._replace(least_chars_per_token=1.95),
-    "fr": LATIN._replace(least_chars_per_token=1.75),
-    "es": LATIN._replace(least_chars_per_token=1.7),
+    "en": LATIN._replace(least_chars_per_token=2.1),
+    "de": LATIN._replace(least_chars_per_token=2.13),
+    "fr": LATIN._replace(least_chars_per_token=1.84),
+    "es": LATIN._replace(least_chars_per_token=1.82),
 }
 
 MEASURES = (
@@ -162,6 +164,7 @@ def within_band(m: Column, lang: Column, bands: dict[str, Band] | None = None, o
             m["chars_per_token"].between(band.least_chars_per_token, band.most_chars_per_token)
             & (m["byte_share"] <= band.most_byte_share)
             & (m["entropy"] >= band.least_entropy)
+            & (m["n_symbols"] <= band.most_symbol_share * m["word_chars"])
         )
 
     verdict = F
