@@ -24,15 +24,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, or the null id where a group has no other.
-
-    Where an id repeats, the row that sorts first stays.
-    """
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    no_id = F.lit(-(2**63))
-    first = groups.select(F.coalesce("component_id", no_id).alias("_id")).distinct()
-    kept = docs.withColumn("_id", F.coalesce("doc_id", no_id)).join(first, "_id", "left_semi")
-    return kept.groupBy("_id").agg(F.min(F.struct(*docs.columns)).alias("_row")).select("_row.*")
+    """Keep one document of each group: that with the smallest id, or one without an id where no other is."""
+    return simhash.without_near_duplicates(docs, shingle=3, distance=2)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

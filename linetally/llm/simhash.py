@@ -180,6 +180,12 @@ def near_links(codes: DataFrame, distance: int = 2) -> DataFrame:
     return spread.mapInArrow(search, "a long, b long").distinct()
 
 
+def _grouped(codes: DataFrame, distance: int) -> DataFrame:
+    """`codes`, one row for each fingerprint in its column `code`, with one fingerprint of the group as `root`."""
+    roots = connected(near_links(codes.select("code"), distance))
+    return codes.join(roots, codes["code"] == roots["node"], "left").withColumn("root", F.coalesce("root", "code")).drop("node")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = 3, distance: int = 2) -> DataFrame:
     """(id, fingerprint as long, component_id) for every row of `docs`.
@@ -191,15 +197,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints = saved(docs.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column), shingle).alias("code")), "fingerprints")
     firsts = saved(prints.groupBy("code").agg(F.min("id").alias("first")), "codes")
-    roots = connected(near_links(firsts.select("code"), distance))
-    reached = firsts.join(roots, firsts["code"] == roots["node"], "left").select(
-        "code", "first", F.coalesce("root", "code").alias("root"))
+    reached = _grouped(firsts, distance)
     groups = reached.groupBy("root").agg(F.min("first").alias("component_id"))
     named = reached.select(F.col("code").alias("_code"), "root").join(groups, "root").select("_code", "component_id")
     return prints.join(named, prints["code"] == named["_code"]).select(
         F.col("id").alias(id_column), F.col("code").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            shingle: int = 3, distance: int = 2) -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest id, a null id last.
+
+    Rows are told apart by a written key, not by their id, which can be null or repeat.
+    """
+    keyed = saved(docs.withColumn("_code", fingerprints(F.col(text_column), shingle)).withColumn("_key", F.monotonically_increasing_id()), "keyed")
+    order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col("_key").alias("key"))
+    firsts = saved(keyed.groupBy(F.col("_code").alias("code")).agg(F.min(order).alias("first")), "codes")
+    kept = _grouped(firsts, distance).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
+
+
 def hex_code(code: Column) -> Column:
     """A fingerprint as 16 lower-case hexadecimal digits."""
     return F.lower(F.lpad(F.hex(code), 16, "0"))
