@@ -1,9 +1,10 @@
 """Secrets in text: three fixed rules, and a character network that judges every other candidate.
 
 The network is a small convolution over the characters of a candidate and its surroundings, written
-in numpy. It passes once over a text, whatever the number of candidates. It learns
-from findings labelled by the rules in a bounded sample of documents and from invented credentials and
-look-alikes, and its threshold keeps a stated share of held-out secrets.
+in numpy. It passes once over a text, whatever the number of candidates. It learns from what the rules
+find in a bounded sample of documents and from invented credentials and look-alikes, also set into
+places of those documents. What no rule finds there has no label and is not learned from. The
+threshold keeps a stated share of held-out secrets that the rules do not match.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ LEFT, BODY, RIGHT = 24, 40, 16
 STEP = 8
 WIDTH, FILTERS = 5, 16
 
-#: Bounds of the training sample: documents searched, and labelled findings used.
-SAMPLE_DOCS, SAMPLE_FINDINGS = 20_000, 4_000
+#: Bounds of the training sample: documents searched, findings used, and places taken from a document.
+SAMPLE_DOCS, SAMPLE_FINDINGS, PLACES = 20_000, 4_000, 4
 
 #: Parts of candidates judged at a time, which bounds memory for long texts.
 PARTS_AT_ONCE = 2_000
@@ -186,8 +187,14 @@ def invented_findings(n: int, seed: int = 7, places: list[tuple[str, str]] | Non
     return out
 
 
+def matched(seen: bytes) -> bool:
+    """Whether a fixed rule finds something in the candidate of a window."""
+    text = seen.decode()
+    return any(a < len(text) - RIGHT and b > LEFT for _, a, b in rule_spans(text, seen))
+
+
 def train(findings: list[tuple[bytes, int]], recall: float = 0.98, epochs: int = 12, seed: int = 11) -> Network:
-    """Fit on two thirds of the findings; calibrate and choose the threshold on the rest."""
+    """Fit on two thirds of the findings; calibrate on the rest and choose the threshold on its secrets that no rule matches."""
     rng = np.random.default_rng(seed)
     findings = [findings[i] for i in rng.permutation(len(findings))]
     codes = np.stack([_codes(w.ljust(LEFT + BODY + RIGHT, b"\0")) for w, _ in findings])
@@ -232,7 +239,8 @@ def train(findings: list[tuple[bytes, int]], recall: float = 0.98, epochs: int =
         miss = 1 / (1 + np.exp(-np.clip(held * scale[0] + scale[1], -40, 40))) - truth
         scale = scale - 0.1 * np.array([(miss * held).mean(), miss.mean()])
     net = net._replace(scale=scale)
-    sure = np.sort(net.chances(held[truth == 1]))
+    unmatched = np.array([y == 1 and not matched(w) for w, y in findings[cut:]])
+    sure = np.sort(net.chances(held[unmatched]))
     return net._replace(threshold=float(min(0.9, sure[int((1 - recall) * len(sure))])))
 
 
@@ -247,30 +255,39 @@ def find(text: bytes, net: Network | None) -> list[tuple[str, int, int, float]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def labelled_sample(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[tuple[bytes, int]]:
-    """Candidates from a bounded sample of documents, chosen by a hash of their id; label 1 where a rule finds them."""
+def corpus_sample(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[list[bytes], list[tuple[str, str]]]:
+    """From a bounded sample of documents, chosen by a hash of their id: windows of the rules' findings, and places.
+
+    A place is the text before and after a candidate that no rule finds; the candidate itself is left
+    out, as nobody knows whether it is a secret.
+    """
     share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
     chosen = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, labels = [], []
+            seen, found = [], []
             for texts in arrow_bytes(batch.column(0)):
                 for raw in texts:
                     text = raw.decode()
                     fixed = rule_spans(text, raw)
-                    for (a, b), y in [((a, b), 1) for _, a, b in fixed] + [(x, 0) for x in candidates(text, fixed)]:
-                        seen.append(window(text, a, b))
-                        labels.append(y)
-            yield pa.record_batch([pa.array(seen, pa.binary()), pa.array(labels, pa.int32())], ["seen", "label"])
+                    free = candidates(text, fixed)
+                    seen += [window(text, a, b) for _, a, b in fixed]
+                    found += [True] * len(fixed)
+                    for a, b in free[::max(1, len(free) // PLACES)]:
+                        seen.append(window(text[:a][-LEFT:] + text[b:b + RIGHT], min(a, LEFT), min(a, LEFT)))
+                        found.append(False)
+            yield pa.record_batch([pa.array(seen, pa.binary()), pa.array(found, pa.bool_())], ["seen", "found"])
 
-    found = chosen.select(F.col(text_column).cast("binary").alias("text")).mapInArrow(label, "seen binary, label int").distinct()
-    return [(bytes(r.seen), r.label) for r in found.orderBy(F.xxhash64("seen"), "label").limit(SAMPLE_FINDINGS).collect()]
+    rows = chosen.select(F.col(text_column).cast("binary").alias("text")).mapInArrow(label, "seen binary, found boolean").distinct()
+    secrets, places = ([bytes(r.seen) for r in rows.where(kind).orderBy(F.xxhash64("seen")).limit(SAMPLE_FINDINGS).collect()] for kind in ("found", "not found"))
+    return secrets, [(x[:LEFT].decode(), x[LEFT:].decode()) for x in places]
 
 
 def train_on(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Network:
-    """The network for a corpus: its own labelled findings and as many invented ones at most."""
-    return train(labelled_sample(docs, id_column, text_column) + invented_findings(SAMPLE_FINDINGS))
+    """The network for a corpus: what the rules find in it, and invented findings, most of them set into its texts."""
+    secrets, places = corpus_sample(docs, id_column, text_column)
+    return train([(w, 1) for w in secrets] + invented_findings(2 * SAMPLE_FINDINGS, places=places))
 
 
 def secret_spans(text: Column, net: Network | None) -> Column:
