@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.llm import bpe, fertility, mixing, secret_scan, simhash
+from linetally.llm.centroids import cluster
 from linetally.llm.context_mixing import score_texts
 from linetally.llm.pivot_search import top_products
 from linetally.llm.repeated_passages import without_repeats
@@ -104,3 +105,15 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat a passage of an earlier one, and a digest of the rest."""
     cleaned = without_repeats(_table(spark, folder, "documents"), window=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster, its squared distance to the centroid, and what describes the clustering."""
+    found = cluster(_table(spark, folder, "embeddings"), count=40, rounds=5, width=64,
+                    start_order=F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256))
+    known = found.centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("center").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"))
+    # One row for each centroid.
+    return found.members.join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
