@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linetally.llm import bpe, fertility, mixing, secret_scan, simhash
 from linetally.llm.centroids import cluster
 from linetally.llm.context_mixing import score_texts
+from linetally.llm.periodic_runs import repetition
 from linetally.llm.pivot_search import top_products
 from linetally.llm.repeated_passages import without_repeats
 from linetally.llm.token_files import token_rows
@@ -117,3 +118,16 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     # One row for each centroid.
     return found.members.join(F.broadcast(known), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The stretches of every document that repeat the same words over and over, and a digest of the text without them."""
+    found = docs.select("doc_id", repetition(F.col("text"), least=12).alias("x")).select("doc_id", "x.*")
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    greatest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"])))
+    length = -greatest["col1"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), greatest["start"].alias("start"), length.alias("length"),
+        greatest["period"].alias("period"), F.floor(1000 * length / greatest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
