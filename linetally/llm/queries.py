@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from linetally.llm import bpe, fertility, mixing, secret_scan, simhash
 from linetally.llm.centroids import cluster
+from linetally.llm.chat_trees import packed_conversations, read_conversations
 from linetally.llm.context_mixing import score_texts
 from linetally.llm.periodic_runs import repetition
 from linetally.llm.pivot_search import top_products
 from linetally.llm.repeated_passages import without_repeats
+from linetally.llm.storage import saved
 from linetally.llm.token_files import token_rows
 from linetally.llm.web_archive import archived_pages
 
@@ -28,7 +30,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-WORD_BPE, PIECE_BPE = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_BPE, PIECE_BPE, BYTE_BPE = "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.json"
 MIX_WEIGHTS, MIX_SHARE, MOST_REPEATS = (3, 1, 2), 1.5, 2.0
 
 
@@ -131,3 +133,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         greatest["period"].alias("period"), F.floor(1000 * length / greatest["period"]).alias("exponent_milli"),
         F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Pack all conversations into written prefix-tree sequences and describe them from what these hold."""
+    packed = saved(packed_conversations(turns, tokenizer_file(BYTE_BPE)), "conversations")
+    read = read_conversations(packed, tokenizer_file(BYTE_BPE))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars")

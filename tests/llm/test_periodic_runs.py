@@ -25,8 +25,7 @@ def plain_runs(letters, least):
                 i += 1
             length = i - start + period
             part = letters[start:start + length]
-            smallest = next(q for q in range(1, length + 1) if part[q:] == part[:-q or None][:length - q])
-            if i > start and smallest == period and length >= max(least, 2 * period):
+            if i > start and length >= max(least, 2 * period) and not any(part[q:] == part[:-q] for q in range(1, period)):
                 found.append((start, length, period))
             i += 1
     return sorted(found, key=lambda r: (r[0], r[2]))
