@@ -21,6 +21,7 @@ FIELD_SEPARATOR = "\t"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_MEASURE = "bad_measure"
 SHORT_PHONE = "short_phone"
+BAD_TIME = "bad_time"
 MIN_FLOW_FIELDS = 3
 
 
@@ -57,17 +58,25 @@ def flow_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
 CERTAINLY_VALID = r"(?s)^(?:.*\t)?[+-]?[0-9]{1,18}\t[+-]?[0-9]{1,18}\t[^\t]+\t*\z"
 
 
+# The same for the event time in field 0.
+CERTAINLY_TIMED = r"^[+-]?[0-9]{1,18}\t"
+
+
 def flow_quarantine(lines: DataFrame, line_col: str = "line",
-                    require_prefix: bool = False) -> DataFrame:
+                    require_prefix: bool = False, require_time: bool = False) -> DataFrame:
     """Invalid lines with ``src_file``, ``line_no``, ``line`` and ``reason``.
 
     One regular expression first sets aside lines that are certainly valid,
-    so only the rest go through the full parse.
+    so only the rest go through the full parse.  ``require_prefix`` and
+    ``require_time`` also set aside lines without a province or event time.
     """
     if not require_prefix:
-        lines = lines.where(~F.col(line_col).rlike(CERTAINLY_VALID))
+        valid = F.col(line_col).rlike(CERTAINLY_VALID)
+        lines = lines.where(~(valid & F.col(line_col).rlike(CERTAINLY_TIMED) if require_time else valid))
     parsed = parse_flow_lines(lines, line_col)
     reason = F.col("reason")
+    if require_time:
+        reason = F.coalesce(reason, F.when(F.col("event_ms").isNull(), F.lit(BAD_TIME)))
     if require_prefix:
         reason = F.coalesce(reason, F.when(~has_province_prefix("phone"), F.lit(SHORT_PHONE)))
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.province import province_id
 from linetally.operators import custom, traffic
+from linetally.operators.folds import fold_sorted_groups
 from linetally.plans.sql_fragments import FLOWS, PROVINCE_FLOWS
 from linetally.session import new_work_dir
 from linetally.sources import read_table
@@ -161,6 +162,62 @@ def phone_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/sessions")
 
 
+BUNDLE_SIZE = 1_000_000
+BUNDLE_SCHEMA = ("phone string, bundle bigint, first_event_ms bigint, last_event_ms bigint, lines bigint, "
+                 "up_flow bigint, down_flow bigint, used_up boolean")
+
+
+class DataBundles:
+    """A phone's traffic in data bundles: each ends with the record that uses it up."""
+
+    def __init__(self, key: tuple[Any, ...], size: int = BUNDLE_SIZE):
+        self.phone, self.size, self.number = key[0], size, 0
+        self._open()
+
+    def _open(self) -> None:
+        self.number += 1
+        self.lines = self.up = self.down = 0
+        self.first_ms = self.last_ms = None
+
+    def _row(self) -> tuple:
+        return (self.phone, self.number, self.first_ms, self.last_ms, self.lines, self.up, self.down, self.up + self.down >= self.size)
+
+    def add(self, event_ms: int, up_flow: int, down_flow: int) -> list[tuple]:
+        if not self.lines:
+            self.first_ms = event_ms
+        self.last_ms = event_ms
+        self.lines, self.up, self.down = self.lines + 1, self.up + up_flow, self.down + down_flow
+        if self.up + self.down < self.size:
+            return []
+        used = self._row()
+        self._open()
+        return [used]
+
+    def end(self) -> list[tuple]:
+        return [self._row()] if self.lines else []
+
+
+def phone_data_bundles(flows: DataFrame, size: int = BUNDLE_SIZE) -> DataFrame:
+    """Bill each phone's records, in time order, in bundles of ``size`` bytes.
+
+    Where a bundle starts depends on all earlier records, so partial sums can't
+    help; a phone with very many records is folded range by range instead.
+    Records without an event time are left out.
+    """
+    timed = flows.where(F.col("event_ms").isNotNull()).select("phone", "event_ms", "up_flow", "down_flow")
+    return fold_sorted_groups(timed, ["phone"], ["event_ms", "up_flow", "down_flow"],
+                              lambda key: DataBundles(key, size), BUNDLE_SCHEMA)
+
+
+def phone_data_bundles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Data bundles of every phone, written as a table; invalid and untimed lines are set aside."""
+    work = new_work_dir(spark, "phone-data-bundles")
+    lines = read_table(spark, folder, "traffic_log")
+    phone_data_bundles(traffic.flow_records(lines)).write.parquet(f"{work}/bundles")
+    traffic.flow_quarantine(lines, require_time=True).write.parquet(f"{work}/quarantine")
+    return spark.read.schema(BUNDLE_SCHEMA).parquet(f"{work}/bundles")
+
+
 def _combine_counts(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.groupby("word", as_index=False, sort=False)["cnt"].sum()
 
@@ -230,3 +287,18 @@ SELECT phone, min(event_ms) AS first_event_ms, max(event_ms) AS last_event_ms, c
        CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
        CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
 FROM cut GROUP BY phone, session"""
+
+
+PHONE_BUNDLES_SQL = f"""WITH RECURSIVE {FLOWS},
+numbered AS MATERIALIZED (
+  SELECT phone, event_ms, up_flow, down_flow, row_number() OVER (PARTITION BY phone ORDER BY event_ms, up_flow, down_flow) AS i
+  FROM flows WHERE event_ms IS NOT NULL),
+walk AS (
+  SELECT phone, i, event_ms, up_flow, down_flow, 1 AS bundle, up_flow::HUGEINT + down_flow AS used FROM numbered WHERE i = 1
+  UNION ALL
+  SELECT n.phone, n.i, n.event_ms, n.up_flow, n.down_flow, CASE WHEN w.used >= {BUNDLE_SIZE} THEN w.bundle + 1 ELSE w.bundle END,
+         CASE WHEN w.used >= {BUNDLE_SIZE} THEN 0 ELSE w.used END + n.up_flow + n.down_flow
+  FROM walk w JOIN numbered n ON n.phone = w.phone AND n.i = w.i + 1)
+SELECT phone, CAST(bundle AS BIGINT) AS bundle, min(event_ms) AS first_event_ms, max(event_ms) AS last_event_ms, count(*) AS lines,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow, sum(up_flow) + sum(down_flow) >= {BUNDLE_SIZE} AS used_up
+FROM walk GROUP BY phone, bundle"""

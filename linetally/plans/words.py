@@ -9,7 +9,7 @@ from linetally.functions import hash_shard
 from linetally.operators import offsets, ordering, sketches, words
 from linetally.plans.sql_fragments import SPACE, TOKENS, split
 from linetally.sinks import check_output_path, tsv_line, write_sharded, write_tsv
-from linetally.session import new_work_dir
+from linetally.session import checkpoint_root, new_work_dir
 from linetally.sources import read_table, small_file_packing
 
 TEXT_TABLE = "text_files"
@@ -20,24 +20,17 @@ def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TEXT_TABLE)
 
 
-def read_word_count_text(spark: SparkSession, path: str) -> DataFrame:
-    """Parse ``word TAB cnt`` lines; the word may itself contain tabs."""
-    value = F.col("value")
-    cnt = F.substring_index(value, "\t", -1)
-    word = F.expr("substring(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
-    return spark.read.text(path).select(word.alias("word"), cnt.cast("bigint").alias("cnt"))
-
-
 def run_word_count_job(lines: DataFrame, out_path: str, input_paths: tuple[str, ...] = ()) -> DataFrame:
     """Count words and write ``word TAB cnt`` lines ascending by word bytes.
 
-    Fails if ``out_path`` exists.  Returns the counts read back from the
-    written text.
+    Fails if ``out_path`` exists.  Returns the counts from which the text was
+    written: words may hold characters that readers of text take for breaks.
     """
     check_output_path(out_path, input_paths)
-    counts = words.count_words(lines).orderBy("word")
+    checkpoint_root(lines.sparkSession)
+    counts = words.count_words(lines).orderBy("word").checkpoint(eager=True)
     write_tsv(counts, ["word", "cnt"], out_path)
-    return read_word_count_text(lines.sparkSession, out_path)
+    return counts
 
 
 def run_small_files_word_count_job(lines: DataFrame, out_path: str,
@@ -54,13 +47,10 @@ def run_small_files_word_count_job(lines: DataFrame, out_path: str,
 
 def run_hash_shard_job(lines: DataFrame, out_path: str, shards: int = SHARDS) -> DataFrame:
     """Word counts split into ``shards`` folders by the classic text hash."""
-    counts = words.count_words(lines).withColumn("shard", hash_shard("word", shards))
-    write_sharded(counts, "shard", tsv_line("word", "cnt"), out_path, shards=range(5))
-    spark = lines.sparkSession
-    back = spark.read.schema("value string, shard int").text(out_path)
-    cnt = F.substring_index("value", "\t", -1)
-    word = F.expr("substring(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
-    return back.select(word.alias("word"), cnt.cast("bigint").alias("cnt"), F.col("shard").cast("int"))
+    checkpoint_root(lines.sparkSession)
+    counts = words.count_words(lines).withColumn("shard", hash_shard("word", shards)).checkpoint(eager=True)
+    write_sharded(counts, "shard", tsv_line("word", "cnt"), out_path, shards=range(shards))
+    return counts.withColumn("shard", F.col("shard").cast("int"))
 
 
 # Queries over a folder of line tables -------------------------------------------------

@@ -9,9 +9,9 @@ from linetally.sources.lines import (
     scan_by_filename,
     scan_small_files,
     scan_text_lines,
-    scan_text_offsets,
     small_file_packing,
 )
+from linetally.sources.offsets import scan_text_offsets
 
 __all__ = [
     "base_name", "lines_before_first_empty", "read_line_table", "read_table", "scan_by_filename",

@@ -11,7 +11,6 @@ without line numbers, which is all a word count needs.
 from __future__ import annotations
 
 import contextlib
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,57 +41,18 @@ def scan_text_lines(spark: SparkSession, path: str, valid_utf8: bool = True) ->
             .select(F.col("_metadata.file_path").alias("src_file"), value.alias("line")))
 
 
-_LINE_BREAK = re.compile(rb"\r\n|\r|\n")
-_BOM = b"\xef\xbb\xbf"
-
-
-def lines_with_offsets(path: str, data: bytes):
-    """``(path, offset, line)`` for each line of one file's bytes.
-
-    Lines end at LF, CR or CRLF; a last line without a break counts, a final
-    break adds no empty line.  A UTF-8 byte-order mark before the first line
-    is not part of it, but offsets count from the file's first byte.  Bytes
-    that are not UTF-8 become U+FFFD.
-    """
-    pos = 0
-    for match in _LINE_BREAK.finditer(data):
-        yield path, pos, _text(data, pos, match.start())
-        pos = match.end()
-    if pos < len(data):
-        yield path, pos, _text(data, pos, len(data))
-
-
-def _text(data: bytes, start: int, end: int) -> str:
-    if start == 0 and data.startswith(_BOM):
-        start = len(_BOM)
-    return data[start:end].decode("utf-8", errors="replace")
-
-
-def scan_text_offsets(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Raw text files as a line table with byte offsets: ``src_file``, ``offset``, ``line``.
-
-    The text DataFrame source does not report where a line starts, so files
-    are read whole (Spark lists them, skipping hidden ones, and packs them
-    into partitions) and split into lines in the task.  Each file must fit
-    in a task's memory; lines pass through Python once.
-    """
-    sc = spark.sparkContext
-    files = sc.binaryFiles(path, min_partitions or sc.defaultParallelism)
-    rows = files.flatMap(lambda record: lines_with_offsets(record[0], record[1]))
-    return spark.createDataFrame(rows, "src_file string, offset bigint, line string")
-
-
 @contextlib.contextmanager
 def small_file_packing(spark: SparkSession, max_bytes: int = 4 << 20, open_cost: int = 4 << 10):
     """Pack many small files into few read tasks while the block runs.
 
     ``max_bytes`` caps the input of one task; ``open_cost`` is what opening a
-    file is charged, so a low value lets many small files share a task.  File
-    scans are split when a job is planned, so the action must run inside the
-    block.
+    file is charged, so a low value lets many small files share a task.  Tasks
+    are filled up to ``max_bytes`` even where cores stay idle.  File scans are
+    split when a job is planned, so the action must run inside the block.
     """
     keys = {"spark.sql.files.maxPartitionBytes": str(max_bytes),
-            "spark.sql.files.openCostInBytes": str(open_cost)}
+            "spark.sql.files.openCostInBytes": str(open_cost),
+            "spark.sql.files.minPartitionNum": "1"}
     before = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)

@@ -55,6 +55,7 @@ PAIRS = [
     (extensions.user_tokenize_lines, words.TOKENS_WITH_POSITION_SQL),
     (extensions.user_group_reduce_traffic, traffic.PHONE_TOTALS_SQL),
     (extensions.phone_sessions_job, extensions.PHONE_SESSIONS_SQL),
+    (extensions.phone_data_bundles_job, extensions.PHONE_BUNDLES_SQL),
     (extensions.user_combine_word_count, words.WORD_COUNTS_SQL),
     (extensions.route_by_rule, extensions.ROUTED_TOTALS_SQL),
     (extensions.struct_keyed_totals, extensions.STRUCT_KEYED_TOTALS_SQL),

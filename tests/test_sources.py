@@ -1,5 +1,8 @@
 import os
+import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from linetally.operators import words
@@ -34,7 +37,7 @@ def test_small_files_are_packed_into_few_tasks(spark, scratch):
         _write(f"{scratch}/small/f{i:03d}.txt", (f"w{i % 7} x " * 128).encode()[:1023] + b"\n")
     with small_file_packing(spark, max_bytes=4 << 20, open_cost=4 << 10):
         packed = scan_small_files(spark, f"{scratch}/small")
-        assert packed.rdd.getNumPartitions() <= 8
+        assert packed.rdd.getNumPartitions() == 1
         counts = {r.word: r.cnt for r in words.count_words(packed).collect()}
     plain = {r.word: r.cnt for r in words.count_words(scan_text_lines(spark, f"{scratch}/small")).collect()}
     assert counts == plain and sum(counts.values()) > 0
@@ -63,19 +66,46 @@ def test_invalid_utf8_becomes_replacement_characters(spark, scratch):
     assert lines == ["ok caf\ufffde"]
 
 
-def test_lines_with_offsets_edge_cases():
-    from linetally.sources.lines import lines_with_offsets
-
-    def split(data):
-        return [(o, t) for _, o, t in lines_with_offsets("f", data)]
-
-    assert split(b"a\nb") == [(0, "a"), (2, "b")]
-    assert split(b"") == []
-    assert split(b"\n") == [(0, "")]
-    assert split(b"a\r") == [(0, "a")]
-    assert split(b"\xef\xbb\xbf\r\nx") == [(0, ""), (5, "x")]
-    # Made-up bytes that are not UTF-8.
-    assert split(b"\xff\n") == [(0, "�")]
+def whole_file_offsets(data: bytes):
+    """Offset and text of each line of a file read whole."""
+    found, start = [], 0
+    for end in re.finditer(rb"\r\n|\r|\n|\Z", data):
+        if end.start() < len(data) or start < len(data):
+            line = data[start:end.start()]
+            line = line.removeprefix(b"\xef\xbb\xbf") if start == 0 else line
+            if line or end.start() < len(data):
+                found.append((start, line.decode(errors="replace")))
+        start = end.end()
+    return found
+
+
+# Made-up files: breaks of all kinds, a byte-order mark, bytes that are not UTF-8, no last break.
+EDGE_CASES = [b"a\nb", b"\n", b"a\r", b"\r", b"\r\r\n\n\r", b"\xef\xbb\xbf\r\nx", b"\xef\xbb\xbf", b"\xef\xbb\xbfa", b"\xff\n", b"a b\rc\n"]
+
+
+@pytest.mark.parametrize("split_bytes", [7, 64, 1 << 20])
+def test_offsets_are_the_same_in_one_split_and_in_many(spark, scratch, split_bytes):
+    draw = random.Random(split_bytes)
+    files = {f"edge {i}+%41.txt": data for i, data in enumerate(EDGE_CASES)}
+    for i in range(6):
+        mark = b"\xef\xbb\xbf" if i % 2 else b""
+        files[f"f{i}.txt"] = mark + b"".join(b"x" * draw.randrange(12) + draw.choice([b"\n", b"\r\n", b"\r", "é\n".encode()]) for _ in range(80))
+    files["empty.txt"] = b""
+    for name, data in files.items():
+        _write(f"{scratch}/in/sub/{name}", data)
+    keys = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        rows = scan_text_offsets(spark, f"{scratch}/in").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    found = {name: [] for name in files}
+    for r in rows:
+        found[r.src_file.rsplit("/", 1)[-1]].append((r.offset, r.line))
+    assert {name: sorted(x) for name, x in found.items()} == {name: whole_file_offsets(data) for name, data in files.items()}
 
 
 def test_text_offsets_over_nested_folders_with_a_glob(spark, scratch):
