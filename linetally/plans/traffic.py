@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions import checked_sum, split_fields
+from linetally.functions import checked_sum
 from linetally.operators import ordering, sketches, traffic
 from linetally.plans.sql_fragments import FLOWS, PHONE_TOTALS_SELECT, PROVINCE_FLOWS, TOTALS, long
-from linetally.sinks import check_output_path, tsv_line, write_by_bucket, write_tsv
-from linetally.session import new_work_dir
+from linetally.sinks import check_output_path, tsv_line, write_by_bucket, write_output, write_tsv
+from linetally.session import checkpoint_root, new_work_dir
 from linetally.sources import read_table
 from linetally.sources.paths import read_if_written
 
@@ -35,27 +35,20 @@ def _totals_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TOTALS_TABLE)
 
 
-def read_totals_text(spark: SparkSession, path: str) -> DataFrame:
-    """Parse ``phone TAB up TAB down TAB sum`` text back into typed columns."""
-    f = split_fields("value", "\t")
-    return spark.read.text(path).select(
-        F.get(f, 0).alias("phone"), F.get(f, 1).cast("bigint").alias("up_flow"),
-        F.get(f, 2).cast("bigint").alias("down_flow"), F.get(f, 3).cast("bigint").alias("sum_flow"))
-
-
 # Jobs --------------------------------------------------------------------------------
 
 def run_traffic_totals_job(log_lines: DataFrame, out_path: str, quarantine_path: str,
                            input_paths: tuple[str, ...] = ()) -> DataFrame:
     """Per-phone totals written as TAB text ascending by phone; bad lines set aside.
 
-    Fails if ``out_path`` exists.  Returns the totals read back from the text.
+    Fails if ``out_path`` exists.  Returns the totals from which the text was written.
     """
     check_output_path(out_path, input_paths)
-    totals = traffic.phone_totals(log_lines).orderBy("phone")
+    checkpoint_root(log_lines.sparkSession)
+    totals = traffic.phone_totals(log_lines).orderBy("phone").checkpoint(eager=True)
     write_tsv(totals, TOTALS_COLUMNS, out_path)
     traffic.flow_quarantine(log_lines).write.mode("errorifexists").parquet(quarantine_path)
-    return read_totals_text(log_lines.sparkSession, out_path)
+    return totals
 
 
 def rank_totals_lines(totals_lines: DataFrame) -> DataFrame:
@@ -74,16 +67,16 @@ def run_traffic_ranking_job(totals_lines: DataFrame, out_path: str, quarantine_p
 
     The stored total is ignored and recomputed.  ``mode="overwrite"``
     replaces an existing output, as the ranking step of a rerun pipeline
-    does; an output path equal to or inside an input path is refused either
-    way, since replacing it would delete the input.
+    does, once the new ranking is complete: a job that dies before leaves the
+    old one in place.  An output path equal to or inside an input path is
+    refused either way, since replacing it would take the input away.
     """
     check_output_path(out_path, input_paths)
     check_output_path(quarantine_path, input_paths)
     ranked = rank_totals_lines(totals_lines)
     write_tsv(ranked.orderBy("position"), TOTALS_COLUMNS, out_path, mode=mode)
-    (traffic.parse_totals_lines(totals_lines).where(F.col("reason").isNotNull())
-     .select("src_file", "line_no", "line", "reason")
-     .write.mode(mode).parquet(quarantine_path))
+    invalid = traffic.parse_totals_lines(totals_lines).where(F.col("reason").isNotNull())
+    write_output(invalid.select("src_file", "line_no", "line", "reason"), quarantine_path, mode, "parquet")
     return ranked
 
 
@@ -97,7 +90,8 @@ def run_totals_and_ranking_job(log_lines: DataFrame, work_path: str,
     spark = log_lines.sparkSession
     step1 = f"{work_path}/totals"
     run_traffic_totals_job(log_lines, step1, f"{work_path}/quarantine", input_paths)
-    step1_lines = spark.read.text(step1).select(
+    # A phone as written may hold a CR, so only LF ends a line here.
+    step1_lines = spark.read.option("lineSep", "\n").text(step1).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     return run_traffic_ranking_job(step1_lines, f"{work_path}/ranking",
@@ -108,18 +102,13 @@ def run_traffic_by_province_job(log_lines: DataFrame, out_path: str, quarantine_
                                 input_paths: tuple[str, ...] = ()) -> DataFrame:
     """Per-phone totals in one folder per province, ascending by phone inside."""
     check_output_path(out_path, input_paths)
-    totals = traffic.province_totals(log_lines)
+    checkpoint_root(log_lines.sparkSession)
+    totals = traffic.province_totals(log_lines).checkpoint(eager=True)
     write_by_bucket(totals, "province_id", ["phone"], tsv_line(*TOTALS_COLUMNS), out_path,
                     buckets=range(5))
     traffic.flow_quarantine(log_lines, require_prefix=True).write.mode("errorifexists").parquet(
         quarantine_path)
-    spark = log_lines.sparkSession
-    back = spark.read.schema("value string, province_id int").text(out_path)
-    f = split_fields("value", "\t")
-    return back.select("province_id", F.get(f, 0).alias("phone"),
-                       F.get(f, 1).cast("bigint").alias("up_flow"),
-                       F.get(f, 2).cast("bigint").alias("down_flow"),
-                       F.get(f, 3).cast("bigint").alias("sum_flow"))
+    return totals
 
 
 RECORD_COLUMNS = ["src_file", "line_no", "arrived", "event_ms", "phone", "up_flow", "down_flow"]

@@ -56,7 +56,7 @@ def run_hash_shard_job(lines: DataFrame, out_path: str, shards: int = SHARDS) ->
 # Queries over a folder of line tables -------------------------------------------------
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Word count of all text lines, written as text and read back."""
+    """Word count of all text lines, also written as text."""
     out = new_work_dir(spark, "word-count")
     return run_word_count_job(_text_lines(spark, folder), out, (folder,))
 

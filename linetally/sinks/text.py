@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.sinks.replace import replace_output
 from linetally.sources.paths import read_if_written
 
 
@@ -23,7 +24,7 @@ def _norm(path: str) -> str:
 def check_output_path(out_path: str, input_paths: Iterable[str] = ()) -> None:
     """Refuse an output path that equals or lies inside an input path.
 
-    Overwriting such a path would delete the input before it is read.
+    Overwriting such a path would take the input away before it is read.
     """
     out = _norm(out_path)
     for raw in input_paths:
@@ -42,13 +43,28 @@ def tsv_line(*cols) -> Column:
     return F.concat_ws("\t", *[_text(c) for c in cols])
 
 
+def write_output(df: DataFrame, path: str, mode: str = "errorifexists", file_format: str = "text",
+                 folders: tuple[str, ...] = ()) -> None:
+    """Write ``df`` with one folder per value of the ``folders`` columns.
+
+    ``overwrite`` keeps an existing output until the new one is complete.
+    """
+    def write(to: str, how: str = "errorifexists") -> None:
+        df.write.mode(how).partitionBy(*folders).format(file_format).save(to)
+
+    if mode == "overwrite":
+        replace_output(df.sparkSession, path, write)
+    else:
+        write(path, mode)
+
+
 def write_lines(df: DataFrame, col, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row from a single string column.
 
     The default mode fails when ``path`` exists; ``overwrite`` replaces it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    df.select(c.alias("value")).write.mode(mode).text(path)
+    write_output(df.select(c.alias("value")), path, mode)
 
 
 def write_tsv(df: DataFrame, cols: list, path: str, mode: str = "errorifexists") -> None:
@@ -75,7 +91,7 @@ def write_by_bucket(df: DataFrame, bucket_col: str, sort_cols: list[str], line:
     keyed = (df.repartitionByRange(int(parts), bucket_col, *sort_cols)
              .sortWithinPartitions(bucket_col, *sort_cols)
              .select(line.alias("value"), bucket_col))
-    keyed.write.mode(mode).partitionBy(bucket_col).text(path)
+    write_output(keyed, path, mode, folders=(bucket_col,))
     _fill_empty(df.sparkSession, path, bucket_col, buckets)
 
 
@@ -93,6 +109,5 @@ def write_sharded(df: DataFrame, shard_col: str, line: Column, path: str,
     No shuffle: every task writes its own rows into the shard folders.  Those
     of ``shards`` that get no rows get an empty output.
     """
-    (df.select(line.alias("value"), shard_col)
-     .write.mode(mode).partitionBy(shard_col).text(path))
+    write_output(df.select(line.alias("value"), shard_col), path, mode, folders=(shard_col,))
     _fill_empty(df.sparkSession, path, shard_col, shards)

@@ -7,6 +7,7 @@ from linetally.operators import offsets
 from linetally.plans import orders as order_plans
 from linetally.plans import traffic as traffic_plans
 from linetally.plans import words as word_plans
+from linetally.sinks import replace_output, write_output
 from linetally.sinks.versioned import VersionedTable
 from tests.conftest import line_table
 from tests.test_traffic import FLOW_LINES
@@ -44,6 +45,37 @@ def test_ranking_job_overwrites_and_refuses_its_input(spark, scratch):
                                               input_paths=(f"{scratch}/in",), mode="overwrite")
 
 
+def test_output_stays_until_its_successor_is_complete(spark, scratch):
+    out = f"{scratch}/rank"
+    lines = line_table(spark, [("t", 1, "13480253104\t180\t180\t360")])
+    traffic_plans.run_traffic_ranking_job(lines, out, f"{scratch}/q")
+    # The second sum is beyond 64 bits, which fails the job.
+    bad = line_table(spark, [("t", 1, "13502468823\t1\t2"), ("t", 2, f"13502468823\t{2**63 - 1}\t1")])
+    with pytest.raises(Exception):
+        traffic_plans.run_traffic_ranking_job(bad, out, f"{scratch}/q", mode="overwrite")
+    assert _read_parts(out) == ["13480253104\t180\t180\t360"]
+    # A write that dies halfway, with some of its rows written.
+    dying = spark.range(100).select(F.when(F.col("id") < 99, "x").otherwise(F.raise_error(F.lit("lost"))).alias("value"))
+    with pytest.raises(Exception, match="lost"):
+        write_output(dying, out, "overwrite")
+    assert _read_parts(out) == ["13480253104\t180\t180\t360"]
+    replaced = replace_output(spark, out, lambda path: write_output(spark.range(1).selectExpr("'new' AS value"), path))
+    assert (_read_parts(out), _read_parts(replaced)) == (["new"], ["13480253104\t180\t180\t360"])
+
+
+def test_words_and_phones_with_carriage_returns_keep_their_bytes(spark, scratch):
+    # Made-up words that readers of text would cut or trim.
+    lines = line_table(spark, [("f", 1, "\ufeffa b\rc"), ("f", 2, "b\rc \r")])
+    counts = word_plans.run_word_count_job(lines, f"{scratch}/wc")
+    assert [tuple(r) for r in counts.collect()] == [("\r", 1), ("b\rc", 2), ("\ufeffa", 1)]
+    shards = word_plans.run_hash_shard_job(lines, f"{scratch}/shards", 3)
+    assert {(r.word, r.cnt) for r in shards.collect()} == {("\r", 1), ("b\rc", 2), ("\ufeffa", 1)}
+    assert sorted(d for d in os.listdir(f"{scratch}/shards") if d.startswith("shard=")) == ["shard=0", "shard=1", "shard=2"]
+    log = line_table(spark, [("f", 1, "1\t136\r1\t5\t6\tok")])
+    ranked = traffic_plans.run_totals_and_ranking_job(log, f"{scratch}/chain")
+    assert [(r.phone, r.sum_flow) for r in ranked.collect()] == [("136\r1", 11)]
+
+
 def test_province_job_writes_one_folder_per_province(spark, scratch):
     lines = line_table(spark, [("f.log", i, x) for i, x in enumerate(FLOW_LINES)])
     out = f"{scratch}/prov"
