@@ -55,7 +55,7 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict, Any], Iterable[tuple]], sch
     return df.select(*cols).mapInPandas(run, out_schema)
 
 
-def _combine_in_tasks(df: DataFrame, combiner: Callable[[pd.DataFrame], pd.DataFrame],
+def combine_in_tasks(df: DataFrame, combiner: Callable[[pd.DataFrame], pd.DataFrame],
                       max_rows: int) -> DataFrame:
     """Run ``combiner`` over each task's rows before any shuffle.
 
@@ -115,7 +115,7 @@ def reduce_groups(df: DataFrame, keys: list[str],
 
     ``batches`` is an iterator over the group's rows in pandas batches, in the
     order of the ``order`` columns, so a group far larger than memory streams
-    through.  With ``combiner`` (see :func:`_combine_in_tasks`) every task
+    through.  With ``combiner`` (see :func:`combine_in_tasks`) every task
     first folds its own rows per key, so a key that holds a large share of all
     rows sends only a few partial rows through the shuffle.
 
@@ -123,7 +123,7 @@ def reduce_groups(df: DataFrame, keys: list[str],
     its result as a third argument; ``cleanup(state)`` runs after the last
     group, also when the task fails.
     """
-    source = _combine_in_tasks(df, combiner, combine_max_rows) if combiner else df
+    source = combine_in_tasks(df, combiner, combine_max_rows) if combiner else df
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = setup() if setup else None
@@ -165,7 +165,7 @@ def combine_groups(df: DataFrame, keys: list[str],
     batches, so Python runs once per batch, not once per key.
     """
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    partial = _combine_in_tasks(df, combine, combine_max_rows)
+    partial = combine_in_tasks(df, combine, combine_max_rows)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Rows arrive sorted by key: every key but the batch's last is complete.

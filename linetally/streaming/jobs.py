@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linetally.functions import checked_sum
 from linetally.operators import orders, traffic, words
 from linetally.operators.broadcast import broadcast_if_bounded
 from linetally.session import checkpoint_root
@@ -84,14 +85,20 @@ class RunningTotals:
         self.out = out
         self.queries: list[StreamingQuery] = []
 
-    def start(self, aggregated: DataFrame, lines: DataFrame, quarantine_rows, checkpoint: str,
-              state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
-        main = _start(aggregated, "running_totals", f"{checkpoint}/totals",
-                      self.table.write, mode="update", state_partitions=state_partitions, **trigger)
-        side = start_quarantine(lines, quarantine_rows, f"{self.out}/quarantine",
-                                f"{checkpoint}/quarantine", **trigger)
-        self.queries = [main, side]
-        return self.queries
+    def run(self, aggregated: DataFrame, lines: DataFrame, quarantine_rows, checkpoint: str,
+            state_partitions: int | None = None, **trigger) -> None:
+        """Start the stream, and one for its bad lines unless ``quarantine_rows`` is None.
+
+        Blocks until run-once queries have consumed what has landed.
+        """
+        self.queries = [_start(aggregated, "running_totals", f"{checkpoint}/totals", self.table.write,
+                               mode="update", state_partitions=state_partitions, **trigger)]
+        if quarantine_rows:
+            self.queries.append(start_quarantine(lines, quarantine_rows, f"{self.out}/quarantine",
+                                                 f"{checkpoint}/quarantine", **trigger))
+        if trigger.get("available_now", True):
+            for q in self.queries:
+                q.awaitTermination()
 
     def stop(self) -> None:
         """Stop the running queries (continuous triggers)."""
@@ -102,13 +109,6 @@ class RunningTotals:
         return self.table.current(spark)
 
 
-def _wait(queries: list[StreamingQuery], trigger: dict) -> None:
-    """Block until run-once queries have consumed what has landed."""
-    if trigger.get("available_now", True):
-        for q in queries:
-            q.awaitTermination()
-
-
 def _flow_quarantine(lines: DataFrame) -> DataFrame:
     return traffic.flow_quarantine(lines)
 
@@ -117,11 +117,6 @@ def _province_quarantine(lines: DataFrame) -> DataFrame:
     return traffic.flow_quarantine(lines, require_prefix=True)
 
 
-def _no_quarantine(lines: DataFrame) -> DataFrame:
-    return lines.where(F.lit(False)).select(*[F.col(c) for c in ("src_file", "line_no", "line")],
-                                            F.lit(None).cast("string").alias("reason"))
-
-
 def traffic_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           files_per_batch: int | None = None,
         state_partitions: int | None = None, **trigger) -> RunningTotals:
@@ -129,7 +124,7 @@ def traffic_totals_stream(spark: SparkSession, landing: str, out: str, checkpoin
     lines = line_stream(spark, landing, LOG_SCHEMA, files_per_batch)
     totals = traffic.flow_totals(traffic.flow_records(lines))
     job = RunningTotals(out, ["phone"], TOTALS_SCHEMA)
-    _wait(job.start(totals, lines, _flow_quarantine, checkpoint, state_partitions, **trigger), trigger)
+    job.run(totals, lines, _flow_quarantine, checkpoint, state_partitions, **trigger)
     return job
 
 
@@ -141,8 +136,7 @@ def traffic_by_province_stream(spark: SparkSession, landing: str, out: str, chec
     totals = traffic.flow_totals(traffic.with_province(traffic.flow_records(lines)),
                                  keys=("province_id", "phone"))
     job = RunningTotals(out, ["phone"], PROVINCE_TOTALS_SCHEMA)
-    _wait(job.start(totals, lines, _province_quarantine, checkpoint, state_partitions, **trigger),
-          trigger)
+    job.run(totals, lines, _province_quarantine, checkpoint, state_partitions, **trigger)
     return job
 
 
@@ -159,7 +153,7 @@ def dedup_traffic_totals_stream(spark: SparkSession, landing: str, out: str, che
         F.unhex(F.sha2("line", 256)).alias("digest"), "phone", "up_flow", "down_flow").dropDuplicates(["digest"])
     totals = traffic.flow_totals(flows)
     job = RunningTotals(out, ["phone"], TOTALS_SCHEMA)
-    _wait(job.start(totals, lines, _flow_quarantine, checkpoint, state_partitions, **trigger), trigger)
+    job.run(totals, lines, _flow_quarantine, checkpoint, state_partitions, **trigger)
     return job
 
 
@@ -170,7 +164,7 @@ def word_count_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
     lines = line_stream(spark, landing, LINES_SCHEMA, files_per_batch)
     counts = words.count_words(lines)
     job = RunningTotals(out, ["word"], WORDS_SCHEMA)
-    _wait(job.start(counts, lines, _no_quarantine, checkpoint, state_partitions, **trigger), trigger)
+    job.run(counts, lines, None, checkpoint, state_partitions, **trigger)
     return job
 
 
@@ -257,18 +251,18 @@ def hourly_traffic_stream(spark: SparkSession, landing: str, out: str, checkpoin
     The watermark trails the latest event time seen by ``lateness``; an hour
     is emitted when the watermark passes its end, and lines for an hour
     already closed are dropped.  Hours still open when the input stops are
-    emitted by later data, not by the stop.
+    emitted by later data, not by the stop.  Lines without an event time in
+    the years 1 to 9999 have no hour, as in the batch report.
     """
     lines = line_stream(spark, landing, LOG_SCHEMA, files_per_batch)
-    in_range = F.col("event_ms").between(-traffic.MAX_TIMESTAMP_MS, traffic.MAX_TIMESTAMP_MS)
+    in_range = F.col("event_ms").between(traffic.FIRST_HOUR_MS, traffic.LAST_HOUR_MS)
     flows = (traffic.flow_records(lines).where(in_range)
              .withColumn("event_time", F.timestamp_millis("event_ms")))
     hourly = (flows.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("lines"), F.sum("up_flow").cast("bigint").alias("up_flow"),
-                   F.sum("down_flow").cast("bigint").alias("down_flow")))
-    rows = hourly.select(F.col("w.start").alias("hour_start"), "lines", "up_flow", "down_flow",
-                         (F.col("up_flow") + F.col("down_flow")).alias("sum_flow"))
+              .agg(F.count(F.lit(1)).alias("lines"), checked_sum("up_flow").alias("up_flow"),
+                   checked_sum("down_flow").alias("down_flow")))
+    rows = traffic.with_sum_flow(hourly.select(F.col("w.start").alias("hour_start"), "lines", "up_flow", "down_flow"))
     q = _start(rows, "hourly_traffic", checkpoint,
                lambda df, batch_id: write_batch(df, f"{out}/hours", batch_id),
                available_now=available_now, state_partitions=state_partitions)
