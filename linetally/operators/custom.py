@@ -2,6 +2,7 @@
 
 * :func:`flat_map_rows` - zero or more output rows per input row, with a
   per-task setup and cleanup (Arrow batches through ``mapInPandas``).
+* :func:`register_table_function` - the same for SQL, as a table function.
 * :func:`reduce_groups` - one call per group over all of its rows, streamed
   to the function in batches so a huge group never has to fit in memory;
   an optional combiner shrinks every group inside each task before the
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,35 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict, Any], Iterable[tuple]], sch
     return df.select(*cols).mapInPandas(run, out_schema)
 
 
+def register_table_function(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]], schema: str | StructType,
+                            setup: Callable[[], Any] | None = None,
+                            cleanup: Callable[[Any], None] | None = None) -> None:
+    """Make ``fn(*arguments, state)`` callable in SQL as the table function ``name``; it yields output tuples.
+
+    In a lateral join it runs for every row of the joined table. With a table argument it gets whole rows,
+    and ``PARTITION BY`` and ``ORDER BY`` deal and sort them. As in :func:`flat_map_rows`, ``setup()`` runs
+    before a task's first row, or before each partition that the SQL names, its result is the last argument
+    of every call, and ``cleanup(state)`` runs after the last row, also when the task fails.
+    """
+    class TableFunction:
+        def __init__(self):
+            self.state, self.open = setup() if setup else None, True
+
+        def eval(self, *arguments):
+            yield from fn(*arguments, self.state)
+
+        def terminate(self):
+            self.cleanup()
+
+        def cleanup(self):
+            # Spark ends every partition with terminate(), and the last one, or one that fails, with this.
+            if self.open and cleanup:
+                cleanup(self.state)
+            self.open = False
+
+    spark.udtf.register(name, F.udtf(TableFunction, returnType=schema))
+
+
 def combine_in_tasks(df: DataFrame, combiner: Callable[[pd.DataFrame], pd.DataFrame],
                       max_rows: int) -> DataFrame:
     """Run ``combiner`` over each task's rows before any shuffle.

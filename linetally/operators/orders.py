@@ -14,7 +14,7 @@ then ``line_no``) is current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions import INTEGER_PATTERN, field, parse_delimited, strict_float, strict_int
@@ -170,7 +170,7 @@ def join_broadcast_lookup(order_lines: DataFrame, catalogue: DataFrame,
 
 
 def join_orders_products(orders: DataFrame, products: DataFrame,
-                         strategy: str | None = None) -> DataFrame:
+                         strategy: str | None = None, keys: tuple[str, ...] = ("p_id",)) -> DataFrame:
     """Orders with their current product's name, category and price.
 
     A left join: every order keeps one row; a miss gives ``pname`` null,
@@ -178,12 +178,13 @@ def join_orders_products(orders: DataFrame, products: DataFrame,
     the planner picks the strategy; ``strategy="merge"`` forces a sort-merge
     join on product id (both sides shuffled), ``"shuffle_hash"`` a hashed
     one.  Adaptive execution splits product ids that hold a large share of
-    the orders.
+    the orders.  ``keys`` names the join columns where there are more than the
+    product id.
     """
-    side = products.select("p_id", "pname", "category_id", "price")
+    side = products.select(*keys, "pname", "category_id", "price")
     if strategy:
         side = side.hint(strategy)
-    joined = orders.join(side, "p_id", "left")
+    joined = orders.join(side, list(keys), "left")
     return joined.select(
         *[c for c in orders.columns],
         "pname",
@@ -194,6 +195,28 @@ def join_orders_products(orders: DataFrame, products: DataFrame,
     )
 
 
+def store_for_product_joins(orders: DataFrame, products: DataFrame, name: str, path: str,
+                            buckets: int = 64, slices: int = 8) -> None:
+    """Store orders and current products so that joins between them never move the orders again.
+
+    The tables ``<name>_orders`` and ``<name>_products``, with their files below ``path``, are cut into the
+    same buckets by product id and slice. An order's slice comes from its place in the input, and each
+    product is stored once for every slice: so the orders of a very common product lie in several buckets.
+    """
+    keys = ["p_id", "slice"]
+    place = F.pmod(F.xxhash64("src_file", "line_no"), F.lit(slices)).cast("int")
+    copies = products.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    for kind, rows in (("orders", orders.withColumn("slice", place)), ("products", copies)):
+        (rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+         .option("path", f"{path}/{kind}").saveAsTable(f"{name}_{kind}"))
+
+
+def join_stored_orders(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of :func:`join_orders_products` from tables that :func:`store_for_product_joins` wrote."""
+    joined = join_orders_products(spark.table(f"{name}_orders"), spark.table(f"{name}_products"), keys=("p_id", "slice"))
+    return joined.drop("slice")
+
+
 TAGGED_COLUMNS = ("order_id", "date_string", "p_id", "amount", "pname", "category_id", "price", "flag")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linetally.functions.province import province_id
 from linetally.operators import custom, traffic
 from linetally.operators.folds import fold_sorted_groups
-from linetally.plans.sql_fragments import FLOWS, PROVINCE_FLOWS
+from linetally.plans.sql_fragments import FLOWS, PROVINCE_FLOWS, SPACE, split
 from linetally.session import new_work_dir
 from linetally.sources import read_table
 
@@ -62,6 +62,27 @@ def user_tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
         columns=["src_file", "line_no", "line"])
 
 
+def _word_pairs(line: str, state: TokenizerState) -> Iterator[tuple[str, str]]:
+    """Each token of a line with the one after it."""
+    if not state.open:
+        raise RuntimeError("tokenizer used after cleanup")
+    tokens = java_style_tokens(line)
+    return zip(tokens, tokens[1:])
+
+
+WORD_PAIRS_QUERY = """
+SELECT p.word, p.next_word, count(*) AS cnt
+FROM {lines} AS l, LATERAL word_pairs(l.line) AS p
+GROUP BY p.word, p.next_word"""
+
+
+def user_sql_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """A user table function called from SQL: how often each word follows another within a line."""
+    custom.register_table_function(spark, "word_pairs", _word_pairs, "word string, next_word string",
+                                   setup=TokenizerState, cleanup=TokenizerState.close)
+    return spark.sql(WORD_PAIRS_QUERY, lines=read_table(spark, folder, "text_files"))
+
+
 def _valid_flows(spark: SparkSession, folder: str, job: str, require_prefix: bool = False) -> DataFrame:
     """The valid flow records of the traffic log; invalid lines are set aside with their reason."""
     lines = read_table(spark, folder, "traffic_log")
@@ -260,6 +281,10 @@ def secondary_sort_by_phone(spark: SparkSession, folder: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB, over the line tables as views) ---------------------------
 
+WORD_PAIR_COUNTS_SQL = f"""WITH split_lines AS (SELECT {split('line', SPACE)} AS t FROM text_files),
+pairs AS (SELECT unnest(t[1:len(t) - 1]) AS word, unnest(t[2:]) AS next_word FROM split_lines WHERE len(t) > 1)
+SELECT word, next_word, count(*) AS cnt FROM pairs GROUP BY word, next_word"""
+
 ROUTED_TOTALS_SQL = f"""WITH {PROVINCE_FLOWS}
 SELECT CAST(province_id AS INTEGER) AS partition_id, phone, CAST(sum(up_flow) AS BIGINT) AS up_flow,
        CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow

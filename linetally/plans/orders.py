@@ -24,7 +24,7 @@ from linetally.plans.sql_fragments import (
 )
 from linetally.sinks import check_output_path, format_labeled, write_lines
 from linetally.sinks.versioned import VersionedTable
-from linetally.session import new_work_dir
+from linetally.session import checkpoint_root, new_work_dir
 from linetally.sources import read_table
 
 ORDER_CSV = "order_csv"
@@ -66,15 +66,17 @@ def run_lookup_join_job(order_lines: DataFrame, product_lines: DataFrame, out_pa
     check_output_path(out_path, input_paths)
     parsed = orders.parse_order_tsv(order_lines)
     catalogue = orders.lookup_catalogue(product_lines)
-    joined = orders.join_broadcast_lookup(parsed.where(F.col("reason").isNull()), catalogue,
-                                          catalogue_probe=product_lines, max_rows=max_catalogue_rows)
+    checkpoint_root(order_lines.sparkSession)
+    joined = orders.join_broadcast_lookup(
+        parsed.where(F.col("reason").isNull()), catalogue, catalogue_probe=product_lines,
+        max_rows=max_catalogue_rows).select("src_file", "line_no", "out_line").checkpoint(eager=True)
     write_lines(joined, "out_line", out_path)
     bad_orders = parsed.where(F.col("reason").isNotNull()).select(
         "src_file", "line_no", "line", "reason")
     bad_products = (orders.lookup_catalogue_lines(product_lines).where(F.col("reason").isNotNull())
                     .select("src_file", "line_no", "line", "reason"))
     bad_orders.unionByName(bad_products).write.mode("errorifexists").parquet(quarantine_path)
-    return joined.select("src_file", "line_no", "out_line")
+    return joined
 
 
 def run_orders_ingest(order_lines: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
@@ -181,7 +183,8 @@ def run_shuffle_join_job(folder_lines: DataFrame, out_path: str, quarantine_path
     is_order = orders.is_order_file("src_file")
     order_side = orders.order_rows(folder_lines.where(is_order))
     products = orders.current_products(folder_lines.where(~is_order))
-    joined = orders.join_orders_products(order_side, products).drop("unmatched")
+    checkpoint_root(folder_lines.sparkSession)
+    joined = orders.join_orders_products(order_side, products).drop("unmatched").checkpoint(eager=True)
     write_lines(joined, format_labeled(LABELS), out_path)
     bad_orders = orders.parse_order_csv(folder_lines.where(is_order))
     bad_products = orders.parse_product_csv(folder_lines.where(~is_order))
@@ -201,6 +204,15 @@ def shuffle_join_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_shuffle_join_job(lines, f"{work}/joined", f"{work}/quarantine", (folder,))
 
 
+def stored_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders joined to their products from tables in matching buckets, for reports that join them often."""
+    work = new_work_dir(spark, "stored-join")
+    name = f"sales_{work.rsplit('-', 1)[-1]}"
+    orders.store_for_product_joins(_orders(spark, folder), _current(spark, folder), name, work,
+                                   buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return orders.join_stored_orders(spark, name).drop("unmatched")
+
+
 def lookup_join_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "lookup-join")
     return run_lookup_join_job(read_table(spark, folder, ORDER_TSV), _products(spark, folder),
@@ -441,3 +453,8 @@ current_tagged AS (SELECT * FROM tagged_products
 SELECT o.src_file, o.line_no, o.order_id, o.date_string, o.p_id, o.amount, c.pname,
        coalesce(c.category_id, 0) AS category_id, coalesce(c.price, CAST(0 AS FLOAT)) AS price, '0' AS flag
 FROM orders o LEFT JOIN current_tagged c ON o.p_id = c.p_id"""
+
+STORED_JOIN_SQL = f"""WITH {ORDERS}, {PRODUCTS}
+SELECT o.src_file, o.line_no, o.order_id, o.date_string, o.p_id, o.amount, c.pname,
+       coalesce(c.category_id, 0) AS category_id, coalesce(c.price, CAST(0 AS FLOAT)) AS price, '0' AS flag
+FROM orders o LEFT JOIN current_products c ON o.p_id = c.p_id"""

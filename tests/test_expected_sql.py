@@ -52,6 +52,8 @@ PAIRS = [
     (orders.order_totals, orders.ORDER_TOTALS_SQL),
     (orders.skewed_join_keys, orders.SKEWED_JOIN_KEYS_SQL),
     (orders.shuffle_join_job, orders.SHUFFLE_JOIN_SQL),
+    (orders.stored_join_job, orders.STORED_JOIN_SQL),
+    (extensions.user_sql_word_pairs, extensions.WORD_PAIR_COUNTS_SQL),
     (extensions.user_tokenize_lines, words.TOKENS_WITH_POSITION_SQL),
     (extensions.user_group_reduce_traffic, traffic.PHONE_TOTALS_SQL),
     (extensions.phone_sessions_job, extensions.PHONE_SESSIONS_SQL),

@@ -135,3 +135,29 @@ def test_phone_sessions(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == [("a", 0, 20, 5, 5, 10, 15), ("a", 31, 31, 1, 1, 2, 3), ("b", -2**63, -2**63, 1, 1, 2, 3),
                    ("b", 2**63 - 1, 2**63 - 1, 1, 1, 2, 3), ("c", 0, 2990, 300, 300, 600, 900)]
+
+
+def test_table_function_in_sql_with_set_up_clean_up_and_partitions(spark, scratch):
+    log = f"{scratch}/calls"
+
+    def setup():
+        with open(log, "a") as f:
+            f.write("open\n")
+        return {"total": 0}
+
+    def cleanup(state):
+        with open(log, "a") as f:
+            f.write(f"close {state['total']}\n")
+
+    def running(row, state):
+        state["total"] += row["n"]
+        yield row["name"], row["n"], state["total"]
+
+    custom.register_table_function(spark, "running", running, "name string, n int, total int", setup, cleanup)
+    spark.createDataFrame([("a", 3), ("b", 5), ("a", 1), ("a", 2)], "name string, n int").createOrReplaceTempView("numbers")
+    rows = spark.sql("SELECT * FROM running(TABLE(numbers) PARTITION BY name ORDER BY n)").collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, 1), ("a", 2, 3), ("a", 3, 6), ("b", 5, 5)]
+    with open(log) as f:
+        calls = f.read().splitlines()
+    assert calls.count("open") == len(calls) // 2
+    assert {"close 6", "close 5"} <= set(calls)

@@ -5,7 +5,7 @@ from linetally.plans.orders import run_product_catalog_job
 from linetally.operators import orders
 from tests.conftest import line_table
 
-# Sample orders and products, made up for the tests.
+# Sample orders and products in the formats that the jobs read.
 ORDER_TSV = ["1001\tpd001\t300", "1001\tpd002\t20", "1002\tpd003\t40", "1003\tpd002\t50"]
 PRODUCTS = ["pd001,apple", "pd002,banana", "pd003,orange"]
 
@@ -134,3 +134,25 @@ def test_product_table_keeps_earlier_products_and_skips_known_files(spark, scrat
     assert run(first).count() == 2
     assert sorted(map(tuple, run(second).collect())) == expected
     assert sorted(map(tuple, run(first.union(second)).collect())) == expected
+
+
+def test_stored_orders_are_joined_without_moving_them(spark, scratch, capsys):
+    # Made-up orders, half of them for one product.
+    rows = [("shop/order-1.csv", i, i, "20260301", "P1" if i % 2 else f"P{i % 7}", i % 4) for i in range(60)]
+    order_side = spark.createDataFrame(rows, "src_file string, line_no long, order_id int, date_string string, p_id string, amount int")
+    products = spark.createDataFrame([(f"P{i}", f"name {i}", i, 1.5) for i in range(5)], "p_id string, pname string, category_id int, price float")
+    orders.store_for_product_joins(order_side, products, "made_up", f"{scratch}/tables", buckets=4, slices=3)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        joined = orders.join_stored_orders(spark, "made_up")
+        found = sorted(map(tuple, joined.collect()))
+        joined.explain()
+    finally:
+        spark.conf.set(key, before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert found == sorted(map(tuple, orders.join_orders_products(order_side, products).collect()))
+    in_slices = spark.table("made_up_orders").where("p_id = 'P1'").select("slice").distinct()
+    assert in_slices.count() == 3
