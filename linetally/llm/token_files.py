@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ SIMPLE_LETTERS = "\u0250"
 #: Punctuation that is encoded apart from the word before it; a closing > may end an added token.
 AFTER_WORDS = b".,;:!?$%&*#|"
 #: Bytes of text encoded and packed at a time: the arrays for packing take many times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,18 +155,32 @@ class PieceEncoder:
         coded = self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)
         known.update((p, array("I", x.ids).tobytes()) for p, x in zip(other, coded, strict=True))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has.
+
+        Words are told apart and numbered by Arrow, so that only a chunk's distinct ones are looked up.
+        """
         if len(self.known) > CACHED_PIECES:
             self.known, self.older = {}, self.known
         # Added tokens such as <|name|> are found before lower-casing.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        pieces = set().union(*split).difference(self.known)
+        lower = pa.array([t if b"<|" in t else t.lower() for t in texts], pa.binary()).cast(pa.string())
+        split = pc.ascii_split_whitespace(lower)
+        numbered = split.flatten().dictionary_encode()
+        all_pieces = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        known = self.known
+        # White space at a text's ends leaves an empty piece there.
+        known[b""] = b""
+        coded = list(map(known.get, all_pieces))
+        pieces = {p for p, ids in zip(all_pieces, coded, strict=True) if ids is None}
         cores = {p: core for p in pieces if (core := p.rstrip(AFTER_WORDS)) != p and core[-1:].islower()}
         self._add(pieces.difference(cores).union(cores.values(), {p[len(core):] for p, core in cores.items()}))
-        known = self.known
         known.update((p, known[core] + known[p[len(core):]]) for p, core in cores.items())
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        coded = [known[p] if ids is None else ids for p, ids in zip(all_pieces, coded, strict=True)]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        starts, words = np.cumsum(sizes) - sizes, numbered.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[words]))
+        places = np.repeat(starts[words] - ends[:-1], sizes[words]) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(coded), "<u4")[places], np.diff(ends[split.offsets.to_numpy()])
 
 
 def _cut(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,17 +204,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     spark = docs.sparkSession
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     bounds = np.array(docs.approxQuantile(id_column, [k / n for k in range(1, n)], 0.1 / n) if n > 1 else [], float)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = held(PieceEncoder, tokenizer_path)
         for batch in batches:
             start = 0
             for texts in arrow_bytes(batch.column(1), CHUNK_BYTES):
-                coded = [x + end for x in encoder.encode(texts)]
-                sizes = np.array([len(x) // 4 for x in coded], np.int64)
+                token_ids, sizes = encoder.encode(texts)
+                token_ids, sizes = np.insert(token_ids, np.cumsum(sizes), end_id), sizes + 1
                 blocks, per_doc = _cut(sizes)
-                words, block_words = pack(np.frombuffer(b"".join(coded), "<u4"), blocks)
+                words, block_words = pack(token_ids, blocks)
                 cuts = np.cumsum(per_doc)
                 doc_words = np.add.reduceat(block_words, cuts - per_doc)
                 ends = np.cumsum(doc_words)

@@ -39,8 +39,9 @@ def test_words_encode_and_decode_as_in_the_library(library):
 
 def test_pieces_encode_as_in_the_library(library):
     texts = _texts()
-    for text, ids in zip(texts, token_files.PieceEncoder(PATH).encode([t.encode() for t in texts]), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    ids, sizes = token_files.PieceEncoder(PATH).encode([t.encode() for t in texts])
+    for text, own in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+        assert own.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_packing_round_trip_with_escapes():
