@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.storage import saved
-from linetally.llm.text import WORD, arrow_bytes
+from linetally.llm.text import WORD, arrow_bytes, free_name
 
 GOLDEN = (5**0.5 - 1) / 2
 BLOCK_WORDS = 4096
@@ -61,16 +61,17 @@ def word_count(text: Column) -> Column:
 def _in_stream(sized: DataFrame, seed: int) -> DataFrame:
     """Add `at`: the words before each row in its source's shuffled stream.
 
+    The order comes from hashes of ids and texts; row numbers only part rows that are equal in both.
     The sum runs over ranges of the shuffle key first, so no task holds a whole source.
     """
     bits = max(1, sized.count().bit_length() // 2)
-    keyed = sized.withColumn("key", F.xxhash64(F.lit(seed), "id", "row")).withColumn("range", F.shiftrightunsigned("key", 64 - bits))
+    keyed = sized.withColumn("key", F.xxhash64(F.lit(seed), "code")).withColumn("range", F.shiftrightunsigned("key", 64 - bits))
     before = Window.partitionBy("number").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = keyed.groupBy("number", "range").agg(F.sum("size").alias("words")).select(
         "number", "range", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("number", "range").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("number", "range").orderBy("key", "code", "row").rowsBetween(Window.unboundedPreceding, -1)
     return keyed.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
-        starts, ["number", "range"]).withColumn("at", F.col("start") + F.col("inside")).drop("key", "range", "start", "inside")
+        starts, ["number", "range"]).withColumn("at", F.col("start") + F.col("inside")).drop("key", "code", "range", "start", "inside")
 
 
 def schedule(sized: DataFrame, plan: list[Share], block: int = BLOCK_WORDS) -> DataFrame:
@@ -135,7 +136,7 @@ def schedule(sized: DataFrame, plan: list[Share], block: int = BLOCK_WORDS) -> D
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float, most_repeats: float = 2.0,
         block: int = BLOCK_WORDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Plan a mix of `share` times all words; `docs` has row, id, source and size.
+    """Plan a mix of `share` times all words; `docs` has row, id, source, size and `code`, a hash of id and text.
 
     Returns each row's part (`row`, `taken` words, repeats counted, with its source's size and
     target), and the pieces of the mix in order: `slot`, `row`, and the words `first` to `last`
@@ -165,7 +166,7 @@ def numbered_sizes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The input of `mix` for a table of texts, written once so that row numbers stay."""
     return saved(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-        word_count(F.col(text_column)).alias("size")), "sizes")
+        word_count(F.col(text_column)).alias("size"), F.xxhash64(id_column, text_column).alias("code")), "sizes")
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -195,12 +196,14 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float, m
     Columns are those of `docs`, which needs doc_id, text, source and n_chars; a document without
     words has no place in the mix.
     """
-    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    sized = numbered.select(F.col("_row").alias("row"), F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
+    row, take = free_name(docs, "row"), free_name(docs, "take")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    sized = numbered.select(F.col(row).alias("row"), F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"),
+                            F.xxhash64("doc_id", "text").alias("code"))
     rows, _ = mix(saved(sized, "sizes"), weights, share, most_repeats)
     whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     takes = F.concat(F.array_repeat(F.lit(-1).cast("long"), whole.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
-    drawn = rows.where("taken > 0").select(F.col("row").alias("_row"), F.explode(takes).alias("_take"))
-    out = numbered.join(drawn, "_row")
-    text = F.when(F.col("_take") < 0, F.col("text")).otherwise(first_words(F.col("text"), F.col("_take")))
+    drawn = rows.where("taken > 0").select(F.col("row").alias(row), F.explode(takes).alias(take))
+    out = numbered.join(drawn, row)
+    text = F.when(F.col(take) < 0, F.col("text")).otherwise(first_words(F.col("text"), F.col(take)))
     return out.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

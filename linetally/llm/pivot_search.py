@@ -77,8 +77,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_column: str =
     """(query_id, rank, id, score): each query's k best inner products over all other vectors.
 
     Components count as floor(scale * x). Rows with a null id, a null vector or a component that is
-    null or not finite take no part; a shorter vector counts as filled up with zeros. Rows that
-    repeat a query's id are taken for the query itself. Scores must stay below 2^53.
+    null or not finite take no part; a shorter vector counts as filled up with zeros. Of rows that share
+    an id only the one with the smallest vector counts. Scores must stay below 2^53.
 
     Each task holds one chunk of the vectors with its pivot table and streams all queries past it.
     """
@@ -98,7 +98,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_column: str =
     asked = rows.where("asks").select(F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), "asks", "id", "v")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts, ready = [], [], None
+        ids, parts, ready, last = [], [], None, None
         for batch in batches:
             asks, own, matrix = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2).to_numpy(), _matrix(batch.column(3), width)
             ids.append(own[~asks])
@@ -106,16 +106,23 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_column: str =
             if not asks.any():
                 continue
             if ready is None:
-                candidates = np.concatenate(parts)
-                ready = distances(candidates, pivots), np.concatenate(ids), candidates, (candidates**2).sum(axis=1)
-            queries = matrix[asks]
-            out = [(q, *search(v, q, *ready, d, k)) for q, v, d in zip(own[asks].tolist(), queries, distances(queries, pivots), strict=True)]
+                # Rows come by id, then by vector.
+                held_ids, firsts = np.unique(np.concatenate(ids), return_index=True)
+                candidates = np.concatenate(parts)[firsts]
+                ready = distances(candidates, pivots), held_ids, candidates, (candidates**2).sum(axis=1)
+            asked_ids = own[asks]
+            new = np.append(asked_ids[0] != last, asked_ids[1:] != asked_ids[:-1])
+            last = asked_ids[-1]
+            queries = matrix[asks][new]
+            out = [(q, *search(v, q, *ready, d, k)) for q, v, d in zip(asked_ids[new].tolist(), queries, distances(queries, pivots), strict=True)]
+            if not out:
+                continue
             sizes = [len(x[1]) for x in out]
             yield pa.record_batch([
                 pa.array(np.repeat(np.array([x[0] for x in out], np.int64), sizes)), pa.array(np.concatenate([x[1] for x in out])),
                 pa.array(np.concatenate([x[2] for x in out]).astype(np.int64))], ["query_id", "id", "score"])
 
-    met = held.unionByName(asked).repartitionById(chunks, "chunk").sortWithinPartitions("asks")
+    met = held.unionByName(asked).repartitionById(chunks, "chunk").sortWithinPartitions("asks", "id", "v")
     found = met.mapInArrow(run, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -255,14 +255,18 @@ def find(text: bytes, net: Network | None) -> list[tuple[str, int, int, float]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def greatest_sampled_hash(documents: int, wanted: int = SAMPLE_DOCS) -> int:
+    """The 64-bit signed hash up to which documents are sampled, so that about `wanted` of them are."""
+    return -(1 << 63) + min((1 << 64) - 1, (wanted << 64) // max(1, documents))
+
+
 def corpus_sample(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> tuple[list[bytes], list[tuple[str, str]]]:
     """From a bounded sample of documents, chosen by a hash of their id: windows of the rules' findings, and places.
 
     A place is the text before and after a candidate that no rule finds; the candidate itself is left
     out, as nobody knows whether it is a secret.
     """
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = docs.where(F.xxhash64(id_column) <= F.lit(greatest_sampled_hash(docs.count())))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

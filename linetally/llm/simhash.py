@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.components import connected
 from linetally.llm.storage import saved
-from linetally.llm.text import arrow_bytes
+from linetally.llm.text import arrow_bytes, free_name
 
 SEED = 42
 FANOUT = 8
@@ -210,11 +210,12 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
 
     Rows are told apart by a written key, not by their id, which can be null or repeat.
     """
-    keyed = saved(docs.withColumn("_code", fingerprints(F.col(text_column), shingle)).withColumn("_key", F.monotonically_increasing_id()), "keyed")
-    order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col("_key").alias("key"))
-    firsts = saved(keyed.groupBy(F.col("_code").alias("code")).agg(F.min(order).alias("first")), "codes")
-    kept = _grouped(firsts, distance).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
+    code, key = free_name(docs, "code"), free_name(docs, "key")
+    keyed = saved(docs.withColumn(code, fingerprints(F.col(text_column), shingle)).withColumn(key, F.monotonically_increasing_id()), "keyed")
+    order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col(key).alias("key"))
+    firsts = saved(keyed.groupBy(F.col(code).alias("code")).agg(F.min(order).alias("first")), "codes")
+    kept = _grouped(firsts, distance).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias(key))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def hex_code(code: Column) -> Column:

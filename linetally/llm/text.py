@@ -7,6 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: A word, everywhere in this package: a run of characters other than ASCII white space. On UTF-8
 #: bytes, `bytes.split()` gives the same words.
@@ -40,3 +41,11 @@ def arrow_bytes(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[list[byte
         if held >= most or end == len(sizes):
             yield [x or b"" for x in column.slice(start, end - start).to_pylist()]
             start, held = end, 0
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a further column, which none of the table's columns has."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name = f"{name}_"
+    return name

@@ -59,3 +59,10 @@ def test_top_products_are_exact(spark):
     got = top_products(df, F.col("vec_id") % 50 == 0, k=5).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
     assert top_products(df.limit(0), F.col("vec_id") % 50 == 0, k=5).count() == 0
+
+
+def test_repeated_ids_give_no_repeated_hits(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)] * 2 + [(100, [1.0, 0.0])] * 3
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    got = top_products(df, F.col("vec_id") == 100, k=5, scale=1).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(100, n + 1, 8 - n, 8 - n) for n in range(5)]
