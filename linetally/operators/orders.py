@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions import INTEGER_PATTERN, field, parse_delimited, strict_float, strict_int
 from linetally.operators.broadcast import DEFAULT_MAX_ROWS, broadcast_if_bounded
+from linetally.session import checkpoint_root
 from linetally.sources.lines import base_name, lines_before_first_empty
 
 ORDER_PREFIX = "order"
@@ -195,18 +196,23 @@ def join_orders_products(orders: DataFrame, products: DataFrame,
     )
 
 
-def store_for_product_joins(orders: DataFrame, products: DataFrame, name: str, path: str,
-                            buckets: int = 64, slices: int = 8) -> None:
+def store_for_product_joins(orders: DataFrame, products: DataFrame, name: str, path: str, buckets: int = 64) -> None:
     """Store orders and current products so that joins between them never move the orders again.
 
     The tables ``<name>_orders`` and ``<name>_products``, with their files below ``path``, are cut into the
-    same buckets by product id and slice. An order's slice comes from its place in the input, and each
-    product is stored once for every slice: so the orders of a very common product lie in several buckets.
+    same buckets by product id and slice. A product with more orders than a bucket should hold has several
+    slices: its orders are dealt to them by their place in the input, and it is stored once for each.
     """
     keys = ["p_id", "slice"]
-    place = F.pmod(F.xxhash64("src_file", "line_no"), F.lit(slices)).cast("int")
-    copies = products.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    for kind, rows in (("orders", orders.withColumn("slice", place)), ("products", copies)):
+    counts = orders.groupBy("p_id").agg(F.count(F.lit(1)).alias("n"))
+    shares = counts.withColumn("slices", F.ceil(F.col("n") * buckets / counts.agg(F.sum("n")).scalar()).cast("int"))
+    checkpoint_root(orders.sparkSession)
+    # Fewer products than there are buckets can each fill more than one.
+    common = F.broadcast(shares.where("slices > 1").select("p_id", "slices").checkpoint(eager=True))
+    slices = F.coalesce("slices", F.lit(1))
+    dealt = orders.join(common, "p_id", "left").withColumn("slice", F.pmod(F.xxhash64("src_file", "line_no"), slices).cast("int"))
+    copies = products.join(common, "p_id", "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    for kind, rows in (("orders", dealt.select(*orders.columns, "slice")), ("products", copies.select(*products.columns, "slice"))):
         (rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
          .option("path", f"{path}/{kind}").saveAsTable(f"{name}_{kind}"))
 

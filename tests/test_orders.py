@@ -141,7 +141,7 @@ def test_stored_orders_are_joined_without_moving_them(spark, scratch, capsys):
     rows = [("shop/order-1.csv", i, i, "20260301", "P1" if i % 2 else f"P{i % 7}", i % 4) for i in range(60)]
     order_side = spark.createDataFrame(rows, "src_file string, line_no long, order_id int, date_string string, p_id string, amount int")
     products = spark.createDataFrame([(f"P{i}", f"name {i}", i, 1.5) for i in range(5)], "p_id string, pname string, category_id int, price float")
-    orders.store_for_product_joins(order_side, products, "made_up", f"{scratch}/tables", buckets=4, slices=3)
+    orders.store_for_product_joins(order_side, products, "made_up", f"{scratch}/tables", buckets=4)
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
     spark.conf.set(key, "-1")
