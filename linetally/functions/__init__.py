@@ -16,11 +16,11 @@ from linetally.functions.fields import (
     strict_long,
     utf8_length,
 )
-from linetally.functions.hashing import hash_shard, text_hash
+from linetally.functions.hashing import hash_shard, keyed_code, text_hash
 from linetally.functions.province import PROVINCE_PREFIXES, province_id
 
 __all__ = [
     "DECIMAL_PATTERN", "INTEGER_PATTERN", "checked_add", "checked_sum", "PROVINCE_PREFIXES", "field", "field_from_end",
-    "hash_shard", "parse_delimited", "province_id", "split_fields", "strict_float", "strict_int", "strict_long",
+    "hash_shard", "keyed_code", "parse_delimited", "province_id", "split_fields", "strict_float", "strict_int", "strict_long",
     "text_hash", "utf8_length",
 ]

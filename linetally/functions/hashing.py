@@ -8,6 +8,8 @@ higher-order array expressions and runs inside the JVM.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,15 @@ def hash_shard(c, n: int) -> Column:
     """Shard number in [0, n): the hash with its sign bit masked, modulo n."""
     c = F.col(c) if isinstance(c, str) else c
     return F.pmod(_unsigned_hash(c), F.lit(_TWO_31)).__mod__(n).cast("int")
+
+
+def keyed_code(c, key: str) -> Column:
+    """HMAC-SHA-256 of a string column's UTF-8 bytes, as 64 lower-case hexadecimal digits.
+
+    Whoever lacks the key can neither read the value from its code nor find it by trying out values.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    secret = key.encode()
+    block = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in block)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, c.cast("binary")), 256))), 256)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from linetally.plans import extensions, orders, traffic, words
+from linetally.plans import associations, extensions, orders, pseudonyms, traffic, words
 from tests.rowcompare import diff, duck_connection, duck_rows, spark_rows
 
 PAIRS = [
@@ -53,6 +53,8 @@ PAIRS = [
     (orders.skewed_join_keys, orders.SKEWED_JOIN_KEYS_SQL),
     (orders.shuffle_join_job, orders.SHUFFLE_JOIN_SQL),
     (orders.stored_join_job, orders.STORED_JOIN_SQL),
+    (associations.product_association_rules_job, associations.ASSOCIATION_RULES_SQL),
+    (pseudonyms.traffic_log_pseudonyms_job, pseudonyms.PSEUDONYMS_SQL),
     (extensions.user_sql_word_pairs, extensions.WORD_PAIR_COUNTS_SQL),
     (extensions.user_tokenize_lines, words.TOKENS_WITH_POSITION_SQL),
     (extensions.user_group_reduce_traffic, traffic.PHONE_TOTALS_SQL),
