@@ -1,14 +1,17 @@
 """Exact top-k inner products by pivot tables.
 
-For every vector the distances to a few pivots are computed once. By the triangle inequality the
-greatest difference between a query's and a candidate's distances to the same pivot is a lower bound
-of their distance, and with the norms an upper bound of their inner product. Candidates are evaluated
-in the order of that bound until the next one is below the k-th best score: the rest cannot matter.
+For every vector the distances to many pivots are computed once. With the distance to the origin, which is
+a pivot too, they fix where the vector lies in the space that the pivots span, and how far off it: the
+table keeps these. Two vectors are at least as far apart as their places in that space and their distances
+off it, a greater lower bound than any single pivot gives, and with the norms it bounds their inner product
+from above. Candidates are evaluated in the order of that bound until the next one is below the k-th best
+score: the rest cannot matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,11 @@ from pyspark.sql import functions as F
 
 from linetally.llm.storage import saved
 
-#: Pivots, the vectors they are chosen from, and the most vectors that one task holds.
-PIVOTS, PIVOT_SAMPLE, CHUNK_ROWS = 24, 2_000, 1 << 16
-FIRST_LOOK = 64
+#: Pivots, the vectors they are chosen from, and the most vectors that one task holds. Fewer pivots than about
+#: three quarters of the components rule out little where vectors point in all directions alike.
+PIVOTS, PIVOT_SAMPLE, CHUNK_ROWS = 48, 2_000, 1 << 16
+#: Candidates evaluated before the first check of the bound, and queries whose bounds are computed together.
+FIRST_LOOK, QUERY_BLOCK = 64, 32
 _EXACT = float(2**53)
 
 
@@ -34,9 +39,32 @@ def choose_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
     return sample[chosen]
 
 
-def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Distances of each vector to each pivot."""
-    return np.stack([np.linalg.norm(vectors - p, axis=1) for p in pivots], axis=1) if len(pivots) else np.zeros((len(vectors), 0))
+class PivotTable(NamedTuple):
+    """Vectors by their place in the pivots' space and their distance off it."""
+
+    place: np.ndarray
+    off: np.ndarray
+
+    def most(self, other: PivotTable) -> np.ndarray:
+        """The greatest inner product that each vector here can have with each of the other table."""
+        bound = self.place @ other.place.T
+        bound += self.off[:, None] * other.off
+        return bound
+
+
+def axes(pivots: np.ndarray) -> np.ndarray:
+    """Orthonormal axes of the space that the pivots and the origin span."""
+    if not pivots.size:
+        return np.zeros((pivots.shape[-1], 0))
+    _, size, rows = np.linalg.svd(pivots, full_matrices=False)
+    return rows[size > 1e-9 * max(size[0], 1e-300)].T
+
+
+def pivot_table(vectors: np.ndarray, pivot_axes: np.ndarray) -> PivotTable:
+    place = vectors @ pivot_axes
+    norms = (vectors**2).sum(axis=1)
+    # The share of the norm covers what rounding may take from the distance.
+    return PivotTable(place, np.sqrt(np.maximum(norms - (place**2).sum(axis=1), 0) + 1e-9 * norms))
 
 
 def _matrix(rows: pa.Array, width: int) -> np.ndarray:
@@ -47,13 +75,10 @@ def _matrix(rows: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def search(query: np.ndarray, own_id: int, table: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-           norms: np.ndarray, to_pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best candidates, ties to the smaller id."""
-    square = query @ query
-    apart = np.abs(table - to_pivots).max(axis=1) if table.shape[1] else np.zeros(len(ids))
-    bound = (square + norms - apart * apart) / 2 + 0.5
+def search(query: np.ndarray, own_id: int, bound: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and scores of the k best candidates, ties to the smaller id, and how many were evaluated."""
     bound[ids == own_id] = -np.inf
+    evaluated = 0
     found_ids, found, look = np.zeros(0, np.int64), np.zeros(0), FIRST_LOOK
     left = np.arange(len(ids))
     while len(left):
@@ -63,13 +88,14 @@ def search(query: np.ndarray, own_id: int, table: np.ndarray, ids: np.ndarray, v
         else:
             now, left = left, left[:0]
         now = now[bound[now] > -np.inf]
+        evaluated += len(now)
         found_ids, found = np.append(found_ids, ids[now]), np.append(found, vectors[now] @ query)
         best = np.lexsort((found_ids, -found))[:k]
         found_ids, found = found_ids[best], found[best]
         if len(found) == k:
-            left = left[bound[left] >= found[-1]]
-        look *= 4
-    return found_ids, found
+            left = left[bound[left] >= found[-1] - 0.5]
+        look *= 2
+    return found_ids, found, evaluated
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int, id_column: str = "vec_id",
@@ -92,7 +118,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_column: str =
         raise ValueError("components are too large for exact scores")
     width = int(width or 0)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("v").toArrow()["v"].combine_chunks()
-    pivots = choose_pivots(_matrix(sample, width))
+    pivot_axes = axes(choose_pivots(_matrix(sample, width)))
     chunks = max(1, -(-count // CHUNK_ROWS), min(spark.sparkContext.defaultParallelism, count // 1024))
     held = rows.select(F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int").alias("chunk"), F.lit(False).alias("asks"), "id", "v")
     asked = rows.where("asks").select(F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), "asks", "id", "v")
@@ -109,12 +135,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_column: str =
                 # Rows come by id, then by vector.
                 held_ids, firsts = np.unique(np.concatenate(ids), return_index=True)
                 candidates = np.concatenate(parts)[firsts]
-                ready = distances(candidates, pivots), held_ids, candidates, (candidates**2).sum(axis=1)
+                ready = pivot_table(candidates, pivot_axes), held_ids, candidates
             asked_ids = own[asks]
             new = np.append(asked_ids[0] != last, asked_ids[1:] != asked_ids[:-1])
             last = asked_ids[-1]
             queries = matrix[asks][new]
-            out = [(q, *search(v, q, *ready, d, k)) for q, v, d in zip(asked_ids[new].tolist(), queries, distances(queries, pivots), strict=True)]
+            places, out = pivot_table(queries, pivot_axes), []
+            for at in range(0, len(queries), QUERY_BLOCK):
+                block = slice(at, at + QUERY_BLOCK)
+                bounds = PivotTable(places.place[block], places.off[block]).most(ready[0])
+                out += [(q, *search(v, q, bound, *ready[1:], k)) for q, v, bound in zip(asked_ids[new][block].tolist(), queries[block], bounds, strict=True)]
             if not out:
                 continue
             sizes = [len(x[1]) for x in out]

@@ -6,6 +6,10 @@ are kept once, with their first document. Where an anchor has different stretche
 them: the grams, taken at every tenth word, are the symbols of an FM-index with a wavelet matrix, and
 backward search over it gives each streamed window the range of its occurrences, and from it the first
 document that holds it.
+
+A passage that very many documents set in words of their own brings one anchor more different stretches
+than a shard should hold. Those anchors are left to Spark: their windows are grouped by hash, so that the
+first document of each is found in as many tasks as there are windows.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ from linetally.llm.text import arrow_bytes
 DEPTH = 5
 #: Words that a shard indexes at a time; the stretches of one anchor stay together.
 SHARD_WORDS = 1 << 21
+#: Different stretches of one anchor that a shard takes; anchors with more are compared window by window.
+MOST_STRETCHES = 256
+#: A window with more than this part of all rows is common: there are fewer than 1,000 of those.
+COMMON_SHARE = 1 / 1000
 _M = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -133,6 +141,28 @@ def first_holders(contents: list[np.ndarray], documents: np.ndarray, window: int
     return np.split(least[same], np.cumsum(np.bincount(owner[windows], minlength=len(grams)))[:-1])
 
 
+def shared_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """(anchor, content, found): the windows of each stretch that an earlier document holds too.
+
+    `stretches` has anchor, content, id and words (64-bit hashes of the words).
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [gram_hashes(np.frombuffer(w, np.uint64), window) for w in batch.column(3).to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
+            if len(rows):
+                yield pa.record_batch([*(batch.column(i).take(rows) for i in range(3)), pa.array(np.concatenate([np.arange(len(g)) for g in grams]).astype(np.int32)),
+                                       pa.array(np.concatenate(grams).view(np.int64))], ["anchor", "content", "id", "place", "words"])
+
+    windows = saved(stretches.select("anchor", "content", "id", "words").mapInArrow(
+        cut, "anchor long, content long, id long, place int, words long"), "windows")
+    first = saved(windows.groupBy("words").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first < last"), "first-holders")
+    common = F.broadcast(first.where(F.col("n") > windows.count() * COMMON_SHARE).select("words", "first"))
+    others = windows.join(common, "words", "left_anti").join(first.select("words", "first"), "words")
+    later = windows.join(common, "words").unionByName(others).where("id > first")
+    return later.groupBy("anchor", "content").agg(F.collect_list(F.array("place", F.col("place") + 1)).alias("found"))
+
+
 def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """(id, text_hash, runs): per document the word ranges that an earlier document holds too.
 
@@ -154,19 +184,21 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
         cut, "id long, text_hash long, start int, windows int, anchor long, content long"), "stretches")
     kinds = saved(cuts.groupBy("anchor", "content").agg(
         F.min(F.struct("id", "text_hash", "start", "windows")).alias("at"), F.count("*").alias("n")), "contents")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = kinds.join(mixed, "anchor", "left_semi").select("at.*", "anchor", "content").groupBy("id", "text_hash").agg(
-        F.collect_set(F.struct("start", "windows", "anchor", "content")).alias("wanted"))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select(
+        "anchor", (F.col("kinds") > MOST_STRETCHES).alias("crowded"))
+    wanted = kinds.join(mixed, "anchor").select("at.*", "anchor", "content", "crowded").groupBy("id", "text_hash").agg(
+        F.collect_set(F.struct("start", "windows", "anchor", "content", "crowded")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, asked in zip(*(batch.column(i) for i in range(3)), strict=True):
                 words = hash_words([text.as_py().split()])
-                rows = [(x["anchor"], x["content"], doc.as_py(), words[x["start"]:x["start"] + x["windows"] + window - 1].tobytes()) for x in asked.as_py()]
-                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "content", "id", "words"])
+                rows = [(x["anchor"], x["content"], doc.as_py(), x["crowded"], words[x["start"]:x["start"] + x["windows"] + window - 1].tobytes()) for x in asked.as_py()]
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "content", "id", "crowded", "words"])
 
-    shards = docs.join(wanted, ["id", "text_hash"]).select("id", "text", "wanted").mapInArrow(
-        fetch, "anchor long, content long, id long, words binary").repartition("anchor").sortWithinPartitions("anchor")
+    asked = saved(docs.join(wanted, ["id", "text_hash"]).select("id", "text", "wanted").mapInArrow(
+        fetch, "anchor long, content long, id long, crowded boolean, words binary"), "asked")
+    shards = asked.where("not crowded").select("anchor", "content", "id", "words").repartition("anchor").sortWithinPartitions("anchor")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, int, np.ndarray]] = []
@@ -189,7 +221,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield from search()
 
-    matched = shards.mapInArrow(match, "anchor long, content long, found array<array<int>>")
+    matched = shards.mapInArrow(match, "anchor long, content long, found array<array<int>>").unionByName(shared_windows(asked.where("crowded"), window))
     told = kinds.join(matched, ["anchor", "content"], "left").where("n > 1 or found is not null").select(
         "anchor", "content", F.col("at.id").alias("first"), "found")
     whole = F.array(F.array(F.lit(0), F.col("windows")))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from linetally.llm import web_archive
+from linetally.llm import pivot_search, web_archive
 from linetally.llm.pivot_search import top_products
 
 
@@ -66,3 +66,18 @@ def test_repeated_ids_give_no_repeated_hits(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
     got = top_products(df, F.col("vec_id") == 100, k=5, scale=1).orderBy("rank").collect()
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(100, n + 1, 8 - n, 8 - n) for n in range(5)]
+
+
+def test_pivots_rule_out_most_candidates():
+    rng = np.random.default_rng(4)
+    vectors = np.floor(rng.normal(0, 40, (4000, 64)))
+    table = pivot_search.pivot_table(vectors, pivot_search.axes(pivot_search.choose_pivots(vectors[:500])))
+    bounds, scores = table.most(table), vectors @ vectors.T
+    assert (bounds >= scores).all()
+    ids, evaluated = np.arange(len(vectors)), 0
+    for q in range(0, 4000, 50):
+        found, best, looked = pivot_search.search(vectors[q], q, bounds[q], ids, vectors, 5)
+        own = np.where(ids == q, -np.inf, scores[q])
+        assert found.tolist() == np.lexsort((ids, -own))[:5].tolist() and best.tolist() == own[found].tolist()
+        evaluated += looked
+    assert evaluated < 0.4 * 80 * len(vectors)
