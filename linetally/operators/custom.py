@@ -6,7 +6,7 @@
 * :func:`reduce_groups` - one call per group over all of its rows, streamed
   to the function in batches so a huge group never has to fit in memory;
   an optional combiner shrinks every group inside each task before the
-  shuffle.
+  shuffle.  Functions over many small groups can work on plain rows.
 * :func:`combine_groups` - an aggregate with a partial and a final step.
 * :func:`route_by_expression` - a user rule picks each row's partition.
 * :func:`sort_by_expression` - a user ordering given as sort keys.
@@ -22,10 +22,15 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Rows that a function working on plain rows hands back at a time.
+BATCH_ROWS = 10_000
+
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict, Any], Iterable[tuple]], schema: str | StructType,
                   setup: Callable[[], Any] | None = None,
@@ -92,17 +97,23 @@ def combine_in_tasks(df: DataFrame, combiner: Callable[[pd.DataFrame], pd.DataFr
     ``combiner`` takes a frame holding many keys and returns a frame of the
     same schema with every key folded (as a reducer reused as a combiner
     does).  Batches are folded into a buffer that is flushed whenever it holds
-    more than ``max_rows`` rows, so memory stays bounded.
+    more than ``max_rows`` rows, so memory stays bounded.  They wait until they
+    hold as many rows as the buffer, so that no row is folded again and again.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buffer = None
+        held, folded, waiting = [], 0, 0
         for batch in batches:
-            buffer = combiner(batch if buffer is None else pd.concat([buffer, batch], ignore_index=True))
-            if len(buffer) > max_rows:
+            held.append(batch)
+            waiting += len(batch)
+            if waiting < folded:
+                continue
+            buffer = combiner(pd.concat(held, ignore_index=True) if len(held) > 1 else batch)
+            held, folded, waiting = [buffer], len(buffer), 0
+            if folded > max_rows:
                 yield buffer
-                buffer = None
-        if buffer is not None and len(buffer):
-            yield buffer
+                held, folded = [], 0
+        if folded or waiting:
+            yield combiner(pd.concat(held, ignore_index=True)) if waiting else held[0]
 
     return df.mapInPandas(run, df.schema)
 
@@ -140,7 +151,7 @@ def reduce_groups(df: DataFrame, keys: list[str],
                   combine_max_rows: int = 200_000,
                   setup: Callable[[], Any] | None = None,
                   cleanup: Callable[[Any], None] | None = None,
-                  order: tuple[str, ...] = ()) -> DataFrame:
+                  order: tuple[str, ...] = (), plain_rows: bool = False) -> DataFrame:
     """Call ``fn(key, batches)`` once per group; it yields output frames.
 
     ``batches`` is an iterator over the group's rows in pandas batches, in the
@@ -152,6 +163,10 @@ def reduce_groups(df: DataFrame, keys: list[str],
     ``setup()`` runs once per task before its first group, and ``fn`` then gets
     its result as a third argument; ``cleanup(state)`` runs after the last
     group, also when the task fails.
+
+    With ``plain_rows``, ``fn`` gets an iterator over the group's rows as tuples
+    and yields tuples.  Where groups are many and small, a frame for each would
+    cost far more than the work on its rows.
     """
     source = combine_in_tasks(df, combiner, combine_max_rows) if combiner else df
 
@@ -165,7 +180,29 @@ def reduce_groups(df: DataFrame, keys: list[str],
             if cleanup:
                 cleanup(state)
 
-    return _spread(source, keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+    grouped = _spread(source, keys).sortWithinPartitions(*keys, *order)
+    if not plain_rows:
+        return grouped.mapInPandas(run, schema)
+    places = [df.columns.index(k) for k in keys]
+    kind = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def key_of(row: tuple) -> tuple:
+        return tuple([None if row[i] != row[i] else row[i] for i in places])
+
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = to_arrow_schema(kind)
+        state = setup() if setup else None
+        extra = (state,) if setup else ()
+        try:
+            rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+            found = (row for key, group in itertools.groupby(rows, key_of) for row in fn(key, group, *extra))
+            while part := list(itertools.islice(found, BATCH_ROWS)):
+                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*part), fields)], schema=fields)
+        finally:
+            if cleanup:
+                cleanup(state)
+
+    return grouped.mapInArrow(run_rows, kind)
 
 
 def checked_group_sums(rows: pd.DataFrame, by, columns: list[str]) -> pd.DataFrame:

@@ -145,18 +145,21 @@ class SessionCutter:
         ends = rows.groupby(session).agg({"phone": "first", "first_event_ms": "min", "last_event_ms": "max"})
         return ends.join(custom.checked_group_sums(rows, session, ["lines", "up_flow", "down_flow"]))
 
-    def sessions(self, key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sessions(self, key: tuple[Any, ...], rows: Iterator[tuple]) -> Iterator[tuple]:
         """A phone's sessions from its stretches by first event time; the last stays open until the end."""
-        still_open = None
-        for batch in batches:
-            joined = self.join(batch if still_open is None else pd.concat([still_open, batch]))
-            yield joined.iloc[:-1]
-            still_open = joined.iloc[-1:]
-        yield still_open
+        phone, start, reached, lines, up, down = next(rows)
+        for _, first, last, *more in rows:
+            if first - reached > self.gap_ms:
+                yield phone, start, reached, lines, up, down
+                start, reached, (lines, up, down) = first, last, more
+            else:
+                reached = max(reached, last)
+                lines, up, down = lines + more[0], up + more[1], down + more[2]
+        yield phone, start, reached, lines, up, down
 
 
-def _cut_sessions(key, batches, cutter: SessionCutter) -> Iterator[pd.DataFrame]:
-    return cutter.sessions(key, batches)
+def _cut_sessions(key, rows, cutter: SessionCutter) -> Iterator[tuple]:
+    return cutter.sessions(key, rows)
 
 
 def phone_sessions(flows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -170,7 +173,7 @@ def phone_sessions(flows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         F.lit(1).cast("bigint").alias("lines"), "up_flow", "down_flow")
     cut = custom.reduce_groups(stretches, ["phone"], _cut_sessions, SESSION_SCHEMA,
                                combiner=SessionCutter(gap_ms).join, setup=lambda: SessionCutter(gap_ms),
-                               cleanup=lambda cutter: None, order=("first_event_ms",))
+                               cleanup=lambda cutter: None, order=("first_event_ms",), plain_rows=True)
     return traffic.with_sum_flow(cut)
 
 

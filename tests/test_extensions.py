@@ -116,6 +116,40 @@ def test_reduce_groups_sets_up_and_cleans_up_once_per_task(spark, scratch):
     assert len(closed) <= 8 and sum(map(int, closed)) == 10
 
 
+def test_reduce_groups_on_plain_rows(spark, scratch):
+    def span(key, rows, log):
+        values = [v for _, v in rows]
+        assert values == sorted(values)
+        log.append(key)
+        yield key[0], values[0], len(values)
+
+    def cleanup(log):
+        with open(tempfile.mktemp(dir=scratch), "w") as f:
+            f.write(str(len(log)))
+
+    df = spark.range(30_000).select(F.when(F.col("id") % 10_000 > 0, F.col("id") % 10_000).alias("k"), (-F.col("id")).alias("v"))
+    got = custom.reduce_groups(df, ["k"], span, "k long, least long, rows int", setup=list, cleanup=cleanup, order=("v",), plain_rows=True).collect()
+    assert {r.k: (r.least, r.rows) for r in got} == {k or None: (-20_000 - k, 3) for k in range(10_000)}
+    assert sum(int(open(f"{scratch}/{name}").read()) for name in os.listdir(scratch)) == 10_000
+
+
+def test_combiner_sees_each_row_a_few_times_at_most(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def combine(rows):
+        seen.add(len(rows))
+        return rows.groupby("k", as_index=False)["n"].sum()
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        df = spark.range(0, 20_000, 1, 1).select((F.col("id") % 15_000).alias("k"), F.lit(1).cast("long").alias("n"))
+        got = custom.combine_in_tasks(df, combine, 100_000).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 15_000 and sum(r.n for r in got) == 20_000
+    assert seen.value < 4 * 20_000
+
+
 def test_group_sums_beyond_64_bits_are_errors():
     rows = pd.DataFrame({"k": ["a", "a", "b"], "v": [2**62, 2**62, 5]})
     with pytest.raises(OverflowError):
