@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from linetally.operators import traffic
-from linetally.streaming import jobs
+from linetally.streaming import jobs, sessions
 from tests.conftest import line_table
 from tests.test_traffic import BAD_LINES, FLOW_LINES
 
@@ -118,3 +118,21 @@ def test_continuous_trigger_can_be_stopped(spark, scratch):
     finally:
         q.stop()
     assert jobs.read_output(spark, f"{out}/records", jobs.RECORDS_SCHEMA).count() == len(FLOW_LINES)
+
+
+def test_sessions_stream_joins_late_lines_and_updates_many_phones_at_a_time(spark, scratch):
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    phones = [f"136{i:08d}" for i in range(2500)]
+
+    def land_and_run(name, times, hour):
+        _land(_log_rows(spark, name, [f"{t}\t{p}\t1\t2\t200" for p in phones for t in times], hour), landing)
+        return sessions.phone_sessions_stream(spark, landing, out, ckpt, gap_ms=10, state_partitions=2, phone_groups=20)
+
+    job = land_and_run("a.log", [0, 20, 50], 1)
+    assert job.queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 20
+    assert job.current(spark).count() == 3 * len(phones)
+    job = land_and_run("b.log", [10, 45], 2)
+    assert sorted(map(tuple, job.current(spark).collect())) == [
+        row for p in phones for row in ((p, 0, 20, 3, 3, 6, 9), (p, 45, 50, 2, 2, 4, 6))]
