@@ -32,7 +32,8 @@ def run_traffic_log_pseudonyms_job(log_lines: DataFrame, out_path: str, quaranti
                                    input_paths: tuple[str, ...] = ()) -> DataFrame:
     """Write the log without personal data: as text for sharing, and as a line table for the traffic jobs.
 
-    ``out_path`` gets the folders ``text`` and ``lines``. Lines that are too short or lack a measure still
+    ``out_path`` gets the folders ``text``, in gzip files, and ``lines``. Codes are long, but their digits
+    pack into half the space. Lines that are too short or lack a measure still
     show personal data, so they go to ``quarantine_path``, which must lie apart from what is shared.
     Returns the line table.
     """
@@ -40,9 +41,9 @@ def run_traffic_log_pseudonyms_job(log_lines: DataFrame, out_path: str, quaranti
     whole = F.col("line").rlike(SEVEN_FIELDS)
     parsed = traffic.parse_flow_lines(log_lines.where(whole)).where(F.col("reason").isNull())
     kept = parsed.select("src_file", "line_no", without_personal_data(F.col("line"), key).alias("line"))
-    kept.write.parquet(f"{out_path}/lines")
+    kept.write.option("compression", "zstd").parquet(f"{out_path}/lines")
     written = log_lines.sparkSession.read.schema(kept.schema).parquet(f"{out_path}/lines")
-    write_lines(written, "line", f"{out_path}/text")
+    write_lines(written, "line", f"{out_path}/text", compression="gzip")
     short = log_lines.where(~F.coalesce(whole, F.lit(False))).select(
         "src_file", "line_no", "line", F.lit(traffic.TOO_FEW_FIELDS).alias("reason"))
     short.unionByName(traffic.flow_quarantine(log_lines.where(whole))).write.parquet(quarantine_path)

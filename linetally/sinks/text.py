@@ -44,13 +44,14 @@ def tsv_line(*cols) -> Column:
 
 
 def write_output(df: DataFrame, path: str, mode: str = "errorifexists", file_format: str = "text",
-                 folders: tuple[str, ...] = ()) -> None:
+                 folders: tuple[str, ...] = (), compression: str | None = None) -> None:
     """Write ``df`` with one folder per value of the ``folders`` columns.
 
     ``overwrite`` keeps an existing output until the new one is complete.
     """
     def write(to: str, how: str = "errorifexists") -> None:
-        df.write.mode(how).partitionBy(*folders).format(file_format).save(to)
+        writer = df.write.option("compression", compression) if compression else df.write
+        writer.mode(how).partitionBy(*folders).format(file_format).save(to)
 
     if mode == "overwrite":
         replace_output(df.sparkSession, path, write)
@@ -58,13 +59,14 @@ def write_output(df: DataFrame, path: str, mode: str = "errorifexists", file_for
         write(path, mode)
 
 
-def write_lines(df: DataFrame, col, path: str, mode: str = "errorifexists") -> None:
+def write_lines(df: DataFrame, col, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
     """Write one text line per row from a single string column.
 
     The default mode fails when ``path`` exists; ``overwrite`` replaces it.
+    Text readers unpack files of the ``compression`` gzip by their name.
     """
     c = F.col(col) if isinstance(col, str) else col
-    write_output(df.select(c.alias("value")), path, mode)
+    write_output(df.select(c.alias("value")), path, mode, compression=compression)
 
 
 def write_tsv(df: DataFrame, cols: list, path: str, mode: str = "errorifexists") -> None:

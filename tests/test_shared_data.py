@@ -3,8 +3,10 @@
 import hashlib
 import hmac
 from itertools import combinations
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linetally.functions import keyed_code
 from linetally.operators import traffic
@@ -42,6 +44,15 @@ def test_shared_log_hides_people_and_keeps_totals(spark, scratch):
     assert sorted(r.sum_flow for r in traffic.phone_totals(shared).collect()) == sorted(r.sum_flow for r in kept.collect())
 
 
+def test_codes_take_half_their_length_in_storage(spark, scratch):
+    lines = spark.range(0, 5000, 1, 1).select(F.lit("f").alias("src_file"), F.col("id").alias("line_no"), F.format_string(
+        "1\t136%08d\tAA:%d\t10.0.0.%d\t3\t4\t10\t20\t200", "id", "id", "id").alias("line"))
+    shared = pseudonyms.run_traffic_log_pseudonyms_job(lines, f"{scratch}/shared", f"{scratch}/aside", "k")
+    length = shared.agg(F.sum(F.length("line"))).first()[0]
+    for part in ("text", "lines"):
+        assert sum(f.stat().st_size for f in Path(f"{scratch}/shared/{part}").iterdir()) < 0.65 * length
+
+
 def test_quarantine_stays_apart_from_what_is_shared(spark, scratch):
     with pytest.raises(ValueError):
         pseudonyms.run_traffic_log_pseudonyms_job(line_table(spark, []), f"{scratch}/out", f"{scratch}/out/aside", "k")
