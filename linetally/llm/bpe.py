@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from linetally.llm.text import arrow_bytes, held
 
-#: Encoded words kept by a Python worker between batches; the cache starts again when it is full.
-CACHED_WORDS = 150_000
+#: A size of the caches of encoded pieces and words that a Python worker keeps between batches.
+CACHED_WORDS = 200_000
 _NEVER = 1 << 60
 
 #: The split pattern of lower-casing word tokenizers, and the same for text below U+0250, where
@@ -33,6 +33,8 @@ _LETTERS, _NUMBERS = "a-zA-Z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\
 PLAIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}]+")
 #: Pieces left to the library: control characters, other white space, and possible added tokens.
 PLAIN_ODD = re.compile("[\x00-\x20\x7f-\xa0\xad]|<\\|")
+#: Punctuation that such tokenizers part from the letters before it, all of it together.
+AFTER_WORDS = b".,;:!?"
 
 
 def byte_names() -> dict[int, str]:
@@ -164,6 +166,7 @@ class TextEncoder:
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.names = {i: t.encode() for t, i in (model["vocab"] | self.added).items()}
         self.known: dict[bytes, tuple[bytes, bytes]] = {}
+        self.older: dict[bytes, tuple[bytes, bytes]] = {}
         self.coded_added = {i: (pack("<I", i), t.encode()) for t, i in self.added.items()}
         self.coded: dict[str | int, tuple[bytes, bytes]] = dict(self.coded_added)
         splits = [p.get("pattern", {}).get("Regex") for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", ())]
@@ -175,6 +178,9 @@ class TextEncoder:
         text = piece.decode()
         if self.plain:
             lower = text.lower()
+            letters = piece.rstrip(AFTER_WORDS)
+            if letters.isalpha():
+                return [lower] if len(letters) == len(piece) else [lower[:len(letters)], lower[len(letters):]]
             if max(lower) < "\u0250" and not PLAIN_ODD.search(text):
                 words = PLAIN_WORDS.findall(lower)
                 return words if lower.isascii() else [w.encode().decode("latin-1").translate(BYTE_NAMES) for w in words]
@@ -188,11 +194,15 @@ class TextEncoder:
         return out
 
     def learn(self, pieces: set[bytes]) -> None:
-        """Encode pieces that are not known yet, all in one walk over their new words."""
-        new = pieces.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = pieces
+        """Encode pieces that neither cache has, all in one walk over their new words.
+
+        The older cache goes when the newer one is full, so pieces that keep coming stay known.
+        """
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        new, older = pieces.difference(self.known), self.older
+        self.known.update((p, older[p]) for p in new if p in older)
+        new.difference_update(self.known)
         if len(self.coded) > CACHED_WORDS:
             self.coded = dict(self.coded_added)
         split = {piece: self._split(piece) for piece in new}
@@ -207,16 +217,20 @@ class TextEncoder:
                 pairs = [coded[w] for w in words]
                 known[piece] = b"".join([p[0] for p in pairs]), b" ".join([p[1] for p in pairs])
 
+    def _pieces(self, text: bytes) -> list[bytes]:
+        """The text's pieces; added tokens such as <|name|> are found before lower-casing."""
+        return (text.lower() if self.plain and b"<|" not in text else text).split()
+
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        split = [text.split() for text in texts]
+        split = list(map(self._pieces, texts))
         self.learn(set().union(*split))
         for pieces in split:
             yield b"".join([self.known[p][0] for p in pieces])
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each text's ids as little-endian 32-bit integers, and the text they decode to."""
-        split = [text.split() for text in texts]
+        split = list(map(self._pieces, texts))
         self.learn(set().union(*split))
         known = self.known
         for pieces in split:

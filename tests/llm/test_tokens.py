@@ -37,6 +37,16 @@ def test_words_encode_and_decode_as_in_the_library(library):
         assert decoded.decode() == library.decode(expected, skip_special_tokens=False)
 
 
+def test_pieces_that_keep_coming_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 50)
+    encoder, split = bpe.TextEncoder(PATH), []
+    monkeypatch.setattr(encoder, "_split", lambda piece: split.append(piece) or [piece.decode()])
+    for k in range(20):
+        found = list(encoder.encode([b"the same words " + b" ".join(b"w" + bytes([97 + k, 97 + i]) for i in range(26))]))
+        assert len(found) == 1
+    assert split.count(b"same") == 1 and len(split) == 3 + 20 * 26
+
+
 def test_pieces_encode_as_in_the_library(library):
     texts = _texts()
     ids, sizes = token_files.PieceEncoder(PATH).encode([t.encode() for t in texts])
