@@ -1,18 +1,16 @@
-"""Scoring text with a language model that mixes hashed-context bit predictors.
-
-A word is spelled in bytes and an end mark, and each byte in the bits of a Huffman code. Every bit is
-predicted by several contexts of growing length, whose counts lie in hashed tables of fixed size. The
-predictions are mixed in the logistic domain, with weights chosen by how much the longest contexts
-have seen, and a last table corrects the mix by what happened at similar predictions. The text's end
-is a word without bytes, so the probabilities of all texts add up to one.
-
-The spelling contexts end at word borders, so learning and scoring spell each distinct word once. The
-spelling model learns every distinct training word alike; a mix adds the words' own frequencies, whose
-weight is the share of training tokens that are not the only one of their word.
-
-A last mix reads the running text: what followed the previous word in training, with a weight of that
-word's own, the share of its followers that came more than once. The start of a text counts as the end
-mark of another.
+"""Scoring text with a language model that mixes the predictions of many contexts, bit by bit.
+
+A text is read word by word. A common word is written in the bits of a Huffman code, any other one as a
+mark and then in its letters; the text's end is a common word without letters. Each bit is predicted
+from the bits before it in its word alone, after the previous word, and after the previous two words.
+The predictions are mixed in the logistic domain, with weights chosen by how much the longer contexts
+have seen, and a last table corrects the mix by what happened at similar predictions. Weights and
+corrections are learned while reading, from predictions made before the bit is known.
+
+The letters of other words are spelled in bytes and an end mark, each in the bits of a Huffman code, and
+predicted in the same way from contexts of growing length within the word. So learning and scoring spell
+each distinct word once. A mix adds these words' own frequencies. Counts lie in hashed tables of fixed
+size. The probabilities of all texts add up to one at most.
 """
 
 from __future__ import annotations
@@ -39,9 +37,11 @@ GATES, STEPS = 25, 24
 #: Most words that every task holds; rarer ones are joined. Words counted before a task passes them on.
 COMMON_WORDS, HELD_WORDS = 1 << 16, 300_000
 BATCH_WORDS = 1 << 15
-#: Most pairs of neighbouring common words that every task holds, the most frequent ones; pairs counted
-#: before a task passes them on; and what is taken off each pair's count in favour of pairs not seen.
-COMMON_PAIRS, HELD_PAIRS, DISCOUNT = 1 << 19, 1 << 20, 0.75
+#: Groups of eight slots for what followed one or two words, a power of two; slots that are merged at a time;
+#: words read between two updates; and tasks per core that learn, since each passes on a whole table.
+NEIGHBOUR_GROUPS, MERGED_SLOTS, READ_WORDS, LEARNERS = 1 << 19, 1 << 12, 1 << 13, 2
+#: How far a context is trusted that has seen so many bits (15: or more).
+TRUST = np.minimum(np.log2(np.arange(16) + 1), 4).astype(np.int64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -197,66 +197,225 @@ def common_words(vocabulary: DataFrame) -> tuple[int, list[tuple[bytes, int]]]:
     return least, [(bytes(r.word), r.n) for r in first if r.n >= least]
 
 
-class Neighbours(NamedTuple):
-    """The chance of common words after common words, and what each word leaves to all others.
+class WordCodes(NamedTuple):
+    """The code of numbered words, the last of which stands for all others: where a word's bits start and
+    how many they are; and each bit's value, stretched prediction and place in the tree. The place is given by
+    the node from which three bits go on and the bits since, so that what is counted for them lies together."""
 
-    Words go by number, a pair by first * words + second; `left` ends with a 1 for words without a number.
-    """
+    start: np.ndarray
+    length: np.ndarray
+    value: np.ndarray
+    alone: np.ndarray
+    node: np.ndarray
+    since: np.ndarray
+
+
+def word_codes(counts: np.ndarray) -> WordCodes:
+    codes = huffman(counts)
+    length = np.array([len(c) for c in codes])
+    numbers: dict[str, int] = {}
+    node = np.array([numbers.setdefault(c[:k], len(numbers)) for c in codes for k in range(len(c))], np.int64)
+    value = np.frombuffer("".join(codes).encode(), np.uint8) - ord("0")
+    zeros, ones = (np.bincount(node, np.repeat(counts, length) * (value == v)) for v in (0, 1))
+    alone = np.log(np.maximum(ones, 0.5) / np.maximum(zeros, 0.5)).astype(np.float32)
+    start, at = np.cumsum(length) - length, np.arange(len(node))
+    back = (at - np.repeat(start, length)) % 3
+    last, before = value[at - (back > 0)].astype(np.int64), value[at - 2 * (back > 1)].astype(np.int64)
+    since = np.choose(back, [1, 2 + last, 4 + 2 * before + last])
+    return WordCodes(start, length, value, alone[node], node[at - back].astype(np.uint64), since)
+
+
+class WordBits(NamedTuple):
+    """The bits of running words: their word, value and node's prediction, and for the contexts of one and
+    of two previous words the table slot and a check that tells contexts in one slot apart."""
+
+    word: np.ndarray
+    value: np.ndarray
+    alone: np.ndarray
+    slots: list[np.ndarray]
+    checks: list[np.ndarray]
 
-    pairs: np.ndarray
-    chances: np.ndarray
-    left: np.ndarray
 
-    def after(self, before: np.ndarray, index: np.ndarray) -> np.ndarray:
-        """The chance that each word has from its neighbour alone."""
-        if not len(self.pairs):
-            return np.zeros(len(index))
-        wanted = before * (len(self.left) - 1) + index
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == wanted) & (before >= 0) & (index >= 0), self.chances[at], 0)
+def word_bits(codes: WordCodes, index: np.ndarray, contexts: list[np.ndarray], slots: int) -> WordBits:
+    length = codes.length[index]
+    word = np.repeat(np.arange(len(index)), length)
+    place = np.arange(len(word)) + np.repeat(codes.start[index] - np.cumsum(length) + length, length)
+    node, since = codes.node[place], codes.since[place]
+    keys = [(c[word] + node) * _MIX for c in contexts]
+    return WordBits(word, codes.value[place], codes.alone[place], [(k >> np.uint64(20)).view(np.int64) & (slots - 8) | since for k in keys],
+                    [(k >> np.uint64(56)).astype(np.uint8) for k in keys])
 
 
-def previous(index: np.ndarray, end: int) -> np.ndarray:
-    """The word before each word; every text ends with the end mark, so that stands before the next one."""
-    return np.append(end, index[:-1]) if len(index) else index
+def word_contexts(index: np.ndarray, end: int) -> list[np.ndarray]:
+    """Hashes of the word before each word and of the two before it. Every text ends with the end mark, so
+    that stands before the next one, and nothing before it counts."""
+    one = np.append(end, index)[:len(index)]
+    two = np.where(one == end, end, np.append([end, end], index)[:len(index)])
+    keys = [(one + 1).astype(np.uint64) * _MIX, ((one + 1 << 32) + two + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)]
+    return [(k ^ (k >> np.uint64(31))) * _MIX for k in keys]
 
 
-def learn_neighbours(docs: DataFrame, taught: Column, text_column: str, words: list[tuple[bytes, int]]) -> Neighbours:
-    """Count which of the `words` follow each other in the documents to learn from.
+class Neighbours(NamedTuple):
+    """What is known of running words: their code, mixing weights by input and gate, corrections by gate and
+    step, and the table of contexts. A slot holds a check (8 bits), the trust (8) and the stretched prediction
+    in steps of 1/2048 (16)."""
 
-    Pairs that occur once are left to the mix, as are the least frequent ones beyond `COMMON_PAIRS`.
+    codes: WordCodes
+    weights: np.ndarray
+    refined: np.ndarray
+    table: np.ndarray
+
+    def inputs(self, bits: WordBits) -> tuple[list[np.ndarray], np.ndarray]:
+        """Each context's stretched prediction, and the gate."""
+        x, gate = [bits.alone], 0
+        for k, (slot, check) in enumerate(zip(bits.slots, bits.checks, strict=True)):
+            cell = self.table[slot]
+            cell *= (cell >> 24) == check
+            x.append((cell & 0xFFFF).astype(np.uint16).view(np.int16) * np.float32(1 / 2048))
+            gate = gate + (cell >> 16 & 7).astype(np.int64) * 5**k
+        return x, gate
+
+    def log10(self, index: np.ndarray, end: int) -> np.ndarray:
+        """The log10 probability of each of some running words after those before it."""
+        out, contexts = np.zeros(len(index)), word_contexts(index, end)
+        for k in range(0, len(index), READ_WORDS):
+            part = slice(k, k + READ_WORDS)
+            bits = word_bits(self.codes, index[part], [c[part] for c in contexts], len(self.table))
+            x, gate = self.inputs(bits)
+            total = mix_inputs(self.weights, x, gate)
+            one = np.clip((_squash(total) + self.refined[gate * STEPS + _step(total)]) / 2, 1e-6, 1 - 1e-6)
+            out[part] = np.bincount(bits.word, np.log10(np.where(bits.value, one, 1 - one)), minlength=len(index[part]))
+        return out
+
+
+def mix_inputs(weights: np.ndarray, x: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
+    return sum(w[gate] * xi for w, xi in zip(weights, x, strict=True))
+
+
+class Reader:
+    """Learns from running words: predicts each bit, then corrects the weights and counts the bit.
+
+    A slot belongs to one context, until others have met it more often than that one was seen; from 255 times
+    on it stays.
     """
-    number = docs.sparkSession.sparkContext.broadcast({w: i for i, (w, _) in enumerate(words)})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, n = number.value, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        end = known.get(b"", -1)
+    def __init__(self, codes: WordCodes, slots: int) -> None:
+        self.codes = codes
+        #: Zeros in the lower half, ones in the upper one.
+        self.counts, self.missed, self.checks = np.full(slots, 0, np.int64), np.full(slots, 0, np.uint8), np.full(slots, 0, np.uint8)
+        self.weights = np.full((3, GATES), 0.4, np.float32)
+        self.weights[0, 0] = 1
+        self.seen, self.cells = np.zeros(GATES), np.zeros((2, GATES * STEPS))
+
+    def read(self, index: np.ndarray, end: int) -> None:
+        contexts = word_contexts(index, end)
+        # A short text is also read in several parts, so that weights are learned from it.
+        edges = np.linspace(0, len(index), len(index) // READ_WORDS + 17).astype(int)
+        for a, b in zip(edges, edges[1:], strict=False):
+            bits = word_bits(self.codes, index[a:b], [c[a:b] for c in contexts], len(self.counts))
+            held = self.weigh(bits)
+            added = np.array([1, 1 << 32])[bits.value]
+            for slot, check, seen in zip(bits.slots, bits.checks, held, strict=True):
+                self.count(slot, check, seen, added)
+
+    def weigh(self, bits: WordBits) -> list[np.ndarray]:
+        """Correct weights and table; returns how many bits every slot's context has seen."""
+        x, gate, held = [bits.alone], 0, []
+        for k, (slot, check) in enumerate(zip(bits.slots, bits.checks, strict=True)):
+            counts = self.counts[slot]
+            zeros, ones = counts & 0xFFFFFFFF, counts >> 32
+            held.append(zeros + ones)
+            own = self.checks[slot] == check
+            prediction, trust = judged(zeros * own, ones * own)
+            x.append(prediction)
+            gate = gate + trust * 5**k
+        total = mix_inputs(self.weights, x, gate)
+        cell = gate * STEPS + _step(total)
+        now = np.stack([np.bincount(cell, bits.value, minlength=GATES * STEPS), np.bincount(cell, minlength=GATES * STEPS)])
+        self.cells += now
+        mass = now[1].reshape(GATES, STEPS).sum(axis=1)
+        error = bits.value - _squash(total)
+        for w, xi in zip(self.weights, x, strict=True):
+            w += 0.3 * np.bincount(gate, error * xi, minlength=GATES) / np.maximum(mass, 64)
+        self.seen += mass
+        return held
+
+    def count(self, slot: np.ndarray, check: np.ndarray, seen: np.ndarray, added: np.ndarray) -> None:
+        other = np.flatnonzero(self.checks[slot] != check)
+        met = slot[other]
+        missed = self.missed[met] + np.uint8(1)
+        free = missed > seen[other]
+        self.missed[met] = missed * ~free
+        taken = met[free]
+        self.checks[taken], self.counts[taken] = check[other[free]], 0
+        np.add.at(self.counts, slot, added * (self.checks[slot] == check))
+
+
+def judged(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretched prediction from a context's zeros and ones, and how far it is trusted."""
+    few = np.float32(0.05)
+    return np.log((ones.astype(np.float32) + few) / (zeros.astype(np.float32) + few)), TRUST[np.minimum(zeros + ones, 15)]
+
+
+def merge_slots(rows: pa.Table) -> pa.Table:
+    """One part of the table from all tasks' counts: the context that a task saw most often keeps its slot. The part
+    before the first has sums of weights and corrections."""
+    if rows["part"][0].as_py() < 0:
+        # In a fixed order, so that the sums are equal in each run.
+        sums = np.sum([np.frombuffer(x) for x in sorted(rows["counts"].to_pylist())], axis=0)
+        return pa.table({"part": rows["part"][:1], "cells": pa.array([sums.tobytes()], pa.binary())})
+    counts = np.stack([np.frombuffer(x, np.int64) for x in rows["counts"].to_pylist()])
+    checks = np.stack([np.frombuffer(x, np.uint8) for x in rows["checks"].to_pylist()])
+    zeros, ones = counts & 0xFFFFFFFF, counts >> 32
+    # Of equally frequent contexts the one with the greatest check stays, whatever the order of the rows.
+    check = np.take_along_axis(checks, ((zeros + ones) * 256 + checks).argmax(axis=0)[None], 0)[0]
+    same = checks == check
+    prediction, trust = judged((zeros * same).sum(axis=0), (ones * same).sum(axis=0))
+    level = np.clip(np.round(prediction * 2048), -32767, 32767).astype(np.int16).view(np.uint16)
+    cells = check.astype(np.uint32) << 24 | trust.astype(np.uint32) << 16 | level
+    return pa.table({"part": rows["part"][:1], "cells": pa.array([cells.astype(np.uint32).tobytes()], pa.binary())})
+
+
+def learn_neighbours(docs: DataFrame, taught: Column, text_column: str, words: list[tuple[bytes, int]], others: int = 0) -> Neighbours:
+    """Learn from the running text of the documents to learn from what follows one and two words.
+
+    `words` are the common ones with their counts; `others` is how many tokens are none of them. Every
+    task reads its texts in their order; its counts, weights and corrections are then joined.
+    """
+    context, slots = docs.sparkSession.sparkContext, 8 * NEIGHBOUR_GROUPS
+    codes = word_codes(np.array([*(n for _, n in words), max(1, others)], float))
+    shared = context.broadcast(({w: i for i, (w, _) in enumerate(words)}, codes))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, codes = shared.value
+        reader, end = Reader(codes, slots), number.get(b"", len(number))
         for batch in batches:
             for texts in arrow_bytes(batch.column(0)):
                 flat = [w for t in texts for w in (*t.lower().split(), b"")]
-                index = np.fromiter(map(known.get, flat, repeat(-1)), np.int64, len(flat))
-                before = previous(index, end)
-                new, times = np.unique((before * len(known) + index)[(before >= 0) & (index >= 0)], return_counts=True)
-                seen, same = np.unique(np.append(seen, new), return_inverse=True)
-                n = np.bincount(same, np.append(n, times), minlength=len(seen)).astype(np.int64)
-                if len(seen) > HELD_PAIRS:
-                    yield pa.record_batch([pa.array(seen), pa.array(n)], ["pair", "n"])
-                    seen, n = seen[:0], n[:0]
-        yield pa.record_batch([pa.array(seen), pa.array(n)], ["pair", "n"])
-
-    pairs = saved(docs.where(taught).select(F.col(text_column).cast("binary")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).where("n > 1").withColumn("level", F.floor(F.log2("n") * 8)), "neighbours")
-    least, held = 0, 0
-    for level, size in sorted(pairs.groupBy("level").count().collect(), reverse=True):
-        held += size
-        if held > COMMON_PAIRS:
-            least = level + 1
-            break
-    found = pairs.where(F.col("level") >= least).select("pair", "n").toArrow().sort_by("pair")
-    pair, n = found["pair"].to_numpy(), found["n"].to_numpy()
-    first, counts = pair // max(1, len(words)), np.array([n for _, n in words], float)
-    chances = (n - DISCOUNT) / counts[first]
-    return Neighbours(pair, chances, np.append(1 - np.bincount(first, chances, minlength=len(words)), 1.0))
+                reader.read(np.fromiter(map(number.get, flat, repeat(len(number))), np.int64, len(flat)), end)
+        if not reader.seen.any():
+            return
+        for k in range(0, slots, MERGED_SLOTS):
+            part = slice(k, k + MERGED_SLOTS)
+            if reader.counts[part].any():
+                yield pa.record_batch([pa.array([k]), pa.array([reader.counts[part].tobytes()]), pa.array([reader.checks[part].tobytes()])], names)
+        learned = np.concatenate([reader.seen, (reader.weights * reader.seen).ravel(), reader.cells.ravel()])
+        yield pa.record_batch([pa.array([-1]), pa.array([learned.tobytes()]), pa.array([b""])], names)
+
+    names = ["part", "counts", "checks"]
+    texts = docs.where(taught).select(F.col(text_column).cast("binary")).coalesce(LEARNERS * context.defaultParallelism)
+    found = texts.mapInArrow(read, "part long, counts binary, checks binary").groupBy("part").applyInArrow(merge_slots, "part long, cells binary")
+    table, sums = np.zeros(slots, np.uint32), np.zeros(GATES * (4 + 2 * STEPS))
+    for part, cells in found.collect():
+        if part < 0:
+            sums = np.frombuffer(cells)
+        else:
+            table[part:part + MERGED_SLOTS] = np.frombuffer(cells, np.uint32)
+    seen, weights = sums[:GATES], sums[GATES:4 * GATES].reshape(3, GATES)
+    start = Reader(codes, 1).weights
+    hits, n = sums[4 * GATES:].reshape(2, GATES * STEPS)
+    middle = np.tile(_squash((np.arange(STEPS) + 0.5) * 24 / STEPS - 12), GATES)
+    return Neighbours(codes, np.where(seen > 0, weights / np.maximum(seen, 1), start).astype(np.float32), ((hits + 8 * middle) / (n + 8)).astype(np.float32), table)
 
 
 def learn(vocabulary: DataFrame, common: list[tuple[bytes, int]]) -> Model:
@@ -334,17 +493,19 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
     vocabulary = saved(count_words(docs, taught, text_column), "vocabulary")
     tokens, known, once = vocabulary.where("n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
-    single = (once + 1) / (tokens + 1)
     _, common = common_words(vocabulary)
     model = learn(vocabulary, common)
+    # Words seen once are spelled, as new ones are.
+    common = [(w, n) for w, n in common if n > 1]
+    others = tokens - sum(n for _, n in common)
+    single = (once + 1) / (others + 1)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(model)
     most = np.log10(tokens + known + 1)
     held = sorted(common)
     counts = np.array([n for _, n in held], float)
     table = context.broadcast((
-        {w: i for i, (w, _) in enumerate(held)}, np.log10(counts + 1) - most, model.log10([w for w, _ in held], counts / max(1, tokens), single),
-        learn_neighbours(docs, taught, text_column, held)))
+        {w: i for i, (w, _) in enumerate(held)}, np.log10(counts + 1) - most, learn_neighbours(docs, taught, text_column, held, others)))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -352,7 +513,7 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
         for batch in batches:
             words, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
             keys = np.array([xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
-            yield pa.record_batch([pa.array(keys), pa.array((n > 0).astype(np.int64)), pa.array(np.log10(n + 1.0) - most), pa.array(shared.value.log10(words, n / max(1, tokens), single))], ["key", "known", "base", "model"])
+            yield pa.record_batch([pa.array(keys), pa.array((n > 0).astype(np.int64)), pa.array(np.log10(n + 1.0) - most), pa.array(shared.value.log10(words, n / max(1, others), single))], ["key", "known", "base", "model"])
 
     least = min((n for _, n in common), default=1)
     rare = vocabulary.where(F.col("n") < least) if common else vocabulary
@@ -361,8 +522,9 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
-        number, base, chance, neighbours = table.value
-        base, alone, end = np.append(base, 0.0), np.append(10.0**chance, 1.0), number.get(b"", -1)
+        number, base, neighbours = table.value
+        base, rare = np.append(base, 0.0), len(number)
+        end = number.get(b"", rare)
         for batch in batches:
             rows, at = batch.column(0).to_numpy(), 0
             for texts in arrow_bytes(batch.column(1)):
@@ -371,15 +533,14 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
                 split = [[*t.lower().split(), b""] for t in texts]
                 flat = [w for words in split for w in words]
                 owner = np.repeat(np.arange(len(texts)), [len(x) for x in split])
-                index = np.fromiter(map(number.get, flat, repeat(-1)), np.int64, len(flat))
-                other = np.flatnonzero(index < 0)
+                index = np.fromiter(map(number.get, flat, repeat(rare)), np.int64, len(flat))
+                other = np.flatnonzero(index == rare)
                 keys = np.array([xxh64_intdigest(flat[i]) for i in other], np.uint64).view(np.int64)
-                before = previous(index, end)
-                # A rare word's own chance is joined later; here it gets what its neighbour leaves to it.
-                chance = np.log10(neighbours.after(before, index) + neighbours.left[before] * alone[index])
+                # Here a rare word gets the chance that some rare word follows; its own among them is joined later.
+                chance = neighbours.log10(index, end)
                 size = len(texts)
                 whole = [np.bincount(x, w, minlength=size) for x, w in (
-                    (owner, None), (owner[index >= 0], None), (owner, base[index]), (owner, chance))]
+                    (owner, None), (owner[index < rare], None), (owner, base[index]), (owner, chance))]
                 length = np.array([max(0, sum(map(len, x)) + len(x) - 2) for x in split])
                 no, none = np.zeros(len(other), np.int64), pa.nulls(len(other))
                 place = slice(at - size, at)
