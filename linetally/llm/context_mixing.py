@@ -16,13 +16,12 @@ size. The probabilities of all texts add up to one at most.
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +33,14 @@ END = 256
 ORDERS = (1, 2, 3, 5, 99)
 TABLE_BITS = 19
 GATES, STEPS = 25, 24
-#: Most words that every task holds; rarer ones are joined. Words counted before a task passes them on.
-COMMON_WORDS, HELD_WORDS = 1 << 16, 300_000
-BATCH_WORDS = 1 << 15
+#: Most words that every task holds; rarer ones are joined. Counts that a task holds before it joins them
+#: and passes them on.
+COMMON_WORDS, HELD_WORDS = 1 << 16, 1_000_000
+#: Words that are spelled at a time, to learn and to score.
+BATCH_WORDS, SCORED_WORDS = 1 << 15, 1 << 12
 #: Groups of eight slots for what followed one or two words, a power of two; slots that are merged at a time;
 #: words read between two updates; and tasks per core that learn, since each passes on a whole table.
 NEIGHBOUR_GROUPS, MERGED_SLOTS, READ_WORDS, LEARNERS = 1 << 19, 1 << 12, 1 << 13, 2
-#: How far a context is trusted that has seen so many bits (15: or more).
-TRUST = np.minimum(np.log2(np.arange(16) + 1), 4).astype(np.int64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,10 +109,6 @@ def spell(words: list[bytes], codes: list[str]) -> Bits:
     return Bits(owner[at], table[symbol, depth], slots)
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
@@ -129,18 +124,15 @@ class Model(NamedTuple):
 
     def inputs(self, bits: Bits, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Each context's stretched prediction, and the gate; `own` occurrences of the word are left out."""
-        ones = np.maximum(self.ones[bits.slots] - own * bits.value, 0)
-        zeros = np.maximum(self.zeros[bits.slots] - own * (1 - bits.value), 0)
-        seen = ones + zeros
+        value = own * bits.value.astype(np.float32)
         x = np.empty((len(ORDERS) + 1, len(bits.value)), np.float32)
-        x[:-1] = _stretch((ones + 0.05) / (seen + 0.1)) * (seen > 0)
+        x[:-1], trust = judged(np.maximum(self.zeros[bits.slots] - (own - value), 0), np.maximum(self.ones[bits.slots] - value, 0))
         x[-1] = 0.3
-        trust = np.minimum(np.log2(seen[-2:] + 1), 4).astype(np.int64)
-        return x, trust[1] * 5 + trust[0]
+        return x, (trust[-1] * np.uint8(5) + trust[-2]).astype(np.int64)
 
     def mixed(self, bits: Bits, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         x, gate = self.inputs(bits, own)
-        return (self.weights[gate].T * x).sum(axis=0), gate, x
+        return mix_inputs(self.weights.T, x, gate), gate, x
 
     def chance(self, bits: Bits) -> np.ndarray:
         """The probability of each bit's value."""
@@ -154,8 +146,8 @@ class Model(NamedTuple):
     def log10(self, words: list[bytes], often: np.ndarray, single: float) -> np.ndarray:
         """Each word's log10 probability, given its share of all tokens and that of words seen once."""
         out = []
-        for k in range(0, len(words), BATCH_WORDS):
-            part = words[k:k + BATCH_WORDS]
+        for k in range(0, len(words), SCORED_WORDS):
+            part = words[k:k + SCORED_WORDS]
             bits = spell(part, self.codes)
             out.append(np.bincount(bits.word, np.log10(self.chance(bits)), minlength=len(part)))
         spelled = np.concatenate(out) if out else np.zeros(0)
@@ -166,26 +158,53 @@ def _step(total: np.ndarray) -> np.ndarray:
     return np.clip((total + 12) * STEPS / 24, 0, STEPS - 1).astype(np.int64)
 
 
+def plain_text(values: list[bytes]) -> pa.Array:
+    """The values as strings, whatever their bytes."""
+    return pc.cast(pa.array(values, pa.binary()), options=pc.CastOptions(target_type=pa.string(), allow_invalid_utf8=True))
+
+
+def lower_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(plain_text(texts)))
+    words, owner = split.flatten(), pc.list_parent_indices(split)
+    # White space at a text's edges leaves empty words.
+    some = pc.greater(pc.binary_length(words), 0)
+    return words.filter(some), np.bincount(owner.filter(some).to_numpy(), minlength=len(texts))
+
+
+def word_numbers(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Each word's place among the known ones; their number for all others."""
+    return pc.index_in(words, value_set=known).fill_null(len(known)).to_numpy().astype(np.int64)
+
+
 def count_words(docs: DataFrame, learns: Column, text_column: str = "text") -> DataFrame:
     """(word, n): every distinct lower-cased word and the end mark (an empty word), with its count in the
     documents to learn from; words of other documents have 0."""
+    def joined(parts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        found = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        yield from found.select(["word", "n_sum"]).rename_columns(["word", "n"]).cast(schema).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+        parts: list[pa.Table] = []
         for batch in batches:
-            flags = iter(batch.column(0).to_pylist())
+            flags, at = batch.column(0).to_numpy(zero_copy_only=False).astype(bool), 0
             for texts in arrow_bytes(batch.column(1)):
-                for text in texts:
-                    words = text.lower().split()
-                    if next(flags):
-                        seen.update(words)
-                        seen[b""] += 1
-                    else:
-                        seen.update(dict.fromkeys([*words, b""], 0))
-                if len(seen) > HELD_WORDS:
-                    yield pa.record_batch([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-                    seen.clear()
-        yield pa.record_batch([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
+                own = flags[at:at + len(texts)]
+                at += len(texts)
+                words, sizes = lower_words(texts)
+                coded = words.dictionary_encode()
+                number, found = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
+                n = np.bincount(number, np.repeat(own, sizes), minlength=len(found)).astype(np.int64)
+                # In the order of the text: the first end comes after the first text's words.
+                first = int(number[:sizes[0]].max(initial=-1)) + 1
+                parts.append(pa.table([pa.concat_arrays([found[:first], pa.array([b""]), found[first:]]), np.insert(n, first, own.sum())], schema=schema))
+                if sum(map(len, parts)) > HELD_WORDS:
+                    yield from joined(parts)
+                    parts = []
+        if parts:
+            yield from joined(parts)
+
+    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
     return docs.select(learns, F.col(text_column).cast("binary")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -198,16 +217,19 @@ def common_words(vocabulary: DataFrame) -> tuple[int, list[tuple[bytes, int]]]:
 
 
 class WordCodes(NamedTuple):
-    """The code of numbered words, the last of which stands for all others: where a word's bits start and
-    how many they are; and each bit's value, stretched prediction and place in the tree. The place is given by
-    the node from which three bits go on and the bits since, so that what is counted for them lies together."""
+    """The code of numbered words, the last of which stands for all others: where a word's bits and its groups of
+    three bits start and how many they are; each bit's value, stretched prediction, and its turn: the bits of its group
+    before it and its own; and each group's size and the node of the tree from which it goes on. What is counted for a group lies together."""
 
     start: np.ndarray
     length: np.ndarray
     value: np.ndarray
     alone: np.ndarray
+    turn: np.ndarray
+    first: np.ndarray
+    groups: np.ndarray
+    size: np.ndarray
     node: np.ndarray
-    since: np.ndarray
 
 
 def word_codes(counts: np.ndarray) -> WordCodes:
@@ -218,32 +240,43 @@ def word_codes(counts: np.ndarray) -> WordCodes:
     value = np.frombuffer("".join(codes).encode(), np.uint8) - ord("0")
     zeros, ones = (np.bincount(node, np.repeat(counts, length) * (value == v)) for v in (0, 1))
     alone = np.log(np.maximum(ones, 0.5) / np.maximum(zeros, 0.5)).astype(np.float32)
-    start, at = np.cumsum(length) - length, np.arange(len(node))
+    start, at, groups = np.cumsum(length) - length, np.arange(len(node)), (length + 2) // 3
     back = (at - np.repeat(start, length)) % 3
     last, before = value[at - (back > 0)].astype(np.int64), value[at - 2 * (back > 1)].astype(np.int64)
     since = np.choose(back, [1, 2 + last, 4 + 2 * before + last])
-    return WordCodes(start, length, value, alone[node], node[at - back].astype(np.uint64), since)
+    heads = np.flatnonzero(back == 0)
+    return WordCodes(start, length, value, alone[node], (since * 2 + value).astype(np.uint8), np.cumsum(groups) - groups, groups, np.diff(heads, append=len(node)), node[heads].astype(np.uint64))
 
 
 class WordBits(NamedTuple):
-    """The bits of running words: their word, value and node's prediction, and for the contexts of one and
-    of two previous words the table slot and a check that tells contexts in one slot apart."""
+    """The bits of running words: their word, group, value, node's prediction and turn. For the
+    contexts of one and of two previous words, each group has its first slot and a check that tells contexts in
+    one slot apart."""
 
     word: np.ndarray
+    group: np.ndarray
     value: np.ndarray
     alone: np.ndarray
-    slots: list[np.ndarray]
-    checks: list[np.ndarray]
+    turn: np.ndarray
+    slots: np.ndarray
+    checks: np.ndarray
+
+
+def places(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges that lie one after another: each element's range, and its place where the ranges start as given."""
+    owner = np.repeat(np.arange(len(length)), length)
+    return owner, np.arange(len(owner)) + np.repeat(start - np.cumsum(length) + length, length)
 
 
 def word_bits(codes: WordCodes, index: np.ndarray, contexts: list[np.ndarray], slots: int) -> WordBits:
-    length = codes.length[index]
-    word = np.repeat(np.arange(len(index)), length)
-    place = np.arange(len(word)) + np.repeat(codes.start[index] - np.cumsum(length) + length, length)
-    node, since = codes.node[place], codes.since[place]
-    keys = [(c[word] + node) * _MIX for c in contexts]
-    return WordBits(word, codes.value[place], codes.alone[place], [(k >> np.uint64(20)).view(np.int64) & (slots - 8) | since for k in keys],
-                    [(k >> np.uint64(56)).astype(np.uint8) for k in keys])
+    word, place = places(codes.start[index], codes.length[index])
+    owner, at = places(codes.first[index], codes.groups[index])
+    keys = np.stack([c[owner] for c in contexts])
+    keys += codes.node[at]
+    keys *= _MIX
+    checks, turn = (keys >> np.uint64(56)).astype(np.uint8), codes.turn[place]
+    first = (keys >> np.uint64(20)).view(np.int64) & (slots - 8)
+    return WordBits(word, np.repeat(np.arange(len(at)), codes.size[at]), turn & 1, codes.alone[place], turn, first, checks)
 
 
 def word_contexts(index: np.ndarray, end: int) -> list[np.ndarray]:
@@ -268,12 +301,13 @@ class Neighbours(NamedTuple):
     def inputs(self, bits: WordBits) -> tuple[list[np.ndarray], np.ndarray]:
         """Each context's stretched prediction, and the gate."""
         x, gate = [bits.alone], 0
+        since = bits.turn >> 1
         for k, (slot, check) in enumerate(zip(bits.slots, bits.checks, strict=True)):
-            cell = self.table[slot]
-            cell *= (cell >> 24) == check
-            x.append((cell & 0xFFFF).astype(np.uint16).view(np.int16) * np.float32(1 / 2048))
-            gate = gate + (cell >> 16 & 7).astype(np.int64) * 5**k
-        return x, gate
+            cell = self.table[slot[bits.group] | since]
+            cell *= (cell >> 24) == check[bits.group]
+            x.append(cell.astype(np.uint16).view(np.int16) * np.float32(1 / 2048))
+            gate = gate + (cell >> 16 & 7) * 5**k
+        return x, gate.astype(np.int64)
 
     def log10(self, index: np.ndarray, end: int) -> np.ndarray:
         """The log10 probability of each of some running words after those before it."""
@@ -284,11 +318,11 @@ class Neighbours(NamedTuple):
             x, gate = self.inputs(bits)
             total = mix_inputs(self.weights, x, gate)
             one = np.clip((_squash(total) + self.refined[gate * STEPS + _step(total)]) / 2, 1e-6, 1 - 1e-6)
-            out[part] = np.bincount(bits.word, np.log10(np.where(bits.value, one, 1 - one)), minlength=len(index[part]))
-        return out
+            out[part] = np.bincount(bits.word, np.log(np.where(bits.value, one, 1 - one)), minlength=len(index[part]))
+        return out / np.log(10)
 
 
-def mix_inputs(weights: np.ndarray, x: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
+def mix_inputs(weights: np.ndarray, x: list[np.ndarray] | np.ndarray, gate: np.ndarray) -> np.ndarray:
     return sum(w[gate] * xi for w, xi in zip(weights, x, strict=True))
 
 
@@ -315,25 +349,26 @@ class Reader:
             bits = word_bits(self.codes, index[a:b], [c[a:b] for c in contexts], len(self.counts))
             held = self.weigh(bits)
             added = np.array([1, 1 << 32])[bits.value]
-            for slot, check, seen in zip(bits.slots, bits.checks, held, strict=True):
-                self.count(slot, check, seen, added)
-
-    def weigh(self, bits: WordBits) -> list[np.ndarray]:
-        """Correct weights and table; returns how many bits every slot's context has seen."""
-        x, gate, held = [bits.alone], 0, []
-        for k, (slot, check) in enumerate(zip(bits.slots, bits.checks, strict=True)):
-            counts = self.counts[slot]
-            zeros, ones = counts & 0xFFFFFFFF, counts >> 32
-            held.append(zeros + ones)
-            own = self.checks[slot] == check
+            for (slot, seen), check in zip(held, bits.checks, strict=True):
+                self.count(slot, check[bits.group], seen, added)
+
+    def weigh(self, bits: WordBits) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Correct weights and table; returns every bit's slots and how many bits their contexts have seen."""
+        x, gate, held, since = [bits.alone], 0, [], bits.turn >> 1
+        for k, (first, check) in enumerate(zip(bits.slots, bits.checks, strict=True)):
+            slot = first[bits.group] | since
+            zeros, ones = self.counts[slot].view(np.uint32).reshape(-1, 2).T.astype(np.float32)
+            held.append((slot, zeros + ones))
+            own = self.checks[slot] == check[bits.group]
             prediction, trust = judged(zeros * own, ones * own)
             x.append(prediction)
-            gate = gate + trust * 5**k
+            gate = gate + trust * np.uint8(5**k)
+        gate = gate.astype(np.int64)
         total = mix_inputs(self.weights, x, gate)
         cell = gate * STEPS + _step(total)
-        now = np.stack([np.bincount(cell, bits.value, minlength=GATES * STEPS), np.bincount(cell, minlength=GATES * STEPS)])
-        self.cells += now
-        mass = now[1].reshape(GATES, STEPS).sum(axis=1)
+        now = np.bincount(cell * 2 + bits.value, minlength=2 * GATES * STEPS).reshape(-1, 2)
+        self.cells += [now[:, 1], now.sum(axis=1)]
+        mass = now.reshape(GATES, -1).sum(axis=1)
         error = bits.value - _squash(total)
         for w, xi in zip(self.weights, x, strict=True):
             w += 0.3 * np.bincount(gate, error * xi, minlength=GATES) / np.maximum(mass, 64)
@@ -352,9 +387,9 @@ class Reader:
 
 
 def judged(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretched prediction from a context's zeros and ones, and how far it is trusted."""
-    few = np.float32(0.05)
-    return np.log((ones.astype(np.float32) + few) / (zeros.astype(np.float32) + few)), TRUST[np.minimum(zeros + ones, 15)]
+    """The stretched prediction from a context's zeros and ones, and how far it is trusted: 4 from 15 bits on."""
+    few, seen = np.float32(0.05), zeros + ones
+    return np.log((ones + few) / (zeros + few)), sum((seen >= n).view(np.uint8) for n in (1, 3, 7, 15))
 
 
 def merge_slots(rows: pa.Table) -> pa.Table:
@@ -370,7 +405,7 @@ def merge_slots(rows: pa.Table) -> pa.Table:
     # Of equally frequent contexts the one with the greatest check stays, whatever the order of the rows.
     check = np.take_along_axis(checks, ((zeros + ones) * 256 + checks).argmax(axis=0)[None], 0)[0]
     same = checks == check
-    prediction, trust = judged((zeros * same).sum(axis=0), (ones * same).sum(axis=0))
+    prediction, trust = judged(*((n * same).sum(axis=0).astype(np.float32) for n in (zeros, ones)))
     level = np.clip(np.round(prediction * 2048), -32767, 32767).astype(np.int16).view(np.uint16)
     cells = check.astype(np.uint32) << 24 | trust.astype(np.uint32) << 16 | level
     return pa.table({"part": rows["part"][:1], "cells": pa.array([cells.astype(np.uint32).tobytes()], pa.binary())})
@@ -384,15 +419,15 @@ def learn_neighbours(docs: DataFrame, taught: Column, text_column: str, words: l
     """
     context, slots = docs.sparkSession.sparkContext, 8 * NEIGHBOUR_GROUPS
     codes = word_codes(np.array([*(n for _, n in words), max(1, others)], float))
-    shared = context.broadcast(({w: i for i, (w, _) in enumerate(words)}, codes))
+    shared = context.broadcast((plain_text([w for w, _ in words]), codes))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, codes = shared.value
-        reader, end = Reader(codes, slots), number.get(b"", len(number))
+        known, codes = shared.value
+        reader, end = Reader(codes, slots), int(word_numbers(pa.array([""]), known)[0])
         for batch in batches:
             for texts in arrow_bytes(batch.column(0)):
-                flat = [w for t in texts for w in (*t.lower().split(), b"")]
-                reader.read(np.fromiter(map(number.get, flat, repeat(len(number))), np.int64, len(flat)), end)
+                found, sizes = lower_words(texts)
+                reader.read(np.insert(word_numbers(found, known), np.cumsum(sizes), end), end)
         if not reader.seen.any():
             return
         for k in range(0, slots, MERGED_SLOTS):
@@ -505,7 +540,7 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
     held = sorted(common)
     counts = np.array([n for _, n in held], float)
     table = context.broadcast((
-        {w: i for i, (w, _) in enumerate(held)}, np.log10(counts + 1) - most, learn_neighbours(docs, taught, text_column, held, others)))
+        plain_text([w for w, _ in held]), np.log10(counts + 1) - most, learn_neighbours(docs, taught, text_column, held, others)))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -522,26 +557,28 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
-        number, base, neighbours = table.value
-        base, rare = np.append(base, 0.0), len(number)
-        end = number.get(b"", rare)
+        frequent, base, neighbours = table.value
+        base, rare = np.append(base, 0.0), len(frequent)
+        end = int(word_numbers(pa.array([""]), frequent)[0])
         for batch in batches:
             rows, at = batch.column(0).to_numpy(), 0
             for texts in arrow_bytes(batch.column(1)):
                 own = rows[at:at + len(texts)]
                 at += len(texts)
-                split = [[*t.lower().split(), b""] for t in texts]
-                flat = [w for words in split for w in words]
-                owner = np.repeat(np.arange(len(texts)), [len(x) for x in split])
-                index = np.fromiter(map(number.get, flat, repeat(rare)), np.int64, len(flat))
-                other = np.flatnonzero(index == rare)
-                keys = np.array([xxh64_intdigest(flat[i]) for i in other], np.uint64).view(np.int64)
+                words, sizes = lower_words(texts)
+                index, ends = word_numbers(words, frequent), np.cumsum(sizes)
+                keys = np.zeros(len(index), np.uint64)
+                keys[index == rare] = [xxh64_intdigest(w) for w in words.filter(pa.array(index == rare)).cast(pa.binary()).to_pylist()]
+                letters = np.bincount(np.repeat(np.arange(len(texts)), sizes), pc.binary_length(words).to_numpy(), minlength=len(texts))
+                index, keys = np.insert(index, ends, end), np.insert(keys, ends, xxh64_intdigest(b""))
+                owner, other = np.repeat(np.arange(len(texts)), sizes + 1), np.flatnonzero(index == rare)
+                keys = keys[other].view(np.int64)
                 # Here a rare word gets the chance that some rare word follows; its own among them is joined later.
                 chance = neighbours.log10(index, end)
                 size = len(texts)
                 whole = [np.bincount(x, w, minlength=size) for x, w in (
                     (owner, None), (owner[index < rare], None), (owner, base[index]), (owner, chance))]
-                length = np.array([max(0, sum(map(len, x)) + len(x) - 2) for x in split])
+                length = np.maximum(letters.astype(np.int64) + sizes - 1, 0)
                 no, none = np.zeros(len(other), np.int64), pa.nulls(len(other))
                 place = slice(at - size, at)
                 yield pa.record_batch([
